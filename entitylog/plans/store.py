@@ -239,7 +239,12 @@ class EntityStore:
         frozen columns, other objects as empty placeholders with their
         columns. Listings are catalog metadata, a few rows per type.
         """
-        for row in objects.select("object_name", "kind", "entity_type", "column_names").collect():
+        listed = objects.select("object_name", "kind", "entity_type", "column_names").collect()
+        # Tables first: entity views read the log table.
+        listed.sort(key=lambda row: row[1] == "view")
+        if not self.exists(LOG_TABLE):
+            self._create_empty_log()
+        for row in listed:
             name, kind, entity_type, cols = row
             if self.exists(name):
                 continue
@@ -252,14 +257,12 @@ class EntityStore:
                 self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS SELECT {select} WHERE false")
             else:
                 location = f"{self.root}/{name}/{uuid.uuid4().hex}"
-                if name == LOG_TABLE:
-                    self.spark.createDataFrame([], LOG_SCHEMA).write.format("parquet").partitionBy(
-                        BUCKET_COLUMN
-                    ).option("path", location).saveAsTable(self.qualified(name))
-                else:
-                    self.spark.createDataFrame([], ENVELOPE_SCHEMA).write.format("parquet").option(
-                        "path", location
-                    ).saveAsTable(self.qualified(name))
+                self.spark.createDataFrame([], ENVELOPE_SCHEMA).write.format("parquet").option(
+                    "path", location
+                ).saveAsTable(self.qualified(name))
+
+    def _create_empty_log(self) -> None:
+        self.write_version(LOG_TABLE, self.spark.createDataFrame([], LOG_SCHEMA), [BUCKET_COLUMN])
 
     def sql(self, query: str, args: dict | None = None) -> DataFrame:
         """Run a user's SQL over the store's namespace and return the result."""
