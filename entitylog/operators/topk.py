@@ -7,10 +7,13 @@ hundred thousand input partitions still lands ``n * 100000`` rows on a single
 task.
 
 This helper adds one combining level: rows are first ranked within
-``(group, fan-in slot)``, where the slot is a deterministic hash of the whole
-row, so each slot keeps at most ``n`` rows; the final rank then runs over at
-most ``n * slots`` rows per group. The result is exact: the top ``n`` of a
-group are always within the top ``n`` of their own slot.
+``(group, fan-in slot)``, where the slot is the input partition number
+modulo ``slots``. Every input partition lies in one slot, so the partial
+group limit still trims each partition to ``n`` rows per group before the
+first shuffle; each slot then keeps at most ``n`` rows, and the final rank
+runs over at most ``n * slots`` rows per group. The result is exact: the top
+``n`` of a group are always within the top ``n`` of their own slot. Input
+partition numbers are stable across task retries, so reruns agree.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def top_n_per_group(
     Rows that tie on every sort key are ranked in a deterministic but
     unspecified order, as ``row_number`` does.
     """
-    slot = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % slots
+    slot = F.spark_partition_id() % slots
     first = Window.partitionBy(*group, "_slot").orderBy(*order)
     trimmed = (
         df.withColumn("_slot", slot)

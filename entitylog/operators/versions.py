@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entitylog.operators import skew
+
 ENVELOPE_COLUMNS = ("entity_href", "entity_id", "entity_type", "entity_data", "event_type", "event_moment")
 ENTITY_KEY = ("entity_type", "entity_href")
 # Fields that decide which version is newer, most significant first.
@@ -78,29 +80,50 @@ def collapse_replays(log: DataFrame) -> DataFrame:
     return envelope(log).distinct()
 
 
-def version_history(log: DataFrame) -> DataFrame:
+def version_history(log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: int = skew.SLICE_ROWS) -> DataFrame:
     """Number every distinct version of every entity and give its validity interval.
 
     Versions run oldest first; ``valid_to`` is the next version's moment, NULL
-    for the newest, which is flagged ``is_latest``.
+    for the newest, which is flagged ``is_latest``. Entities with more than
+    ``hot_rows`` versions are numbered in time slices (:mod:`skew`), so no
+    task holds a hot entity's whole history.
     """
-    w = Window.partitionBy(*ENTITY_KEY).orderBy(*version_asc())
-    hist = (
-        collapse_replays(log)
-        .withColumn("version_no", F.row_number().over(w))
-        .withColumn("valid_to", F.lead("event_moment").over(w))
-        .withColumn("is_latest", F.lead(F.lit(True)).over(w).isNull())
+    key = list(ENTITY_KEY)
+    sliced, any_hot = skew.add_slices(
+        collapse_replays(log), key, "event_moment", hot_rows, slice_rows, probe=log.select(*key, "event_moment")
     )
+    w = skew.slice_window(key).orderBy(*version_asc())
+    hist = sliced.withColumn("_rn", F.row_number().over(w)).withColumn("_next", F.lead("event_moment").over(w))
+    if any_hot:
+        summary = skew.slice_summary(
+            sliced, key, [F.count(F.lit(1)).alias("_cnt"), F.min("event_moment").alias("_first")]
+        )
+        by_slice = Window.partitionBy(*key).orderBy(skew.SLICE)
+        carry = summary.select(
+            *key,
+            skew.SLICE,
+            F.sum("_cnt").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+            F.lead("_first").over(by_slice).alias("_next_first"),
+            F.lead(skew.SLICE).over(by_slice).isNull().alias("_last_slice"),
+        )
+        hist = skew.attach(hist, carry, key)
+    else:
+        hist = hist.select(
+            "*",
+            F.lit(None).cast("long").alias("_offset"),
+            F.lit(None).cast("timestamp").alias("_next_first"),
+            F.lit(None).cast("boolean").alias("_last_slice"),
+        )
     return hist.select(
         "entity_type",
         "entity_href",
-        F.col("version_no").cast("int").alias("version_no"),
+        (F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias("version_no"),
         "entity_id",
         "entity_data",
         "event_type",
         F.col("event_moment").alias("valid_from"),
-        "valid_to",
-        "is_latest",
+        F.coalesce(F.col("_next"), F.col("_next_first")).alias("valid_to"),
+        (F.col("_next").isNull() & F.coalesce(F.col("_last_slice"), F.lit(True))).alias("is_latest"),
     )
 
 

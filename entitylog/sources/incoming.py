@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylog.functions.moments import parse_moment
+from entitylog.operators import skew
 from entitylog.operators.versions import envelope
 
 INCOMING_COLUMNS = (
@@ -102,19 +103,27 @@ def reconciliation(records: DataFrame, load_runs: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order(records: DataFrame) -> DataFrame:
+def out_of_order(records: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: int = skew.SLICE_ROWS) -> DataFrame:
     """Valid records that arrived after a newer version of the same entity had arrived.
 
     ``newer_moment`` is the greatest event time among the entity's records
-    that arrived strictly earlier.
+    that arrived strictly earlier: a running maximum by arrival time. Hot
+    entities are cut into arrival-time slices; each slice runs its own
+    window and adds the maximum carried from earlier slices.
     """
-    valid = valid_records(records)
+    key = ["entity_type", "entity_href"]
+    sliced, any_hot = skew.add_slices(valid_records(records), key, "arrived_at", hot_rows, slice_rows)
     w = (
-        Window.partitionBy("entity_type", "entity_href")
+        skew.slice_window(key)
         .orderBy(F.unix_micros("arrived_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    seen = valid.withColumn("newer_moment", F.max("event_moment").over(w))
+    seen = sliced.withColumn("newer_moment", F.max("event_moment").over(w))
+    if any_hot:
+        summary = skew.slice_summary(sliced, key, [F.max("event_moment").alias("_smax")])
+        earlier = Window.partitionBy(*key).orderBy(skew.SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select(*key, skew.SLICE, F.max("_smax").over(earlier).alias("_carry"))
+        seen = skew.attach(seen, carry, key).withColumn("newer_moment", F.greatest("newer_moment", "_carry"))
     return seen.where(F.col("newer_moment") > F.col("event_moment")).select(
         "load_id", "seq", "entity_type", "entity_href", "event_moment", "newer_moment"
     )

@@ -85,3 +85,22 @@ def test_latest_state_ignores_order_replays_and_batches(spark, seed, parts):
     state = latest_entity_state(envelopes(spark, replayed[:half]))
     merged = merge_state(state, envelopes(spark, replayed[half:]))
     assert _latest(merged) == _latest(latest_entity_state(envelopes(spark, HISTORY)))
+
+
+def test_history_with_hot_entities_sliced_equals_unsliced(spark, odd_dir):
+    from entitylog.sources.tables import read_table
+
+    log = read_table(spark, odd_dir, "entity_log")
+    plain = version_history(log, hot_rows=10**12)
+    sliced = version_history(log, hot_rows=20, slice_rows=7)
+    rows = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
+    assert rows(sliced) == rows(plain)
+
+
+def test_out_of_order_with_hot_entities_sliced_equals_unsliced(spark, odd_dir):
+    from entitylog.sources.incoming import out_of_order
+    from entitylog.sources.tables import read_table
+
+    recs = read_table(spark, odd_dir, "incoming_records")
+    rows = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
+    assert rows(out_of_order(recs, hot_rows=5, slice_rows=3)) == rows(out_of_order(recs, hot_rows=10**12))
