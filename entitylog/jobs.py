@@ -477,3 +477,20 @@ def export_log_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_dir(spark, "warehouse") + "/entity_log"
     export_table(_log(spark, data_dir), target, fmt="parquet")
     return spark.read.parquet(target)
+
+
+# -- reports of our own ----------------------------------------------------------
+
+STALE_AFTER_DAYS = 90
+
+
+def version_interval_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, approximate median and p90 time between consecutive versions of an entity."""
+    return profiles.version_interval_quantiles(versions.version_history(_log(spark, data_dir)))
+
+
+def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current entities not updated in the 90 days before the log's newest version."""
+    log = _log(spark, data_dir)
+    newest = log.agg(F.max("event_moment")).collect()[0][0]
+    return profiles.stale_entities(versions.latest_entity_state(log), newest, STALE_AFTER_DAYS)

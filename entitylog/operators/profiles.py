@@ -135,3 +135,40 @@ def approx_value_cardinality(latest: DataFrame, keys: DataFrame, rsd: float = 0.
     return joined.select(
         "entity_type", "key_name", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("distinct_estimate")
     )
+
+
+def version_interval_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per type: approximate median and p90 seconds between consecutive distinct versions.
+
+    ``history`` is a version history (``valid_from``/``valid_to`` per version);
+    the newest version of each entity has no interval and is left out.
+    """
+    gap = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(gap, [0.5, 0.9], accuracy)
+    out = history.where(F.col("valid_to").isNotNull()).groupBy("entity_type").agg(
+        q.alias("q"), F.count(F.lit(1)).alias("intervals")
+    )
+    return out.select(
+        "entity_type",
+        F.col("q")[0].cast("double").alias("p50_seconds"),
+        F.col("q")[1].cast("double").alias("p90_seconds"),
+        "intervals",
+    )
+
+
+def stale_entities(latest: DataFrame, newest, max_age_days: int) -> DataFrame:
+    """Current entities whose newest version is more than ``max_age_days`` older than ``newest``.
+
+    ``age_days`` counts whole days from the entity's newest version to ``newest``.
+    """
+    ref = F.lit(newest).cast("timestamp")
+    cutoff = ref - F.expr(f"INTERVAL {int(max_age_days)} DAYS")
+    stale = latest.where(F.col("event_moment") < cutoff)
+    return stale.select(
+        "entity_type",
+        "entity_href",
+        "event_moment",
+        F.floor((F.unix_micros(ref) - F.unix_micros("event_moment")) / F.lit(86_400_000_000)).cast("int").alias(
+            "age_days"
+        ),
+    )

@@ -212,3 +212,26 @@ def test_approximate_estimates(spark, odd_dir, log):
 
         for q, est in ((0.5, r.p50), (0.99, r.p99)):
             assert rank(q - 0.01) <= est <= rank(min(q + 0.01, 1.0)) or abs(est - rank(q)) <= 0.02 * rank(q)
+
+
+def test_version_interval_quantiles(spark, odd_dir, log):
+    got = {r.entity_type: r for r in jobs.version_interval_quantiles(spark, odd_dir).collect()}
+    distinct = {tuple(sorted((k, repr(v)) for k, v in r.items())): r for r in log}.values()
+    per_entity = {}
+    for r in distinct:
+        per_entity.setdefault((r["entity_type"], r["entity_href"]), []).append(r["event_moment"])
+    gaps = {}
+    for (t, _), moments in per_entity.items():
+        moments.sort()
+        gaps.setdefault(t, []).extend((b - a).total_seconds() for a, b in zip(moments, moments[1:]))
+    assert {t for t, g in gaps.items() if g} == set(got)
+    for t, g in gaps.items():
+        if not g:
+            continue
+        g.sort()
+        r = got[t]
+        assert r.intervals == len(g)
+        for q, est in ((0.5, r.p50_seconds), (0.9, r.p90_seconds)):
+            lo = g[max(0, int(-(-(q - 0.01) * len(g) // 1)) - 1)]
+            hi = g[min(len(g) - 1, int(-(-(q + 0.01) * len(g) // 1)) - 1)]
+            assert lo <= est <= hi
