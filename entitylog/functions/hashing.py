@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -35,9 +35,36 @@ def type_bucket(col: str | Column) -> Column:
     return _bucket_udf(F.col(col) if isinstance(col, str) else col)
 
 
+# Batches with at most this many distinct types get their buckets from a
+# broadcast (type, bucket) table; beyond it the UDF hashes row by row.
+MAX_MAPPED_TYPES = 100_000
+
+
+def with_type_bucket(df: DataFrame, out_col: str, type_col: str = "entity_type") -> DataFrame:
+    """``df`` plus the bucket of ``type_col`` in ``out_col``, computed in the JVM where possible.
+
+    The distinct types of the frame are listed first (a partial aggregate
+    over one column), hashed on the driver, and joined back as a broadcast
+    table, so no row leaves the JVM. The list is checked against
+    ``MAX_MAPPED_TYPES`` first; a frame with more types, or a streaming frame,
+    uses the Arrow-batched UDF instead.
+    """
+    if df.isStreaming:
+        return df.withColumn(out_col, type_bucket(type_col))
+    types = [t for (t,) in df.select(type_col).distinct().limit(MAX_MAPPED_TYPES + 1).collect()]
+    if len(types) > MAX_MAPPED_TYPES:
+        return df.withColumn(out_col, type_bucket(type_col))
+    spark = df.sparkSession
+    mapping = spark.createDataFrame(
+        [(t, bucket_of(t)) for t in types if t is not None], f"_bt string, {out_col} bigint"
+    )
+    joined = df.join(F.broadcast(mapping), df[type_col].eqNullSafe(mapping["_bt"]), "left")
+    return joined.drop("_bt")
+
+
 def sha256_hex(col: str | Column) -> Column:
     """Unsalted lowercase hex SHA-256 of the UTF-8 text."""
     return F.sha2(F.col(col) if isinstance(col, str) else col, 256)
 
 
-__all__ = ["BUCKETS", "bucket_of", "fingerprint64", "sha256_hex", "type_bucket"]
+__all__ = ["BUCKETS", "bucket_of", "fingerprint64", "sha256_hex", "type_bucket", "with_type_bucket"]

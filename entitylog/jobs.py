@@ -371,8 +371,7 @@ def load_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses turned into envelopes and appended to a new log; bad responses set aside."""
     store = _store(spark, "feeds")
     responses = read_table(spark, data_dir, "feed_responses")
-    flagged = feeds._readable(responses)
-    store.write_version("brs_rejected_responses", flagged.where(~F.col("shaped")).drop("ok", "shaped", "body"))
+    store.write_version("brs_rejected_responses", feeds.rejected_responses(responses))
     store.append(feeds.feed_envelopes(responses))
     return store.envelopes()
 

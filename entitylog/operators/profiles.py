@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from entitylog.functions.hashing import sha256_hex, type_bucket
+from entitylog.functions.hashing import sha256_hex, with_type_bucket
 from entitylog.functions.json import scalar_text_sql, strict_object, strict_variant
 from entitylog.operators.versions import ENTITY_KEY, collapse_replays, envelope
 
@@ -24,7 +24,7 @@ def distinct_types(log: DataFrame) -> DataFrame:
 
 def type_buckets(log: DataFrame) -> DataFrame:
     """Each distinct type with its storage bucket (hashed once per type)."""
-    return distinct_types(log).select("entity_type", type_bucket("entity_type").alias("bucket"))
+    return with_type_bucket(distinct_types(log), "bucket")
 
 
 def href_digests(log: DataFrame) -> DataFrame:

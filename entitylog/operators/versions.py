@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylog.operators import skew
+from entitylog.plans.sizing import broadcast_if_small
+
+# Merges broadcast the keys a batch touches up to this many entities.
+MAX_BROADCAST_KEYS = 2_000_000
 
 ENVELOPE_COLUMNS = ("entity_href", "entity_id", "entity_type", "entity_data", "event_type", "event_moment")
 ENTITY_KEY = ("entity_type", "entity_href")
@@ -137,7 +141,8 @@ def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
     """
     state = envelope(state)
     batch = envelope(batch)
-    touched = batch.select(*ENTITY_KEY).distinct()
+    # The touched keys are broadcast when small, so the stored state is never shuffled.
+    touched = broadcast_if_small(batch.select(*ENTITY_KEY).distinct(), MAX_BROADCAST_KEYS)
     untouched = state.join(touched, list(ENTITY_KEY), "left_anti")
     candidates = state.join(touched, list(ENTITY_KEY), "left_semi").unionByName(batch)
     return untouched.unionByName(latest_entity_state(candidates))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from entitylog.functions.hashing import bucket_of, type_bucket
+from entitylog.functions.hashing import bucket_of, with_type_bucket
 from entitylog.functions.json import scalar_text_sql, sql_ident, sql_string, strict_object_sql
 from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX
 from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope
@@ -48,8 +48,8 @@ LOG_SCHEMA = StructType(ENVELOPE_SCHEMA.fields + [StructField(BUCKET_COLUMN, Lon
 
 
 def with_bucket(df: DataFrame) -> DataFrame:
-    """Envelope rows plus their type bucket."""
-    return envelope(df).withColumn(BUCKET_COLUMN, type_bucket("entity_type"))
+    """Envelope rows plus their type bucket (see :func:`with_type_bucket`)."""
+    return with_type_bucket(envelope(df), BUCKET_COLUMN).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
 
 
 def entity_view_sql(log_table: str, entity_type: str, keys: list[str], columns: list[str]) -> str:

@@ -29,34 +29,42 @@ BY_DATE_SCHEMA = "struct<objects_by_date: map<string, array<string>>>"
 LIST_SCHEMA = "array<string>"
 
 
-def _readable(responses: DataFrame) -> DataFrame:
-    """Responses with ``ok`` (status 200) and ``shaped`` (strict JSON of the feed's shape)."""
+def flag_responses(responses: DataFrame) -> DataFrame:
+    """Responses with ``ok`` (status 200), ``shaped`` (strict JSON of the feed's shape)
+    and the parsed body: ``_days`` (day → elements) or ``_items`` (elements).
+
+    Each body is parsed by the declared schema of its own feed only, once.
+    """
+    by_date = F.col("feed") == OBJECTS_BY_DATE
+    listed = F.col("feed") == ACTIVITY_LIST
+    parsed = responses.withColumn("ok", F.col("status_code") == 200).withColumn(
+        "_days", F.when(F.col("ok") & by_date, F.from_json("body", BY_DATE_SCHEMA)[OBJECTS_BY_DATE])
+    ).withColumn("_items", F.when(F.col("ok") & listed, F.from_json("body", LIST_SCHEMA)))
     body_ok = strict_variant("body").isNotNull()
-    by_date = F.from_json("body", BY_DATE_SCHEMA)
-    listed = F.from_json("body", LIST_SCHEMA)
-    shaped = body_ok & (
-        ((F.col("feed") == OBJECTS_BY_DATE) & F.col("body").rlike(r"^\s*\{")
-         & by_date[OBJECTS_BY_DATE].isNotNull())
-        | ((F.col("feed") == ACTIVITY_LIST) & listed.isNotNull())
-    )
-    return responses.withColumn("ok", F.col("status_code") == 200).withColumn(
-        "shaped", F.col("ok") & F.coalesce(shaped, F.lit(False))
+    shaped = (by_date & F.col("body").rlike(r"^\s*\{") & F.col("_days").isNotNull()) | (
+        listed & F.col("_items").isNotNull()
     )
+    return parsed.withColumn("shaped", F.col("ok") & F.coalesce(shaped & body_ok, F.lit(False)))
+
+
+def rejected_responses(responses: DataFrame) -> DataFrame:
+    """Responses that give no records: failed statuses and unreadable bodies (bodies dropped)."""
+    flagged = flag_responses(responses)
+    return flagged.where(~F.col("shaped")).drop("ok", "shaped", "body", "_days", "_items")
 
 
 def _elements(responses: DataFrame) -> DataFrame:
-    """One row per array element of every readable response: id, time text and element text."""
-    readable = _readable(responses).where("shaped")
+    """One row per array element of every readable response, with the day of by-date feeds."""
+    readable = flag_responses(responses).where("shaped")
     by_date = (
         readable.where(F.col("feed") == OBJECTS_BY_DATE)
-        .select("response_id", "feed", "entity_type",
-                F.explode(F.from_json("body", BY_DATE_SCHEMA)[OBJECTS_BY_DATE]).alias("day", "items"))
+        .select("response_id", "feed", "entity_type", F.explode("_days").alias("day", "items"))
         .select("response_id", "feed", "entity_type", parse_day("day").alias("event_moment"),
                 F.explode("items").alias("record"))
     )
     listed = (
         readable.where(F.col("feed") == ACTIVITY_LIST)
-        .select("response_id", "feed", "entity_type", F.explode(F.from_json("body", LIST_SCHEMA)).alias("record"))
+        .select("response_id", "feed", "entity_type", F.explode("_items").alias("record"))
         .withColumn("event_moment", F.lit(None).cast("timestamp"))
     )
     return by_date.unionByName(listed)
@@ -95,7 +103,7 @@ def feed_envelopes(responses: DataFrame) -> DataFrame:
 
 def response_health(responses: DataFrame) -> DataFrame:
     """Per feed: responses, failed, unreadable and empty responses, and records given."""
-    flagged = _readable(responses)
+    flagged = flag_responses(responses)
     counts = split_responses(responses).groupBy("response_id").agg(F.count(F.lit(1)).alias("n"))
     per_response = flagged.join(counts, "response_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return per_response.groupBy("feed").agg(

@@ -108,8 +108,7 @@ def start_feed_ingest(
     """Start the feed ingestion: records of readable responses to the log, others set aside."""
     responses = read_landed(spark, paths.landing, FEED_SCHEMA, max_files_per_trigger)
     records = with_bucket(feeds.feed_envelopes(responses))
-    flagged = feeds._readable(responses)
-    rejected = flagged.where(~flagged["shaped"]).drop("ok", "shaped", "body")
+    rejected = feeds.rejected_responses(responses)
     return [
         _file_sink(records, paths.log, f"{paths.checkpoint}/log", [BUCKET_COLUMN], once, "").start(),
         _file_sink(rejected, paths.rejects, f"{paths.checkpoint}/rejects", None, once, "").start(),
