@@ -74,7 +74,8 @@ def envelope_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_purchase_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest purchase, with its ``k`` property as a text column."""
-    env = envelope_events(spark, data_dir).where(F.col("entity_type") == EVENTS_PURCHASE)
+    events = read_table(spark, data_dir, "events").where(F.col("event_type") == EVENTS_PURCHASE)
+    env = shared.events_envelopes(events, null_payload=None)
     latest = versions.latest_state(env, order=("event_moment", "entity_data", "entity_id"))
     return schema.flatten(latest, ["k"])
 

@@ -83,13 +83,15 @@ def replay_report(log: DataFrame) -> DataFrame:
 
 def payload_validation(log: DataFrame) -> DataFrame:
     """Per type: rows, and payloads that are invalid, valid non-objects, or empty objects."""
-    v = log.select("entity_type", strict_variant("entity_data").alias("_v"))
-    kind = F.expr(
-        "CASE WHEN _v IS NULL THEN 'invalid' "
-        "WHEN schema_of_variant(_v) = 'OBJECT<>' THEN 'empty' "
-        "WHEN schema_of_variant(_v) LIKE 'OBJECT%' THEN 'object' ELSE 'non_object' END"
+    # Once the text is known to be strict JSON, its first and only token decides its kind.
+    valid = strict_variant("entity_data").isNotNull()
+    kind = (
+        F.when(~valid, "invalid")
+        .when(F.col("entity_data").rlike(r"^[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*$"), "empty")
+        .when(F.col("entity_data").rlike(r"^[ \t\n\r]*\{"), "object")
+        .otherwise("non_object")
     )
-    k = v.select("entity_type", kind.alias("k"))
+    k = log.select("entity_type", kind.alias("k"))
     return k.groupBy("entity_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("k") == "invalid", True)).alias("invalid"),

@@ -25,14 +25,18 @@ def _row_json(df: DataFrame, columns: tuple[str, ...]):
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
 
 
-def events_envelopes(events: DataFrame) -> DataFrame:
-    """One envelope per event with a user, a type and a time; other events are refused."""
+def events_envelopes(events: DataFrame, null_payload: str | None = "null") -> DataFrame:
+    """One envelope per event with a user, a type and a time; other events are refused.
+
+    A NULL ``props`` becomes ``null_payload`` (the JSON text ``null`` by default;
+    pass None to keep it NULL, lowest in version order).
+    """
     kept = events.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("ts").isNotNull())
     return kept.select(
         F.concat(F.lit("user/"), F.col("user_id").cast("string")).alias("entity_href"),
         F.col("event_id").cast("string").alias("entity_id"),
         F.col("event_type").alias("entity_type"),
-        F.coalesce(F.col("props"), F.lit("null")).alias("entity_data"),
+        F.coalesce(F.col("props"), F.lit(null_payload).cast("string")).alias("entity_data"),
         F.lit(None).cast("string").alias("event_type"),
         F.col("ts").cast("timestamp").alias("event_moment"),
     )
