@@ -47,6 +47,26 @@ def flag_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("shaped", F.col("ok") & F.coalesce(shaped & body_ok, F.lit(False)))
 
 
+def read_response_files(spark, path: str, feed: str, entity_type: str) -> DataFrame:
+    """Landed response files (one JSON body per file) as response rows.
+
+    Each file becomes one row of the responses table: ``response_id`` is a
+    64-bit hash of the file path, ``status_code`` 200 and ``fetched_at`` the
+    file's modification time. Files are read whole, in parallel, one per row.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.xxhash64("path").alias("response_id"),
+        F.lit(None).cast("bigint").alias("load_id"),
+        F.lit(feed).alias("feed"),
+        F.lit(entity_type).alias("entity_type"),
+        F.col("path").alias("request_url"),
+        F.lit(200).alias("status_code"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.decode("content", "UTF-8").alias("body"),
+    )
+
+
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Responses that give no records: failed statuses and unreadable bodies (bodies dropped)."""
     flagged = flag_responses(responses)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitylog.operators.versions import ENVELOPE_COLUMNS
+from entitylog.sources.envelope import to_envelope
 
 ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority")
 CUSTOMER_COLUMNS = ("c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment")
@@ -20,11 +20,6 @@ CUSTOMER_COLUMNS = ("c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktseg
 CUSTOMER_MOMENT = "2024-01-01 00:00:00"
 
 
-def _row_json(df: DataFrame, columns: tuple[str, ...]):
-    """The listed columns as one JSON object; NULLs are kept as JSON null."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
-
-
 def events_envelopes(events: DataFrame, null_payload: str | None = "null") -> DataFrame:
     """One envelope per event with a user, a type and a time; other events are refused.
 
@@ -44,25 +39,25 @@ def events_envelopes(events: DataFrame, null_payload: str | None = "null") -> Da
 
 def orders_envelopes(orders: DataFrame) -> DataFrame:
     """One ``last_order`` version per order with a customer and a date."""
-    kept = orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
-    payload = kept.withColumn("o_orderdate", F.date_format("o_orderdate", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    return payload.select(
-        F.concat(F.lit("customer/"), F.col("o_custkey").cast("string")).alias("entity_href"),
-        F.col("o_orderkey").cast("string").alias("entity_id"),
-        F.lit("last_order").alias("entity_type"),
-        _row_json(payload, ORDER_COLUMNS).alias("entity_data"),
-        F.lit(None).cast("string").alias("event_type"),
-        F.to_timestamp("o_orderdate", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_moment"),
-    ).select(*ENVELOPE_COLUMNS)
+    payload = orders.withColumn("o_orderdate_text", F.date_format("o_orderdate", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    record = F.struct(*[F.col("o_orderdate_text").alias(c) if c == "o_orderdate" else F.col(c) for c in ORDER_COLUMNS])
+    return to_envelope(
+        payload.where(F.col("o_custkey").isNotNull()),
+        href=F.concat(F.lit("customer/"), F.col("o_custkey").cast("string")),
+        entity_id="o_orderkey",
+        entity_type=F.lit("last_order"),
+        data=record,
+        moment="o_orderdate",
+    )
 
 
 def customer_envelopes(customer: DataFrame) -> DataFrame:
     """One ``customer`` version per customer row, the row as a JSON object payload."""
-    return customer.select(
-        F.concat(F.lit("customer/"), F.col("c_custkey").cast("string")).alias("entity_href"),
-        F.col("c_custkey").cast("string").alias("entity_id"),
-        F.lit("customer").alias("entity_type"),
-        _row_json(customer, CUSTOMER_COLUMNS).alias("entity_data"),
-        F.lit(None).cast("string").alias("event_type"),
-        F.lit(CUSTOMER_MOMENT).cast("timestamp").alias("event_moment"),
+    return to_envelope(
+        customer,
+        href=F.concat(F.lit("customer/"), F.col("c_custkey").cast("string")),
+        entity_id="c_custkey",
+        entity_type=F.lit("customer"),
+        data=F.struct(*CUSTOMER_COLUMNS),
+        moment=F.lit(CUSTOMER_MOMENT),
     )
