@@ -142,10 +142,9 @@ def latest_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's current state as a table, then merge the incoming batch into it."""
     store = _store(spark, "upsert")
-    store.write_version("brs_current_state", versions.latest_entity_state(_log(spark, data_dir)))
+    store.create_state("brs_current_state", versions.latest_entity_state(_log(spark, data_dir)))
     batch = incoming.valid_envelopes(read_table(spark, data_dir, "incoming_records"))
-    merged = versions.merge_state(store.table("brs_current_state"), batch)
-    store.write_version("brs_current_state", merged)
+    store.merge_state("brs_current_state", batch)
     return versions.envelope(store.table("brs_current_state"))
 
 

@@ -197,6 +197,46 @@ class EntityStore:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    # -- current state ---------------------------------------------------------
+    def create_state(self, name: str, state: DataFrame) -> None:
+        """Store a current-state table (one row per entity), partitioned by type bucket."""
+        self.write_version(name, with_bucket(state).hint("rebalance", BUCKET_COLUMN), [BUCKET_COLUMN])
+
+    def merge_state(self, name: str, batch: DataFrame) -> None:
+        """Merge a batch of versions into the current-state table ``name``.
+
+        Only the buckets the batch touches are read and rewritten: the merged
+        rows of those buckets are staged in new files, then swapped in with a
+        dynamic partition overwrite, so the table is never overwritten while
+        it is being read. Entities outside the batch keep their rows; a late,
+        older version never replaces newer state; merging a batch twice
+        changes nothing. The touched-bucket list is bounded by the bucket
+        count (4000).
+        """
+        from entitylog.operators.versions import merge_state as merge_rows
+
+        batch = with_bucket(batch).cache()
+        touched = [b for (b,) in batch.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            batch.unpersist()
+            return
+        current = self.table(name).where(F.col(BUCKET_COLUMN).isin(touched))
+        merged = merge_rows(current, batch.drop(BUCKET_COLUMN))
+        staging = f"{self.root}/{name}_staging/{uuid.uuid4().hex}"
+        with_bucket(merged).write.format("parquet").partitionBy(BUCKET_COLUMN).save(staging)
+        batch.unpersist()
+        staged = self.spark.read.schema(LOG_SCHEMA).parquet(staging).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
+        # Only partitions present in the staged rows are replaced (the writer
+        # option is not honoured by insertInto, the session setting is).
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            staged.write.mode("overwrite").insertInto(self.qualified(name))
+        finally:
+            self.spark.conf.set(key, previous)
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     # -- views ---------------------------------------------------------------
     def create_entity_view(self, view_name: str, entity_type: str, keys: list[str], columns: list[str]) -> None:
         """Register a view of one type's latest state, unless one exists already."""

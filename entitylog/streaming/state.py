@@ -8,9 +8,8 @@
   (overwritten on replay, so a retried batch cannot duplicate); readers take
   the newest version per entity over all updates.
 * :func:`start_upsert` — a stateless stream whose micro-batches are merged
-  into a stored current-state table: version ``v=<id>`` is derived from the
-  previous version and the batch, so replaying a batch rewrites the same
-  version with the same rows.
+  into the store's current-state table; the merge is idempotent, so
+  replaying a batch after a restart changes nothing.
 * :func:`start_running_counts` — complete-mode aggregates (bounded by types
   times hours) written whole per batch; readers take the newest batch.
 """
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope, latest_entity_state, latest_state, merge_state
+from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope, latest_entity_state, latest_state
 
 BATCH_COLUMN = "batch"
 
@@ -49,43 +48,21 @@ def read_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return latest_entity_state(updates)
 
 
-def write_base_state(state: DataFrame, folder: str) -> None:
-    """Store the starting current-state table (version -1) for :func:`start_upsert`."""
-    envelope(state).write.mode("overwrite").parquet(f"{folder}/v=-1")
+def start_upsert(batches: DataFrame, store, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Merge each micro-batch of envelopes into the store's current-state table ``table``.
 
-
-def _latest_version(spark: SparkSession, folder: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
-
-
-def start_upsert(batches: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of envelopes into the current-state table under ``folder``."""
+    The merge (:meth:`EntityStore.merge_state`) rewrites only the buckets a
+    micro-batch touches and is idempotent, so a micro-batch replayed after a
+    restart changes nothing.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = max(v for v in (_latest_version(spark, folder), -1) if v is not None and v < batch_id)
-        state = spark.read.parquet(f"{folder}/v={previous}")
-        merge_state(state, batch).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+        store.merge_state(table, batch)
 
     writer = envelope(batches).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, once).start()
 
 
-def read_upserted(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete version of the current-state table."""
-    return spark.read.parquet(f"{folder}/v={_latest_version(spark, folder)}").select(*ENVELOPE_COLUMNS)
-
-
 def start_running_counts(aggregated: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Write a complete-mode aggregate whole after every micro-batch."""
 

@@ -69,13 +69,21 @@ def test_latest_state_stream_ignores_late_older_versions(spark):
 
 
 def test_upsert_stream_equals_batch_merge(spark):
+    import uuid
+
+    from entitylog.plans.store import EntityStore
+
     paths = _paths(spark, "t-upsert")
-    base = latest_entity_state(envelopes(spark, HISTORY))
-    state.write_base_state(base, paths.log)
+    store = EntityStore(spark, paths.log, f"t_{uuid.uuid4().hex[:8]}")
+    store.create_state("state", latest_entity_state(envelopes(spark, HISTORY)))
     recs = _records(spark, RECORDS)
     recs.coalesce(1).write.mode("append").parquet(paths.landing)
     stream = incoming.valid_envelopes(ingest.read_landed(spark, paths.landing, ingest.INCOMING_SCHEMA, 1))
-    ingest.drain([state.start_upsert(stream, paths.log, paths.checkpoint)])
-    ingest.drain([state.start_upsert(stream, paths.log, paths.checkpoint)])
+    ingest.drain([state.start_upsert(stream, store, "state", paths.checkpoint)])
+    ingest.drain([state.start_upsert(stream, store, "state", paths.checkpoint)])
     want = latest_entity_state(envelopes(spark, HISTORY).unionByName(incoming.valid_envelopes(recs)))
-    assert _sorted(state.read_upserted(spark, paths.log)) == _sorted(want)
+    got = store.table("state").drop("partition_entity_type")
+    assert _sorted(got) == _sorted(want)
+    # Merging the same batch again changes nothing.
+    store.merge_state("state", incoming.valid_envelopes(recs))
+    assert _sorted(store.table("state").drop("partition_entity_type")) == _sorted(want)
