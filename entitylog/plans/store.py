@@ -297,12 +297,18 @@ class EntityStore:
                 self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS SELECT {select} WHERE false")
             else:
                 location = f"{self.root}/{name}/{uuid.uuid4().hex}"
-                self.spark.createDataFrame([], ENVELOPE_SCHEMA).write.format("parquet").option(
-                    "path", location
-                ).saveAsTable(self.qualified(name))
+                self._mkdirs(location)
+                self._point_table(name, ENVELOPE_SCHEMA, location, [])
+
+    def _mkdirs(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
     def _create_empty_log(self) -> None:
-        self.write_version(LOG_TABLE, self.spark.createDataFrame([], LOG_SCHEMA), [BUCKET_COLUMN])
+        location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
+        self._mkdirs(location)
+        self._point_table(LOG_TABLE, LOG_SCHEMA, location, [BUCKET_COLUMN])
 
     def sql(self, query: str, args: dict | None = None) -> DataFrame:
         """Run a user's SQL over the store's namespace and return the result."""
