@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from entitylog.functions.farmhash import fingerprint64
 from entitylog.functions.hashing import bucket_of
 from entitylog.functions.json import field_text, is_strict_json, key_count, lenient_keys, strict_object
