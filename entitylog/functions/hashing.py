@@ -40,26 +40,37 @@ def type_bucket(col: str | Column) -> Column:
 MAX_MAPPED_TYPES = 100_000
 
 
+def bucket_mapping(df: DataFrame, type_col: str = "entity_type") -> dict[str, int] | None:
+    """``{type: bucket}`` for the distinct types of ``df``, or None beyond ``MAX_MAPPED_TYPES``.
+
+    One partial aggregate over one column (Parquet scans read only that
+    column); the hashing runs on the driver, once per type.
+    """
+    types = [t for (t,) in df.select(type_col).distinct().limit(MAX_MAPPED_TYPES + 1).collect()]
+    if len(types) > MAX_MAPPED_TYPES:
+        return None
+    return {t: bucket_of(t) for t in types if t is not None}
+
+
+def apply_bucket(df: DataFrame, mapping: dict[str, int] | None, out_col: str, type_col: str = "entity_type") -> DataFrame:
+    """``df`` plus ``out_col`` from a type-to-bucket mapping (a broadcast join), or the UDF without one."""
+    if mapping is None or df.isStreaming:
+        return df.withColumn(out_col, type_bucket(type_col))
+    table = df.sparkSession.createDataFrame(list(mapping.items()), f"_bt string, {out_col} bigint")
+    return df.join(F.broadcast(table), df[type_col].eqNullSafe(table["_bt"]), "left").drop("_bt")
+
+
 def with_type_bucket(df: DataFrame, out_col: str, type_col: str = "entity_type") -> DataFrame:
     """``df`` plus the bucket of ``type_col`` in ``out_col``, computed in the JVM where possible.
 
-    The distinct types of the frame are listed first (a partial aggregate
-    over one column), hashed on the driver, and joined back as a broadcast
-    table, so no row leaves the JVM. The list is checked against
-    ``MAX_MAPPED_TYPES`` first; a frame with more types, or a streaming frame,
-    uses the Arrow-batched UDF instead.
+    The distinct types of the frame are listed first (:func:`bucket_mapping`)
+    and joined back as a broadcast table, so no row leaves the JVM. A frame
+    with more than ``MAX_MAPPED_TYPES`` types, or a streaming frame, uses the
+    Arrow-batched UDF instead.
     """
     if df.isStreaming:
         return df.withColumn(out_col, type_bucket(type_col))
-    types = [t for (t,) in df.select(type_col).distinct().limit(MAX_MAPPED_TYPES + 1).collect()]
-    if len(types) > MAX_MAPPED_TYPES:
-        return df.withColumn(out_col, type_bucket(type_col))
-    spark = df.sparkSession
-    mapping = spark.createDataFrame(
-        [(t, bucket_of(t)) for t in types if t is not None], f"_bt string, {out_col} bigint"
-    )
-    joined = df.join(F.broadcast(mapping), df[type_col].eqNullSafe(mapping["_bt"]), "left")
-    return joined.drop("_bt")
+    return apply_bucket(df, bucket_mapping(df, type_col), out_col, type_col)
 
 
 def sha256_hex(col: str | Column) -> Column:
@@ -67,4 +78,4 @@ def sha256_hex(col: str | Column) -> Column:
     return F.sha2(F.col(col) if isinstance(col, str) else col, 256)
 
 
-__all__ = ["BUCKETS", "bucket_of", "fingerprint64", "sha256_hex", "type_bucket", "with_type_bucket"]
+__all__ = ["BUCKETS", "bucket_of", "fingerprint64", "sha256_hex", "type_bucket", "with_type_bucket", "bucket_mapping", "apply_bucket"]

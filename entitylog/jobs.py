@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from entitylog.operators import privacy, profiles, schema, versions
 from entitylog.plans import publish as publishing
 from entitylog.plans.export import export_table
-from entitylog.plans.store import EntityStore
+from entitylog.plans.store import BUCKET_COLUMN, EntityStore, with_bucket
 from entitylog.session import unique_namespace, work_dir
 from entitylog.sources import feeds, incoming, shared
 from entitylog.sources.tables import read_table
@@ -142,7 +142,11 @@ def latest_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's current state as a table, then merge the incoming batch into it."""
     store = _store(spark, "upsert")
-    store.create_state("brs_current_state", versions.latest_entity_state(_log(spark, data_dir)))
+    # Buckets are attached to the log rows (a one-column scan finds the types) and
+    # carried through the aggregate as part of the key, which they depend on.
+    log = with_bucket(_log(spark, data_dir))
+    state = versions.latest_state(log, key=(*versions.ENTITY_KEY, BUCKET_COLUMN))
+    store.create_state("brs_current_state", state)
     batch = incoming.valid_envelopes(read_table(spark, data_dir, "incoming_records"))
     store.merge_state("brs_current_state", batch)
     return versions.envelope(store.table("brs_current_state"))

@@ -16,9 +16,7 @@ from entitylog.functions.json import (
     field_text,
     key_count,
     lenient_keys,
-    scalar_text_sql,
     strict_object,
-    value_kind_sql,
 )
 from entitylog.functions.naming import FIXED_COLUMNS, column_names
 from entitylog.operators.topk import top_n_per_group
@@ -106,13 +104,19 @@ def payload_fields(df: DataFrame, *carry: str) -> DataFrame:
     ``value_text``. Other payloads give no rows.
     """
     exploded = df.select(*carry, F.explode(strict_object("entity_data")).alias("key_name", "value"))
-    return exploded.select(
-        *carry,
-        "key_name",
-        "value",
-        F.expr(value_kind_sql("value")).alias("value_kind"),
-        F.expr(scalar_text_sql("value")).alias("value_text"),
+    # The variant's type name is computed once per value; kind and text derive from it.
+    typed = exploded.withColumn("_t", F.expr("schema_of_variant(value)"))
+    kind = (
+        F.when(F.col("_t") == "VOID", "null")
+        .when(F.col("_t") == "STRING", "string")
+        .when(F.col("_t") == "BOOLEAN", "boolean")
+        .when(F.col("_t").startswith("OBJECT"), "object")
+        .when(F.col("_t").startswith("ARRAY"), "array")
+        .otherwise("number")
     )
+    text = F.when(F.col("_t").isin("VOID") | F.col("_t").startswith("OBJECT") | F.col("_t").startswith("ARRAY"),
+                  F.lit(None)).otherwise(F.expr("try_cast(value AS string)"))
+    return typed.select(*carry, "key_name", "value", kind.alias("value_kind"), text.cast("string").alias("value_text"))
 
 
 def extract_scalars(log: DataFrame) -> DataFrame:

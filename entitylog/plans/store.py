@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from entitylog.functions.hashing import bucket_of, with_type_bucket
+from entitylog.functions.hashing import apply_bucket, bucket_mapping, bucket_of, with_type_bucket
 from entitylog.functions.json import scalar_text_sql, sql_ident, sql_string, strict_object_sql
 from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX
 from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope
@@ -199,8 +199,13 @@ class EntityStore:
 
     # -- current state ---------------------------------------------------------
     def create_state(self, name: str, state: DataFrame) -> None:
-        """Store a current-state table (one row per entity), partitioned by type bucket."""
-        self.write_version(name, with_bucket(state).hint("rebalance", BUCKET_COLUMN), [BUCKET_COLUMN])
+        """Store a current-state table (one row per entity), partitioned by type bucket.
+
+        A ``state`` that already has the bucket column is stored as it is.
+        """
+        rows = state if BUCKET_COLUMN in state.columns else with_bucket(state)
+        rows = rows.select(*ENVELOPE_COLUMNS, BUCKET_COLUMN).hint("rebalance", BUCKET_COLUMN)
+        self.write_version(name, rows, [BUCKET_COLUMN])
 
     def merge_state(self, name: str, batch: DataFrame) -> None:
         """Merge a batch of versions into the current-state table ``name``.
@@ -215,16 +220,18 @@ class EntityStore:
         """
         from entitylog.operators.versions import merge_state as merge_rows
 
-        batch = with_bucket(batch).cache()
-        touched = [b for (b,) in batch.select(BUCKET_COLUMN).distinct().collect()]
+        batch = envelope(batch)
+        mapping = bucket_mapping(batch)
+        if mapping is not None:
+            touched = sorted(set(mapping.values()))
+        else:
+            touched = [b for (b,) in with_bucket(batch).select(BUCKET_COLUMN).distinct().collect()]
         if not touched:
-            batch.unpersist()
             return
         current = self.table(name).where(F.col(BUCKET_COLUMN).isin(touched))
-        merged = merge_rows(current, batch.drop(BUCKET_COLUMN))
+        merged = merge_rows(current, batch)
         staging = f"{self.root}/{name}_staging/{uuid.uuid4().hex}"
-        with_bucket(merged).write.format("parquet").partitionBy(BUCKET_COLUMN).save(staging)
-        batch.unpersist()
+        apply_bucket(merged, mapping, BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(staging)
         staged = self.spark.read.schema(LOG_SCHEMA).parquet(staging).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
         # Only partitions present in the staged rows are replaced (the writer
         # option is not honoured by insertInto, the session setting is).
