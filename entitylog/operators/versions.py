@@ -74,9 +74,21 @@ def state_as_of(log: DataFrame, as_of) -> DataFrame:
     return latest_entity_state(log.where(F.col("event_moment") <= F.lit(as_of).cast("timestamp")))
 
 
-def changed_since(log: DataFrame, since) -> DataFrame:
-    """Latest state of the entities that have a version strictly after ``since``."""
-    return latest_entity_state(log).where(F.col("event_moment") > F.lit(since).cast("timestamp"))
+def changed_since(log: DataFrame, since, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Latest state of the entities that have a version strictly after ``since``.
+
+    An entity's newest version is after ``since`` exactly when any of its
+    versions is, so the changed keys are found first with a filter that
+    reaches the Parquet scan; when they are few, only their versions are
+    aggregated (a broadcast semi-join keeps the log unshuffled). With many
+    changed keys the plain aggregate-then-filter plan is used.
+    """
+    after = F.col("event_moment") > F.lit(since).cast("timestamp")
+    changed = log.where(after).select(*ENTITY_KEY).distinct()
+    n = changed.limit(max_broadcast_keys + 1).count()
+    if n > max_broadcast_keys:
+        return latest_entity_state(log).where(after)
+    return latest_entity_state(log.join(F.broadcast(changed), list(ENTITY_KEY), "left_semi"))
 
 
 def collapse_replays(log: DataFrame) -> DataFrame:

@@ -134,3 +134,22 @@ def test_arrival_lag_quantiles(spark, odd_dir):
 
         for q, est in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert rank(q - 0.01) <= est <= rank(q + 0.01) or abs(est - rank(q)) <= 0.02 * abs(rank(q))
+
+
+def test_view_schema_drift(spark, odd_dir, tables):
+    fresh = _fresh_columns(tables["entity_log"])
+    want = Counter()
+    for o in tables["catalog_objects"]:
+        if o["kind"] != "view" or o["entity_type"] is None:
+            continue
+        new = fresh.get(o["entity_type"], ["entity_href", "entity_id", "event_moment"])
+        old = list(o["column_names"] or [])
+        for c in new:
+            if c not in old:
+                want[(o["object_name"], o["entity_type"], c, "added")] += 1
+        for c in old:
+            if c not in new:
+                want[(o["object_name"], o["entity_type"], c, "missing")] += 1
+    got = Counter((r.object_name, r.entity_type, r.column_name, r.change)
+                  for r in jobs.view_schema_drift(spark, odd_dir).collect())
+    assert got == want
