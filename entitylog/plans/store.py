@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -119,15 +119,17 @@ class EntityStore:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
     # -- log -----------------------------------------------------------------
-    def append(self, batch: DataFrame) -> None:
-        """Append a batch of envelopes to the log, creating it on first use.
+    def append(self, batch: DataFrame) -> int:
+        """Append a batch of envelopes to the log, creating it on first use; return the rows written.
 
         No deduplication, update or delete: the log keeps every row. Rows are
         rebalanced by bucket before the write, so each bucket directory gets
         few, large files; adaptive execution splits a hot bucket over several
-        tasks instead of one. An empty batch adds nothing.
+        tasks instead of one. An empty batch adds nothing. The row count is
+        observed during the write itself, with no extra pass over the batch.
         """
-        rows = with_bucket(batch).hint("rebalance", BUCKET_COLUMN)
+        observed = Observation("append")
+        rows = with_bucket(batch).observe(observed, F.count(F.lit(1)).alias("rows")).hint("rebalance", BUCKET_COLUMN)
         writer = rows.write.format("parquet").partitionBy(BUCKET_COLUMN)
         if self.exists(LOG_TABLE):
             writer.mode("append").saveAsTable(self.log_table)
@@ -135,6 +137,7 @@ class EntityStore:
             location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
             writer.mode("append").option("path", location).saveAsTable(self.log_table)
         self.spark.catalog.refreshTable(self.log_table)
+        return int(observed.get.get("rows", 0))
 
     def log(self) -> DataFrame:
         """The stored log with its bucket column."""

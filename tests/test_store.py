@@ -24,9 +24,9 @@ def _rows(df):
 def test_append_twice_and_empty_batch(spark):
     store = _store(spark)
     batch = envelopes(spark, HISTORY)
+    assert store.append(batch) == len(HISTORY)
     store.append(batch)
-    store.append(batch)
-    store.append(batch.limit(0))
+    assert store.append(batch.limit(0)) == 0
     assert _rows(store.envelopes()) == sorted(_rows(batch) * 2)
 
 
