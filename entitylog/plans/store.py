@@ -246,6 +246,8 @@ class EntityStore:
         finally:
             self.spark.conf.set(key, previous)
         self.spark.catalog.refreshTable(self.qualified(name))
+        # The staged copy was made by this merge and its rows now live in the table.
+        self._delete_own(staging)
 
     # -- views ---------------------------------------------------------------
     def create_entity_view(self, view_name: str, entity_type: str, keys: list[str], columns: list[str]) -> None:
@@ -310,6 +312,12 @@ class EntityStore:
                 self._mkdirs(location)
                 self._point_table(name, ENVELOPE_SCHEMA, location, [])
 
+    def _delete_own(self, path: str) -> None:
+        """Remove a folder this store created in the current call (staging copies only)."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
     def _mkdirs(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
