@@ -21,7 +21,7 @@ from entitylog.operators import skew
 from entitylog.plans.sizing import broadcast_if_small
 
 # Merges broadcast the keys a batch touches up to this many entities.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 ENVELOPE_COLUMNS = ("entity_href", "entity_id", "entity_type", "entity_data", "event_type", "event_moment")
 ENTITY_KEY = ("entity_type", "entity_href")
