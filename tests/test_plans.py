@@ -33,3 +33,12 @@ def test_sample_uses_group_limits(spark, small_dir):
 def test_flatten_parses_each_payload_once(spark, small_dir):
     plan = jobs.flatten_payloads(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(") == 1
+
+
+def test_bucketing_stays_in_the_jvm(spark, small_dir):
+    from entitylog.plans.store import with_bucket
+    from entitylog.sources.tables import read_table
+
+    plan = _plan(with_bucket(read_table(spark, small_dir, "entity_log")))
+    assert "Python" not in plan
+    assert "BroadcastHashJoin" in plan
