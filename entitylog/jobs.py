@@ -497,3 +497,8 @@ def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     newest = log.agg(F.max("event_moment")).collect()[0][0]
     return profiles.stale_entities(versions.latest_entity_state(log), newest, STALE_AFTER_DAYS)
+
+
+def entity_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per version after an entity's first: top-level keys added, removed and changed, for audit trails."""
+    return versions.key_changes(versions.version_history(_log(spark, data_dir)))

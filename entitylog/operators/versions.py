@@ -158,3 +158,46 @@ def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
     untouched = state.join(touched, list(ENTITY_KEY), "left_anti")
     candidates = state.join(touched, list(ENTITY_KEY), "left_semi").unionByName(batch)
     return untouched.unionByName(latest_entity_state(candidates))
+
+
+def key_changes(history: DataFrame) -> DataFrame:
+    """For each version after the first, the top-level keys added, removed and changed.
+
+    ``history`` is :func:`version_history` output. Each version is joined to
+    its predecessor on ``(entity_type, entity_href, version_no)``; the version
+    number is part of the join key, so a hot entity's versions spread over
+    all tasks. Values are compared as canonical JSON (keys sorted, numbers
+    normalized). When either payload is not a strict JSON object the three
+    lists are NULL.
+    """
+    from entitylog.functions.json import strict_object
+
+    prev = history.select(
+        "entity_type",
+        "entity_href",
+        (F.col("version_no") + 1).alias("version_no"),
+        F.col("entity_data").alias("_prev"),
+    )
+    pairs = history.join(prev, ["entity_type", "entity_href", "version_no"]).select(
+        "entity_type",
+        "entity_href",
+        "version_no",
+        "valid_from",
+        strict_object("entity_data").alias("_new"),
+        strict_object("_prev").alias("_old"),
+    )
+    new_keys, old_keys = F.map_keys("_new"), F.map_keys("_old")
+    changed = F.expr(
+        "filter(array_intersect(map_keys(_new), map_keys(_old)), "
+        "k -> to_json(element_at(_new, k)) <> to_json(element_at(_old, k)))"
+    )
+    both = F.col("_new").isNotNull() & F.col("_old").isNotNull()
+    return pairs.select(
+        "entity_type",
+        "entity_href",
+        "version_no",
+        "valid_from",
+        F.when(both, F.array_sort(F.array_except(new_keys, old_keys))).alias("added_keys"),
+        F.when(both, F.array_sort(F.array_except(old_keys, new_keys))).alias("removed_keys"),
+        F.when(both, F.array_sort(changed)).alias("changed_keys"),
+    )

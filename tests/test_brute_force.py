@@ -235,3 +235,24 @@ def test_version_interval_quantiles(spark, odd_dir, log):
             lo = g[max(0, int(-(-(q - 0.01) * len(g) // 1)) - 1)]
             hi = g[min(len(g) - 1, int(-(-(q + 0.01) * len(g) // 1)) - 1)]
             assert lo <= est <= hi
+
+
+def test_entity_key_changes(spark, odd_dir, log):
+    distinct = {tuple(sorted((k, repr(v)) for k, v in r.items())): r for r in log}.values()
+    per_entity = {}
+    for r in distinct:
+        per_entity.setdefault((r["entity_type"], r["entity_href"]), []).append(r)
+    want = {}
+    for (t, h), rows in per_entity.items():
+        rows = sorted(rows, key=lambda r: brute._order_key(r, brute.VERSION))
+        for n in range(1, len(rows)):
+            new, old = brute.strict_object(rows[n]["entity_data"]), brute.strict_object(rows[n - 1]["entity_data"])
+            if new is None or old is None:
+                want[(t, h, n + 1)] = (None, None, None)
+                continue
+            changed = sorted(k for k in new.keys() & old.keys() if not brute.same_json(new[k], old[k]))
+            want[(t, h, n + 1)] = (sorted(new.keys() - old.keys()), sorted(old.keys() - new.keys()), changed)
+    got = {(r.entity_type, r.entity_href, r.version_no): (r.added_keys, r.removed_keys, r.changed_keys)
+           for r in jobs.entity_key_changes(spark, odd_dir).collect()}
+    assert got.keys() == want.keys()
+    assert {k: got[k] for k in want if got[k] != want[k]} == {}
