@@ -139,6 +139,22 @@ class EntityStore:
         self.spark.catalog.refreshTable(self.log_table)
         return int(observed.get.get("rows", 0))
 
+    def log_location(self) -> str | None:
+        """Where the log's files are now (to re-attach them from another session)."""
+        if not self.exists(LOG_TABLE):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.log_table}").collect()
+        return next((r.data_type for r in rows if r.col_name == "Location"), None)
+
+    def attach_log(self, location: str) -> None:
+        """Register an existing bucketed log at ``location`` as this store's log.
+
+        With a persistent catalog (a Hive metastore) tables and views outlive
+        the session and this is not needed; with the in-memory catalog, a new
+        session attaches the log it wrote before and publishes views again.
+        """
+        self._point_table(LOG_TABLE, LOG_SCHEMA, location, [BUCKET_COLUMN])
+
     def log(self) -> DataFrame:
         """The stored log with its bucket column."""
         if not self.exists(LOG_TABLE):

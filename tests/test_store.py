@@ -103,3 +103,11 @@ def test_reset_drops_only_store_objects(spark):
         kept[full] = {r.object_name for r in store.objects().collect()}
     assert kept[False] == {"brs_audit_partition", "brsx", "report_daily"}
     assert kept[True] == {"report_daily"}
+
+
+def test_attach_log_in_another_namespace(spark):
+    store = _store(spark)
+    store.append(envelopes(spark, HISTORY))
+    other = _store(spark)
+    other.attach_log(store.log_location())
+    assert _rows(other.envelopes()) == _rows(store.envelopes())
