@@ -16,7 +16,7 @@ def envelopes(spark, rows):
     return spark.createDataFrame(out, ENVELOPE_SCHEMA)
 
 
-# Version history of two types; the comments name what each row checks.
+# Made-up version history of two types; the comments name what each row checks.
 HISTORY = [
     ("order", "o/1", "1", '{"v": "new"}', "2024-01-01", None),
     ("order", "o/1", "1b", '{"v": "paid"}', "2024-01-03", "update"),  # newest; the id changed

@@ -21,6 +21,7 @@ def _records(spark, rows):
     return spark.createDataFrame(out, ingest.INCOMING_SCHEMA)
 
 
+# Made-up client records for the test.
 RECORDS = [
     (1, 1, 1, "h/1", "t", "2024-01-01"),
     (1, 2, 2, "h/2", "t", "2024-01-02 10:00:00"),
