@@ -111,3 +111,17 @@ def test_attach_log_in_another_namespace(spark):
     other = _store(spark)
     other.attach_log(store.log_location())
     assert _rows(other.envelopes()) == _rows(store.envelopes())
+
+
+def test_views_for_awkward_types_and_keys(spark):
+    store = _store(spark)
+    payload = '{"q\'k": 1, "sla.hours": 4, "a`b": "x", "клиент": "Иван", "entity_id": "inner"}'
+    rows = [(t, "x/1", "1", payload, "2024-01-01", None) for t in ("odd type", "заказ", "it's")]
+    store.append(envelopes(spark, rows))
+    empty = spark.createDataFrame([], "entity_type string, view_name string, column_names array<string>")
+    for r in publishing.publish(store, empty).collect():
+        view = store.table(r.view_name)
+        assert view.columns == list(r.column_names)
+        got = view.first().asDict()
+        assert got["q'k"] == "1" and got["sla.hours"] == "4" and got["a`b"] == "x"
+        assert got["клиент"] == "Иван" and got["entity_entity_id"] == "inner" and got["entity_id"] == "1"
