@@ -105,9 +105,16 @@ def version_history(log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: i
     task holds a hot entity's whole history.
     """
     key = list(ENTITY_KEY)
-    sliced, any_hot = skew.add_slices(
-        collapse_replays(log), key, "event_moment", hot_rows, slice_rows, probe=log.select(*key, "event_moment")
-    )
+    hot = skew.hot_entities(log.select(*key, "event_moment"), key, "event_moment", hot_rows, slice_rows)
+    if hot.limit(1).count() == 0:
+        # No hot entity: one shuffle by entity serves both the deduplication
+        # (hash partitioning on a subset of its keys) and the window.
+        distinct = envelope(log).repartition(*key).distinct()
+        sliced, any_hot = distinct.withColumn(skew.SLICE, F.lit(None).cast("long")), False
+    else:
+        sliced, any_hot = skew.add_slices(
+            collapse_replays(log), key, "event_moment", hot_rows, slice_rows, probe=log.select(*key, "event_moment")
+        )
     w = skew.slice_window(key).orderBy(*version_asc())
     hist = sliced.withColumn("_rn", F.row_number().over(w)).withColumn("_next", F.lead("event_moment").over(w))
     if any_hot:
