@@ -42,3 +42,13 @@ def test_bucketing_stays_in_the_jvm(spark, small_dir):
     plan = _plan(with_bucket(read_table(spark, small_dir, "entity_log")))
     assert "Python" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_history_shuffles_once_without_hot_entities(spark, small_dir):
+    plan = _plan(jobs.entity_version_history(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_latest_state_shuffles_once(spark, small_dir):
+    plan = _plan(jobs.latest_entity_state(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
