@@ -6,7 +6,8 @@
   and never replaces a newer one, and nothing is dropped for lateness. Each
   micro-batch's changed entities are written to ``updates/batch=<id>``
   (overwritten on replay, so a retried batch cannot duplicate); readers take
-  the newest version per entity over all updates.
+  the newest version per entity over the latest compacted base and the
+  updates after it (:func:`compact_latest_state`).
 * :func:`start_upsert` — a stateless stream whose micro-batches are merged
   into the store's current-state table; the merge is idempotent, so
   replaying a batch after a restart changes nothing.
@@ -40,12 +41,62 @@ def start_latest_state(versions: DataFrame, folder: str, checkpoint: str, once:
     return _trigger(writer, once).start()
 
 
+def _batch_dirs(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the complete ``<prefix>=n`` folders under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def read_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state from the written updates (newest version per entity)."""
+    """Current state: the newest compacted base plus the updates written after it."""
     from entitylog.plans.store import ENVELOPE_SCHEMA
 
+    bases = _batch_dirs(spark, f"{folder}/base", "upto")
+    upto = bases[-1] if bases else -1
     updates = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/updates")
-    return latest_entity_state(updates)
+    # The batch number is a partition column, so compacted batches are never read.
+    recent = updates.where(F.col(BATCH_COLUMN) > upto).select(*ENVELOPE_COLUMNS)
+    return latest_entity_state(recent.unionByName(_previous_base(spark, folder)))
+
+
+def compact_latest_state(spark: SparkSession, folder: str) -> int | None:
+    """Fold everything written so far into a new base snapshot; return the last batch it covers.
+
+    Readers then combine that base with later updates only, so reading the
+    state stays proportional to the state plus recent changes. Existing
+    folders are left in place.
+    """
+    from entitylog.plans.store import ENVELOPE_SCHEMA
+
+    written = _batch_dirs(spark, f"{folder}/updates", BATCH_COLUMN)
+    if not written:
+        return None
+    upto = written[-1]
+    base = latest_entity_state(
+        spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/updates").where(F.col(BATCH_COLUMN) <= upto)
+        .select(*ENVELOPE_COLUMNS)
+        .unionByName(_previous_base(spark, folder))
+    )
+    base.write.mode("overwrite").parquet(f"{folder}/base/upto={upto}")
+    return upto
+
+
+def _previous_base(spark: SparkSession, folder: str) -> DataFrame:
+    from entitylog.plans.store import ENVELOPE_SCHEMA
+
+    bases = _batch_dirs(spark, f"{folder}/base", "upto")
+    if not bases:
+        return spark.createDataFrame([], ENVELOPE_SCHEMA)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/base/upto={bases[-1]}")
 
 
 def start_upsert(batches: DataFrame, store, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -88,3 +88,19 @@ def test_upsert_stream_equals_batch_merge(spark):
     # Merging the same batch again changes nothing.
     store.merge_state("state", incoming.valid_envelopes(recs))
     assert _sorted(store.table("state").drop("partition_entity_type")) == _sorted(want)
+
+
+def test_latest_state_compaction_keeps_the_state(spark):
+    paths = _paths(spark, "t-compact")
+    log = envelopes(spark, HISTORY)
+    first, second = log.where(F.col("event_moment") < "2024-01-02"), log.where(F.col("event_moment") >= "2024-01-02")
+    first.coalesce(1).write.mode("append").parquet(paths.landing)
+    versions = ingest.read_landed(spark, paths.landing, log.schema, 1)
+    ingest.drain([state.start_latest_state(versions, paths.log, paths.checkpoint)])
+    assert state.compact_latest_state(spark, paths.log) is not None
+    second.coalesce(1).write.mode("append").parquet(paths.landing)
+    versions = ingest.read_landed(spark, paths.landing, log.schema, 1)
+    ingest.drain([state.start_latest_state(versions, paths.log, paths.checkpoint)])
+    assert _sorted(state.read_latest_state(spark, paths.log)) == _sorted(latest_entity_state(log))
+    state.compact_latest_state(spark, paths.log)
+    assert _sorted(state.read_latest_state(spark, paths.log)) == _sorted(latest_entity_state(log))
