@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from entitylog.operators import privacy, profiles, schema, versions
 from entitylog.plans import publish as publishing
 from entitylog.plans.export import export_table
-from entitylog.plans.store import BUCKET_COLUMN, EntityStore, with_bucket
+from entitylog.functions.naming import view_name
+from entitylog.plans.store import BUCKET_COLUMN, EntityStore, keys_for_columns, with_bucket
 from entitylog.session import unique_namespace, work_dir
 from entitylog.sources import feeds, incoming, shared
 from entitylog.sources.tables import read_table
@@ -189,8 +190,6 @@ def extract_payload_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact version as a wide row, with the contact view's frozen columns."""
     columns = _frozen_columns(spark, data_dir, CONTACT_VIEW)
-    from entitylog.plans.store import keys_for_columns
-
     log = _log(spark, data_dir).where(F.col("entity_type") == "contact")
     return schema.flatten(log, keys_for_columns(columns), columns)
 
@@ -275,8 +274,6 @@ def sha256_hrefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A safe, distinct catalog view name for every type."""
-    from entitylog.functions.naming import view_name
-
     return profiles.distinct_types(_log(spark, data_dir)).select("entity_type", view_name("entity_type").alias("view_name"))
 
 

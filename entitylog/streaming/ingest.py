@@ -31,7 +31,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from entitylog.plans.store import BUCKET_COLUMN, with_bucket
+from entitylog.plans.store import BUCKET_COLUMN, LOG_SCHEMA, with_bucket
 from entitylog.sources import feeds, incoming
 
 INCOMING_SCHEMA = StructType(
@@ -125,6 +125,4 @@ def drain(queries: list[StreamingQuery]) -> None:
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stream-written log, envelope columns plus bucket."""
-    from entitylog.plans.store import LOG_SCHEMA
-
     return spark.read.schema(LOG_SCHEMA).parquet(folder)
