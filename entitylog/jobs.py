@@ -499,3 +499,17 @@ def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version after an entity's first: top-level keys added, removed and changed, for audit trails."""
     return versions.key_changes(versions.version_history(_log(spark, data_dir)))
+
+
+def log_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes and rows per bucket directory of a log loaded in batches, before and after a rebuild."""
+    store = _store(spark, "layout")
+    log = _log(spark, data_dir)
+    for part in log.randomSplit([1.0, 1.0, 1.0], seed=7):
+        store.append(part)
+    before = store.layout().withColumn("stage", F.lit("before"))
+    store.write_version("brs_layout_before", before)
+    store.rebuild_layout()
+    after = store.layout().withColumn("stage", F.lit("after"))
+    report = store.table("brs_layout_before").unionByName(after)
+    return report.select("stage", BUCKET_COLUMN, "files", "bytes", "rows")

@@ -173,6 +173,20 @@ class EntityStore:
             log.where((F.col(BUCKET_COLUMN) == F.lit(bucket_of(entity_type))) & (F.col("entity_type") == entity_type))
         )
 
+    def layout(self) -> DataFrame:
+        """Per bucket directory of the log: files, bytes and rows.
+
+        Uses the file metadata Spark attaches to every row it scans, so no
+        listing passes through the driver; the per-file step is one row per
+        file.
+        """
+        files = self.log().select(
+            BUCKET_COLUMN, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_size").alias("_size")
+        ).groupBy(BUCKET_COLUMN, "_path").agg(F.max("_size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
+        return files.groupBy(BUCKET_COLUMN).agg(
+            F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"), F.sum("_rows").alias("rows")
+        )
+
     def rebuild_layout(self) -> None:
         """Re-derive the bucketed log into a new location, then switch the table to it.
 

@@ -125,3 +125,17 @@ def test_views_for_awkward_types_and_keys(spark):
         got = view.first().asDict()
         assert got["q'k"] == "1" and got["sla.hours"] == "4" and got["a`b"] == "x"
         assert got["клиент"] == "Иван" and got["entity_entity_id"] == "inner" and got["entity_id"] == "1"
+
+
+def test_layout_counts_rows_per_bucket_and_rebuild_compacts(spark):
+    store = _store(spark)
+    batch = envelopes(spark, HISTORY)
+    for _ in range(3):
+        store.append(batch.repartition(3))
+    before = {r.partition_entity_type: r for r in store.layout().collect()}
+    store.rebuild_layout()
+    after = {r.partition_entity_type: r for r in store.layout().collect()}
+    assert before.keys() == after.keys() == {bucket_of("order"), bucket_of("user")}
+    assert all(before[b].rows == after[b].rows for b in before)
+    assert sum(r.rows for r in after.values()) == 3 * len(HISTORY)
+    assert sum(r.files for r in after.values()) <= sum(r.files for r in before.values())
