@@ -513,3 +513,13 @@ def log_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     after = store.layout().withColumn("stage", F.lit("after"))
     report = store.table("brs_layout_before").unionByName(after)
     return report.select("stage", BUCKET_COLUMN, "files", "bytes", "rows")
+
+
+def payload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, approximate median and p99 payload bytes and the largest payload, for sizing."""
+    return profiles.payload_size_quantiles(_log(spark, data_dir))
+
+
+def shared_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids that several entities of one type carry, a data-quality check on the sources."""
+    return profiles.shared_business_ids(_log(spark, data_dir))

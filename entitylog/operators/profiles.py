@@ -174,3 +174,28 @@ def stale_entities(latest: DataFrame, newest, max_age_days: int) -> DataFrame:
             "age_days"
         ),
     )
+
+
+def payload_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per type: approximate median and p99 payload size in UTF-8 bytes, and the exact maximum."""
+    size = F.octet_length("entity_data")
+    out = log.groupBy("entity_type").agg(
+        F.percentile_approx(size, [0.5, 0.99], accuracy).alias("q"), F.max(size).cast("bigint").alias("max_bytes")
+    )
+    return out.select(
+        "entity_type",
+        F.col("q")[0].cast("double").alias("p50_bytes"),
+        F.col("q")[1].cast("double").alias("p99_bytes"),
+        "max_bytes",
+    )
+
+
+def shared_business_ids(log: DataFrame) -> DataFrame:
+    """Business ids carried by more than one entity of the same type.
+
+    NULL ids and the text ``None`` (written by older clients for a missing
+    id) are not ids and are left out.
+    """
+    ids = log.where(F.col("entity_id").isNotNull() & (F.col("entity_id") != "None"))
+    per_id = ids.groupBy("entity_type", "entity_id").agg(F.countDistinct("entity_href").alias("entities"))
+    return per_id.where(F.col("entities") > 1)

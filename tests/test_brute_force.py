@@ -256,3 +256,19 @@ def test_entity_key_changes(spark, odd_dir, log):
            for r in jobs.entity_key_changes(spark, odd_dir).collect()}
     assert got.keys() == want.keys()
     assert {k: got[k] for k in want if got[k] != want[k]} == {}
+
+
+def test_payload_size_quantiles(spark, odd_dir, log):
+    sizes = {}
+    for r in log:
+        sizes.setdefault(r["entity_type"], []).append(len(r["entity_data"].encode("utf-8")))
+    for r in jobs.payload_size_quantiles(spark, odd_dir).collect():
+        v = sorted(sizes[r.entity_type])
+        assert r.max_bytes == v[-1]
+
+        def rank(q):
+            q = min(max(q, 0.0), 1.0)
+            return v[max(0, min(len(v) - 1, int(-(-q * len(v) // 1)) - 1))]
+
+        for q, est in ((0.5, r.p50_bytes), (0.99, r.p99_bytes)):
+            assert rank(q - 0.01) <= est <= rank(q + 0.01) or abs(est - rank(q)) <= 0.02 * rank(q)
