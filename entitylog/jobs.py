@@ -523,3 +523,8 @@ def payload_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business ids that several entities of one type carry, a data-quality check on the sources."""
     return profiles.shared_business_ids(_log(spark, data_dir))
+
+
+def tied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities with several distinct payloads at one event time, whose order only payload text decides."""
+    return profiles.tied_versions(_log(spark, data_dir))

@@ -199,3 +199,16 @@ def shared_business_ids(log: DataFrame) -> DataFrame:
     ids = log.where(F.col("entity_id").isNotNull() & (F.col("entity_id") != "None"))
     per_id = ids.groupBy("entity_type", "entity_id").agg(F.countDistinct("entity_href").alias("entities"))
     return per_id.where(F.col("entities") > 1)
+
+
+def tied_versions(log: DataFrame) -> DataFrame:
+    """Entities with more than one distinct payload at the same event time.
+
+    Such ties are settled only by comparing payload text, so they point at
+    sources whose timestamps are too coarse. Grouping by entity and time
+    spreads a hot entity's rows over many groups.
+    """
+    grouped = log.groupBy("entity_type", "entity_href", "event_moment").agg(
+        F.countDistinct("entity_data").alias("payloads"), F.count(F.lit(1)).alias("rows")
+    )
+    return grouped.where(F.col("payloads") > 1)
