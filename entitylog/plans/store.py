@@ -106,7 +106,10 @@ class EntityStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_ident(namespace)}")
+        # The namespace's own folder lives under the store root, on shared storage.
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {sql_ident(namespace)} LOCATION {sql_string(self.root + '/_namespace')}"
+        )
 
     # -- names ---------------------------------------------------------------
     def qualified(self, name: str) -> str:
