@@ -17,7 +17,8 @@ import sys
 
 from pyspark import cloudpickle
 
-BUCKETS = 4000
+from entitylog.constants import BUCKETS
+
 
 _MASK = 0xFFFFFFFFFFFFFFFF
 # FarmHash 64-bit mixing constants.

@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON key in the text: a double quote, a run of non-quote characters, a
-# double quote, then a colon right after it. Counted at every depth.
-KEY_PATTERN = '"([^"]*)":'
+from entitylog.constants import KEY_PATTERN
 
 
 def sql_string(value: str) -> str:
@@ -29,10 +27,6 @@ def sql_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _expr(text_sql: str, template: str) -> Column:
-    return F.expr(template.format(text=text_sql))
-
-
 def strict_variant_sql(text: str) -> str:
     """VARIANT of ``text`` when it is strict JSON, else NULL.
 

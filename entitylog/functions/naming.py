@@ -16,13 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from entitylog.constants import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX
 from entitylog.functions.json import sql_ident
 
-VIEW_PREFIX = "brv_"
-STORE_TABLE_PREFIX = "brs_"
-FIXED_COLUMNS = ("entity_href", "entity_id", "event_moment")
-SAFE_NAME = r"^[a-z0-9_]+\z"
-
 
 def view_name_sql(type_sql: str) -> str:
     return (

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entitylog.constants import SAMPLE_SIZE
 from entitylog.functions.json import (
     field_text,
     key_count,
@@ -22,7 +23,6 @@ from entitylog.functions.naming import FIXED_COLUMNS, column_names
 from entitylog.operators.topk import top_n_per_group
 from entitylog.operators.versions import VERSION_ORDER, envelope, version_desc
 
-SAMPLE_SIZE = 999
 
 
 def recent_sample(log: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entitylog.constants import ENVELOPE_COLUMNS
 from entitylog.functions.json import strict_object
 from entitylog.operators import skew
 from entitylog.plans.sizing import broadcast_if_small
@@ -24,7 +25,6 @@ from entitylog.plans.sizing import broadcast_if_small
 # Merges broadcast the keys a batch touches up to this many entities.
 MAX_BROADCAST_KEYS = 1_000_000
 
-ENVELOPE_COLUMNS = ("entity_href", "entity_id", "entity_type", "entity_data", "event_type", "event_moment")
 ENTITY_KEY = ("entity_type", "entity_href")
 # Fields that decide which version is newer, most significant first.
 VERSION_ORDER = ("event_moment", "entity_data", "entity_id", "event_type")

@@ -26,14 +26,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from entitylog.constants import BUCKET_COLUMN, LOG_TABLE
 from entitylog.functions.hashing import apply_bucket, bucket_mapping, bucket_of, with_type_bucket
 from entitylog.functions.json import scalar_text_sql, sql_ident, sql_string, strict_object_sql
 from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX
 from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope
 from entitylog.operators.versions import merge_state as merge_rows
 
-LOG_TABLE = "brs_audit_partition"
-BUCKET_COLUMN = "partition_entity_type"
 
 ENVELOPE_SCHEMA = StructType(
     [
