@@ -16,8 +16,6 @@ from entitylog.functions.json import scalar_text_sql, strict_object, strict_vari
 from entitylog.operators.versions import ENTITY_KEY, collapse_replays, envelope
 
 
-
-
 def distinct_types(log: DataFrame) -> DataFrame:
     return log.select("entity_type").distinct()
 

@@ -24,7 +24,6 @@ from entitylog.operators.topk import top_n_per_group
 from entitylog.operators.versions import VERSION_ORDER, envelope, version_desc
 
 
-
 def recent_sample(log: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
     """Each type's ``n`` newest log rows, ranked from 1 (the sample counts versions)."""
     order = version_desc(VERSION_ORDER) + [F.col("entity_href").desc_nulls_last()]
