@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default the one spark-submit or the environment gives")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     df = table[args.job](spark, args.data_dir)

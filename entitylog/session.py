@@ -16,13 +16,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[8]", app: str = "entitylog", shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured the way the library expects: UTC, AQE on, no UI."""
+def build_session(master: str | None = None, app: str = "entitylog", shuffle_partitions: int | None = None) -> SparkSession:
+    """A session configured the way the library expects: UTC, AQE on, no UI.
+
+    ``master`` is set only when given, so a job started by ``spark-submit``
+    keeps the cluster's master; ``shuffle_partitions`` likewise (AQE
+    coalesces small shuffles either way).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
