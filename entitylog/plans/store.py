@@ -360,9 +360,18 @@ class EntityStore:
         self._point_table(LOG_TABLE, LOG_SCHEMA, location, [BUCKET_COLUMN])
 
     def sql(self, query: str, args: dict | None = None) -> DataFrame:
-        """Run a user's SQL over the store's namespace and return the result."""
+        """Run a user's SQL over the store's namespace and return the result.
+
+        Unqualified names resolve in the store's namespace; names are resolved
+        when the query is analyzed (at this call), after which the session's
+        previous current database is restored.
+        """
+        previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.namespace)
-        return self.spark.sql(query, args=args)
+        try:
+            return self.spark.sql(query, args=args)
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
 
 
 __all__ = [

@@ -139,3 +139,11 @@ def test_layout_counts_rows_per_bucket_and_rebuild_compacts(spark):
     assert all(before[b].rows == after[b].rows for b in before)
     assert sum(r.rows for r in after.values()) == 3 * len(HISTORY)
     assert sum(r.files for r in after.values()) <= sum(r.files for r in before.values())
+
+
+def test_store_sql_resolves_in_its_namespace_and_restores_the_session(spark):
+    store = _store(spark)
+    store.append(envelopes(spark, HISTORY))
+    before = spark.catalog.currentDatabase()
+    got = store.sql("SELECT count(*) AS n FROM brs_audit_partition WHERE entity_type = :t", {"t": "order"}).first().n
+    assert got == 10 and spark.catalog.currentDatabase() == before
