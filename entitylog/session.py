@@ -35,8 +35,11 @@ def build_session(master: str | None = None, app: str = "entitylog", shuffle_par
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Streaming state (one row per entity for the current-state stream) lives in
+        # RocksDB, off the JVM heap; checkpoints write only the changes of a batch.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
