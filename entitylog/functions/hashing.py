@@ -52,7 +52,9 @@ def bucket_mapping(df: DataFrame, type_col: str = "entity_type") -> dict[str, in
     return {t: bucket_of(t) for t in types if t is not None}
 
 
-def apply_bucket(df: DataFrame, mapping: dict[str, int] | None, out_col: str, type_col: str = "entity_type") -> DataFrame:
+def apply_bucket(
+    df: DataFrame, mapping: dict[str, int] | None, out_col: str, type_col: str = "entity_type"
+) -> DataFrame:
     """``df`` plus ``out_col`` from a type-to-bucket mapping (a broadcast join), or the UDF without one."""
     if mapping is None or df.isStreaming:
         return df.withColumn(out_col, type_bucket(type_col))
@@ -78,4 +80,13 @@ def sha256_hex(col: str | Column) -> Column:
     return F.sha2(F.col(col) if isinstance(col, str) else col, 256)
 
 
-__all__ = ["BUCKETS", "bucket_of", "fingerprint64", "sha256_hex", "type_bucket", "with_type_bucket", "bucket_mapping", "apply_bucket"]
+__all__ = [
+    "BUCKETS",
+    "apply_bucket",
+    "bucket_mapping",
+    "bucket_of",
+    "fingerprint64",
+    "sha256_hex",
+    "type_bucket",
+    "with_type_bucket",
+]

@@ -96,7 +96,8 @@ def customer_redacted(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_last_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers joined with their latest order, as a query over two entity views would."""
     customers = shared.customer_envelopes(read_table(spark, data_dir, "customer"))
-    cust_view = schema.flatten(versions.latest_state(customers, order=("event_moment", "entity_data", "entity_id")), ["c_name"])
+    latest_customers = versions.latest_state(customers, order=("event_moment", "entity_data", "entity_id"))
+    cust_view = schema.flatten(latest_customers, ["c_name"])
     orders = orders_latest_per_customer(spark, data_dir)
     joined = cust_view.join(orders.select("entity_href", "o_orderkey", "o_totalprice"), "entity_href", "left")
     return joined.select("entity_href", "c_name", "o_orderkey", "o_totalprice")
@@ -274,7 +275,8 @@ def sha256_hrefs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_name_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A safe, distinct catalog view name for every type."""
-    return profiles.distinct_types(_log(spark, data_dir)).select("entity_type", view_name("entity_type").alias("view_name"))
+    types = profiles.distinct_types(_log(spark, data_dir))
+    return types.select("entity_type", view_name("entity_type").alias("view_name"))
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ def replay_report(log: DataFrame) -> DataFrame:
     rows = envelope(log).groupBy("entity_type").agg(F.count(F.lit(1)).alias("rows"))
     distinct = collapse_replays(log).groupBy("entity_type").agg(F.count(F.lit(1)).alias("distinct_rows"))
     joined = rows.join(distinct, "entity_type")
-    return joined.select("entity_type", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("replayed"))
+    replayed = (F.col("rows") - F.col("distinct_rows")).alias("replayed")
+    return joined.select("entity_type", "rows", "distinct_rows", replayed)
 
 
 def payload_validation(log: DataFrame) -> DataFrame:

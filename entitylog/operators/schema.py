@@ -36,7 +36,9 @@ def richest_payload(sample: DataFrame) -> DataFrame:
     best = scored.groupBy("entity_type").agg(
         F.max(F.struct(F.col("key_count"), (-F.col("rank")).alias("neg_rank"), F.col("entity_data"))).alias("b")
     )
-    return best.select("entity_type", F.col("b.entity_data").alias("entity_data"), F.col("b.key_count").alias("key_count"))
+    return best.select(
+        "entity_type", F.col("b.entity_data").alias("entity_data"), F.col("b.key_count").alias("key_count")
+    )
 
 
 def exemplar_keys(log: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
@@ -180,7 +182,9 @@ def infer_column_types(latest: DataFrame, keys: DataFrame) -> DataFrame:
         .when(F.col("nn") == values, "DOUBLE")
         .otherwise("STRING")
     )
-    return joined.select("entity_type", "key_name", spark_type.alias("spark_type"), values.cast("bigint").alias("values"))
+    return joined.select(
+        "entity_type", "key_name", spark_type.alias("spark_type"), values.cast("bigint").alias("values")
+    )
 
 
 def schema_drift(views: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -197,9 +201,9 @@ def schema_drift(views: DataFrame, fresh: DataFrame) -> DataFrame:
         F.coalesce(F.col("v.column_names"), F.array().cast("array<string>")).alias("old"),
         F.coalesce(F.col("f.column_names"), fixed).alias("new"),
     )
-    added = pairs.select("object_name", "entity_type", F.explode(F.array_except("new", "old")).alias("column_name")).withColumn(
-        "change", F.lit("added")
-    )
+    added = pairs.select(
+        "object_name", "entity_type", F.explode(F.array_except("new", "old")).alias("column_name")
+    ).withColumn("change", F.lit("added"))
     missing = pairs.select(
         "object_name", "entity_type", F.explode(F.array_except("old", "new")).alias("column_name")
     ).withColumn("change", F.lit("missing"))

@@ -71,7 +71,8 @@ def add_slices(
     as the raw log before deduplication. Returns the frame and whether any
     entity was sliced; without hot entities the frame only gets a NULL slice.
     """
-    hot = hot_entities(probe if probe is not None else df, key, time_col, hot_rows, slice_rows).limit(MAX_BROADCAST_ROWS + 1).cache()
+    source = probe if probe is not None else df
+    hot = hot_entities(source, key, time_col, hot_rows, slice_rows).limit(MAX_BROADCAST_ROWS + 1).cache()
     n_hot = hot.count()
     if n_hot == 0:
         hot.unpersist()
