@@ -22,15 +22,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entitylog.constants import FIXED_COLUMNS
+from entitylog.functions.naming import view_name
 from entitylog.operators import privacy, profiles, schema, versions
 from entitylog.plans import publish as publishing
 from entitylog.plans.export import export_table
-from entitylog.functions.naming import view_name
 from entitylog.plans.store import BUCKET_COLUMN, EntityStore, keys_for_columns, with_bucket
 from entitylog.session import unique_namespace, work_dir
 from entitylog.sources import feeds, incoming, shared
 from entitylog.sources.tables import read_table
 
+# Job parameters: the point-in-time moment, the incremental cut-off (both UTC),
+# the type read by the single-type scan, the published views read by the view
+# jobs, and the event type of the flagship query.
 AS_OF = "2024-07-01 00:00:00"
 CHANGED_SINCE = "2024-12-01 00:00:00"
 SCANNED_TYPE = "ad_stat"
@@ -57,7 +61,7 @@ def _frozen_columns(spark: SparkSession, data_dir: str, view: str) -> list[str]:
         .collect()
     )
     cols = list(rows[0][0] or []) if rows else []
-    return cols[3:]
+    return cols[len(FIXED_COLUMNS):]
 
 
 # -- shared tables as entities ------------------------------------------------
