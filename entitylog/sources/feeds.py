@@ -25,6 +25,9 @@ from entitylog.functions.moments import parse_day, parse_minute_z
 OBJECTS_BY_DATE = "objects_by_date"
 ACTIVITY_LIST = "activity_list"
 
+# Bodies above this size are validated without building a VARIANT.
+LARGE_BODY_BYTES = 16 * 1024 * 1024
+
 BY_DATE_SCHEMA = "struct<objects_by_date: map<string, array<string>>>"
 LIST_SCHEMA = "array<string>"
 
@@ -40,7 +43,11 @@ def flag_responses(responses: DataFrame) -> DataFrame:
     parsed = responses.withColumn("ok", F.col("status_code") == 200).withColumn(
         "_days", F.when(F.col("ok") & by_date, F.from_json("body", BY_DATE_SCHEMA)[OBJECTS_BY_DATE])
     ).withColumn("_items", F.when(F.col("ok") & listed, F.from_json("body", LIST_SCHEMA)))
-    body_ok = strict_variant("body").isNotNull()
+    # Strict JSON: the VARIANT parser also rejects repeated keys, but it has a
+    # size limit, so very large bodies are checked by the streaming tokenizer
+    # alone (NaN, trailing text and raw control characters are still refused).
+    tokens_ok = F.expr("json_array_length(concat('[', body, ']')) = 1")
+    body_ok = tokens_ok & ((F.octet_length("body") > F.lit(LARGE_BODY_BYTES)) | strict_variant("body").isNotNull())
     shaped = (by_date & F.col("body").rlike(r"^\s*\{") & F.col("_days").isNotNull()) | (
         listed & F.col("_items").isNotNull()
     )

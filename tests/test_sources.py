@@ -42,3 +42,20 @@ def test_read_response_files(spark):
     records = {r.entity_href: r.event_moment for r in split_responses(responses).collect()}
     assert set(records) == {"CME-001", "CME-002"}
     assert str(records["CME-001"]) == "2017-01-03 03:12:00"
+
+
+def test_large_bodies_are_checked_by_the_tokenizer(spark, monkeypatch):
+    from entitylog.sources import feeds
+
+    monkeypatch.setattr(feeds, "LARGE_BODY_BYTES", 10)
+    # Made-up API responses for the test.
+    rows = [(1, 1, "activity_list", "flare_event", "u", 200, None,
+             '[{"activity_id": "A-1", "start_time": "2017-01-03T03:12Z"}]'),
+            (2, 1, "activity_list", "flare_event", "u", 200, None, '[{"activity_id": NaN}]'),
+            (3, 1, "activity_list", "flare_event", "u", 200, None, '[] trailing')]
+    responses = spark.createDataFrame(
+        rows, "response_id long, load_id long, feed string, entity_type string, request_url string, "
+              "status_code int, fetched_at timestamp, body string")
+    flags = {r.response_id: r.shaped for r in feeds.flag_responses(responses).collect()}
+    assert flags == {1: True, 2: False, 3: False}
+    assert [r.entity_href for r in feeds.split_responses(responses).collect()] == ["A-1"]
