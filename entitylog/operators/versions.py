@@ -151,18 +151,23 @@ def version_history(log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: i
     )
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_state(state: DataFrame, batch: DataFrame, broadcast_keys: bool | None = None) -> DataFrame:
     """Merge a batch of versions into a current-state table.
 
     Entities absent from the batch keep their row untouched; entities in the
     batch get the newest of their stored row and their batch rows, so a late,
     older version never replaces newer state and merging a batch twice
-    changes nothing.
+    changes nothing. The keys the batch touches are broadcast when small, so
+    the stored state is never shuffled; ``broadcast_keys`` gives that decision
+    when the caller already knows the batch's size, else it is checked here.
     """
     state = envelope(state)
     batch = envelope(batch)
-    # The touched keys are broadcast when small, so the stored state is never shuffled.
-    touched = broadcast_if_small(batch.select(*ENTITY_KEY).distinct(), MAX_BROADCAST_KEYS)
+    keys = batch.select(*ENTITY_KEY).distinct()
+    if broadcast_keys is None:
+        touched = broadcast_if_small(keys, MAX_BROADCAST_KEYS)
+    else:
+        touched = F.broadcast(keys) if broadcast_keys else keys
     untouched = state.join(touched, list(ENTITY_KEY), "left_anti")
     candidates = state.join(touched, list(ENTITY_KEY), "left_semi").unionByName(batch)
     return untouched.unionByName(latest_entity_state(candidates))

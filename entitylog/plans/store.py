@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from entitylog.constants import BUCKET_COLUMN, LOG_TABLE
-from entitylog.functions.hashing import apply_bucket, bucket_mapping, bucket_of, with_type_bucket
+from entitylog.functions.hashing import MAX_MAPPED_TYPES, apply_bucket, bucket_of, with_type_bucket
 from entitylog.functions.json import scalar_text_sql, sql_ident, sql_string, strict_object_sql
 from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX
 from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope
+from entitylog.operators.versions import MAX_BROADCAST_KEYS
 from entitylog.operators.versions import merge_state as merge_rows
 
 
@@ -255,15 +256,26 @@ class EntityStore:
         count (4000).
         """
         batch = envelope(batch)
-        mapping = bucket_mapping(batch)
-        if mapping is not None:
+        # One aggregate gives the batch's types (for buckets) and its size (for the
+        # broadcast of touched keys); it returns one row per type.
+        per_type = (
+            batch.groupBy("entity_type")
+            .agg(F.approx_count_distinct("entity_href").alias("n"))
+            .limit(MAX_MAPPED_TYPES + 1)
+            .collect()
+        )
+        if not per_type:
+            return
+        if len(per_type) <= MAX_MAPPED_TYPES:
+            mapping = {t: bucket_of(t) for t, _ in per_type if t is not None}
             touched = sorted(set(mapping.values()))
         else:
+            mapping = None
             touched = [b for (b,) in with_bucket(batch).select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return
+        # The estimate errs by a few percent; keep a margin below the broadcast limit.
+        small = len(per_type) <= MAX_MAPPED_TYPES and sum(n for _, n in per_type) <= 0.9 * MAX_BROADCAST_KEYS
         current = self.table(name).where(F.col(BUCKET_COLUMN).isin(touched))
-        merged = merge_rows(current, batch)
+        merged = merge_rows(current, batch, broadcast_keys=small)
         staging = f"{self.root}/{name}_staging/{uuid.uuid4().hex}"
         apply_bucket(merged, mapping, BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(staging)
         staged = self.spark.read.schema(LOG_SCHEMA).parquet(staging).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
