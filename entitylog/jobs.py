@@ -534,3 +534,21 @@ def shared_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def tied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities with several distinct payloads at one event time, whose order only payload text decides."""
     return profiles.tied_versions(_log(spark, data_dir))
+
+
+def view_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per existing entity view, the payload keys of current entities its frozen columns do not show."""
+    views = read_table(spark, data_dir, "catalog_objects").where(
+        (F.col("kind") == "view") & F.col("entity_type").isNotNull()
+    ).select("object_name", "entity_type", "column_names")
+    # Frozen column lists are catalog metadata (one short list per view).
+    shown_rows = [
+        (name, entity_type, key)
+        for name, entity_type, cols in views.collect()
+        for key in keys_for_columns(list(cols or [])[len(FIXED_COLUMNS):])
+    ]
+    shown = spark.createDataFrame(shown_rows, "object_name string, entity_type string, key_name string")
+    if not shown_rows:
+        shown = views.select("object_name", "entity_type", F.lit(None).cast("string").alias("key_name"))
+    presence = schema.key_presence(versions.latest_entity_state(_log(spark, data_dir)))
+    return schema.hidden_keys(presence, shown)

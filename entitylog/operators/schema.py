@@ -208,3 +208,17 @@ def schema_drift(views: DataFrame, fresh: DataFrame) -> DataFrame:
         "object_name", "entity_type", F.explode(F.array_except("old", "new")).alias("column_name")
     ).withColumn("change", F.lit("missing"))
     return added.unionByName(missing)
+
+
+def hidden_keys(presence: DataFrame, shown: DataFrame) -> DataFrame:
+    """Keys current entities carry that a view's frozen columns do not show.
+
+    ``presence`` is :func:`key_presence` output; ``shown`` has ``object_name``,
+    ``entity_type`` and ``key_name`` for every key a view shows. One row per
+    view and hidden key, with how many current entities carry it (and with a
+    non-null value) out of the type's entities.
+    """
+    views = shown.select("object_name", "entity_type").distinct()
+    candidates = presence.join(views, "entity_type")
+    hidden = candidates.join(shown, ["object_name", "entity_type", "key_name"], "left_anti")
+    return hidden.select("object_name", "entity_type", "key_name", "with_key", "non_null", "entities")

@@ -153,3 +153,24 @@ def test_view_schema_drift(spark, odd_dir, tables):
     got = Counter((r.object_name, r.entity_type, r.column_name, r.change)
                   for r in jobs.view_schema_drift(spark, odd_dir).collect())
     assert got == want
+
+
+def test_view_usage_report(spark, odd_dir, tables):
+    from entitylog.plans.store import keys_for_columns
+
+    latest = brute.latest(tables["entity_log"])
+    want = {}
+    for o in tables["catalog_objects"]:
+        if o["kind"] != "view" or o["entity_type"] is None:
+            continue
+        shown = set(keys_for_columns(list(o["column_names"])[3:]))
+        rows = [r for r in latest if r["entity_type"] == o["entity_type"]]
+        for r in rows:
+            for k, v in (brute.strict_object(r["entity_data"]) or {}).items():
+                if k in shown:
+                    continue
+                w, n, e = want.get((o["object_name"], k), (0, 0, len(rows)))
+                want[(o["object_name"], k)] = (w + 1, n + (v is not None), e)
+    got = {(r.object_name, r.key_name): (r.with_key, r.non_null, r.entities)
+           for r in jobs.view_usage_report(spark, odd_dir).collect()}
+    assert got == want
