@@ -52,3 +52,11 @@ def test_history_shuffles_once_without_hot_entities(spark, small_dir):
 def test_latest_state_shuffles_once(spark, small_dir):
     plan = _plan(jobs.latest_entity_state(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_redaction_broadcasts_rules_and_never_shuffles_the_log(spark, small_dir):
+    plan = _plan(jobs.redact_personal_fields(spark, small_dir))
+    assert "BroadcastHashJoin" in plan
+    # The only exchange gathers the rule lists per type, not the log rows.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan
