@@ -1,0 +1 @@
+"""The store and its maintenance: log, state tables, views, publishing, export, size checks."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingestion to the log, current state, merges and running counts."""
