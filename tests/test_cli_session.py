@@ -29,3 +29,18 @@ def test_work_folders_are_fresh_and_under_the_shared_root(spark):
     a, b = work_dir(spark, "x"), work_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert unique_namespace("s") != unique_namespace("s")
+
+
+def test_jobs_pin_the_session_to_utc(spark, small_dir):
+    from entitylog import jobs
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    days = jobs.daily_type_volume(spark, small_dir)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    got = {(r.entity_type, str(r.day)): r.rows for r in days.collect()}
+    from collections import Counter
+
+    from tests import brute
+
+    want = Counter((r["entity_type"], str(r["event_moment"].date())) for r in brute.read(small_dir, "entity_log"))
+    assert got == dict(want)
