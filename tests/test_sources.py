@@ -59,3 +59,16 @@ def test_large_bodies_are_checked_by_the_tokenizer(spark, monkeypatch):
     flags = {r.response_id: r.shaped for r in feeds.flag_responses(responses).collect()}
     assert flags == {1: True, 2: False, 3: False}
     assert [r.entity_href for r in feeds.split_responses(responses).collect()] == ["A-1"]
+
+
+def test_export_appends_and_never_overwrites(spark):
+    from entitylog.plans.export import export_table
+    from tests.helpers import HISTORY, envelopes
+
+    target = os.path.join(tempfile.mkdtemp(prefix="warehouse-"), "log")
+    batch = envelopes(spark, HISTORY)
+    export_table(batch, target)
+    export_table(batch, target)
+    rows = sorted(tuple(str(x) for x in r) for r in spark.read.parquet(target).collect())
+    once = [tuple(str(x) for x in r) for r in batch.collect()]
+    assert rows == sorted(once + once)
