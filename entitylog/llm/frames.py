@@ -26,3 +26,8 @@ def cut(df: DataFrame) -> DataFrame:
 def whole_text(column: Column) -> Column:
     """The text itself; NULL counts as empty."""
     return F.coalesce(column, F.lit(""))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each row whole, as the struct ``doc``, beside a hash of its text, ``text_key``."""
+    return docs.select(F.md5(whole_text(F.col("text"))).alias("text_key"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylog.llm.frames import cut, documents, whole_text
+from entitylog.llm.frames import cut, documents, keyed, whole_text
 
 KINDS = ["assign", "access", "hex", "token"]
 ASSIGN = re.compile(
@@ -121,8 +121,7 @@ def mask(docs: DataFrame, owner: str = "source", repository: str = "doc_id") ->
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_masked(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.md5(whole_text(F.col("text"))).alias("text_key"))
-    clean = keyed.join(cut(per_text), "text_key", "left").withColumn(
+    clean = keyed(docs).join(cut(per_text), "text_key", "left").withColumn(
         "new_text", F.when(F.col("found").isNotNull(), masked("doc.text", "found")).otherwise(F.col("doc.text")))
     return clean.select(*[F.col("new_text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitylog.llm.components import components
-from entitylog.llm.frames import cut, documents, whole_text
+from entitylog.llm.frames import cut, documents, keyed, whole_text
 from entitylog.llm.words import mixed, window_keys, word_keys
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.995
@@ -185,7 +185,6 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every class of near copies."""
     firsts = join_similar(docs)[1].where("is_first").select("text_key")
-    keyed = docs.select(F.md5(whole_text(F.col("text"))).alias("text_key"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     # Equal texts are reduced to the row with the least doc_id before anything is moved.
-    single = keyed.groupBy("text_key").agg(F.min_by("doc", F.struct("doc.doc_id")).alias("doc"))
+    single = keyed(docs).groupBy("text_key").agg(F.min_by("doc", F.struct("doc.doc_id")).alias("doc"))
     return single.join(firsts, "text_key", "left_semi").select("doc.*")

@@ -5,6 +5,8 @@ Words are runs of characters other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 WINDOW = 8
@@ -60,12 +62,18 @@ _ODD = 0xD6E8FEB86659FD93
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
+@lru_cache(maxsize=2)
+def _table(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """base**0, base**1, ... modulo 2**64."""
+    return _table(base, max(1 << 16, 1 << count.bit_length()))[:count]
+
+
 def mixed(keys: np.ndarray) -> np.ndarray:
     """64-bit keys with their bits spread evenly."""
     keys = (keys ^ (keys >> np.uint64(32))) * _STEPS[1]
@@ -73,14 +81,24 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
+def keys_between(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each stretch of bytes, the same in every process."""
+    # Sums of byte times power give each stretch's polynomial, once moved back to power 0.
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _powers(_ODD, len(codes)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(codes))[starts])
+
+
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2]
+
+
+_SPACE = np.isin(np.arange(256), SPACES)
+
+
 def word_keys(data: bytes) -> np.ndarray:
     """A 64-bit key of every word, the same in every process."""
     codes = np.frombuffer(data, np.uint8)
-    if not len(codes):
-        return np.empty(0, np.uint64)
-    inside = np.concatenate([[False], ~np.isin(codes, SPACES), [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    # Sums of byte times power give each word's polynomial, once moved back to power 0.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _powers(_ODD, len(codes)))])
-    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(codes))[starts])
+    return keys_between(codes, *runs(~_SPACE[codes])) if len(codes) else np.empty(0, np.uint64)
