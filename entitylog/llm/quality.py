@@ -78,130 +78,23 @@ class AdditiveModel:
     tables: np.ndarray  # feature x bin
     pairs: list[tuple[int, int, np.ndarray]]  # two features and their table
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        bins = _binned(rows, self.edges)
-        total = np.full(len(rows), self.base)
-        for j, table in enumerate(self.tables):
-            total += table[bins[:, j]]
-        coarse = bins * PAIR_BINS // BINS
-        for i, j, table in self.pairs:
-            total += table[coarse[:, i], coarse[:, j]]
-        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-
-
-def _binned(rows: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    return np.stack([np.searchsorted(e, rows[:, j], side="right") for j, e in enumerate(edges)], axis=1)
-
-
-def _best_cut(grad: np.ndarray, hess: np.ndarray) -> tuple[float, int]:
-    """The gain and place of the best cut of a row of bins; place 0 means no cut."""
-    g, h = grad.cumsum()[:-1], hess.cumsum()[:-1]
-    if not len(g):
-        return 0.0, 0
-    all_g, all_h = grad.sum(), hess.sum()
-    gain = g**2 / (h + 1) + (all_g - g) ** 2 / (all_h - h + 1) - all_g**2 / (all_h + 1)
-    at = int(gain.argmax())
-    return float(gain[at]), at + 1 if gain[at] > 1e-9 else 0
-
-
-def _shallow_tree(grad: np.ndarray, hess: np.ndarray, depth: int = 2) -> np.ndarray:
-    """The step for every bin from a tree of ``depth`` cuts in a row."""
-    cut = _best_cut(grad, hess)[1] if depth else 0
-    if not cut:
-        return np.full(len(grad), grad.sum() / (hess.sum() + 1))
-    return np.concatenate([_shallow_tree(grad[:cut], hess[:cut], depth - 1), _shallow_tree(grad[cut:], hess[cut:], depth - 1)])
-
-
-def _pair_tree(grad: np.ndarray, hess: np.ndarray) -> tuple[float, np.ndarray]:
-    """Cut one feature, then the other within each half: (gain, step for every cell)."""
-    best_gain, best = 0.0, np.zeros_like(grad)
-    for turned in (False, True):
-        g, h = (grad.T, hess.T) if turned else (grad, hess)
-        for cut in range(1, len(g)):
-            gain, step = 0.0, np.empty_like(g)
-            for half in (slice(None, cut), slice(cut, None)):
-                side_g, side_h = g[half].sum(0), h[half].sum(0)
-                gain += _best_cut(side_g, side_h)[0] + side_g.sum() ** 2 / (side_h.sum() + 1)
-                step[half] = _shallow_tree(side_g, side_h, 1)
-            if gain > best_gain:
-                best_gain, best = gain, step.T if turned else step
-    return best_gain, best
-
-
-def fit(rows: np.ndarray, labels: np.ndarray) -> AdditiveModel:
-    """Train on feature rows and 0/1 labels."""
-    width = rows.shape[1]
-    edges = [np.quantile(rows[:, j], np.arange(1, BINS) / BINS) if len(rows) else np.zeros(BINS - 1) for j in range(width)]
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    base = float(np.log(share / (1 - share)))
-    tables, bins = np.zeros((width, BINS)), _binned(rows, edges)
-    total = np.full(len(rows), base)
-
-    def slopes() -> tuple[np.ndarray, np.ndarray]:
-        p = 1 / (1 + np.exp(-total))
-        return labels - p, p * (1 - p)
-
-    for _ in range(ROUNDS if len(rows) else 0):
-        for j in range(width):
-            grad, hess = slopes()
-            step = RATE * _shallow_tree(np.bincount(bins[:, j], grad, BINS), np.bincount(bins[:, j], hess, BINS))
-            tables[j] += step
-            total += step[bins[:, j]]
-
-    coarse = bins * PAIR_BINS // BINS
-    cells = {(i, j): coarse[:, i] * PAIR_BINS + coarse[:, j] for i in range(width) for j in range(i)}
-
-    def grid(values: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        return np.bincount(cell, values, PAIR_BINS**2).reshape(PAIR_BINS, PAIR_BINS)
-
-    grad, hess = slopes()
-    ranked = sorted(cells, key=lambda p: -_pair_tree(grid(grad, cells[p]), grid(hess, cells[p]))[0])
-    pairs = {p: np.zeros((PAIR_BINS, PAIR_BINS)) for p in ranked[:PAIRS]} if len(rows) else {}
-    for _ in range(PAIR_ROUNDS):
-        for p, table in pairs.items():
-            grad, hess = slopes()
-            step = RATE * _pair_tree(grid(grad, cells[p]), grid(hess, cells[p]))[1]
-            table += step
-            total += step.ravel()[cells[p]]
-    return AdditiveModel(base, edges, tables, [(i, j, t) for (i, j), t in pairs.items()])
-
-
-def held_out(doc_id: Column) -> Column:
-    """Rows never learned from: a quarter of the documents, by a checksum of the id."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
-
-
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> AdditiveModel:
-    """Fit on the labelled documents that are not held out, or a hashed sample of about ``rows`` of them."""
-    usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    usable = usable.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = usable.count()
-    if known > rows:
-        usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * rows / known))
-    # At most about ``rows`` ids and labels, so the broadcast and the collected features are bounded.
-    found = docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id").select(
-        "doc_id", "quality", _feature_column(whole_text(F.col("text"))).alias("features"))
-    table = found.toPandas().sort_values("doc_id", kind="stable")
-    features = np.array(table["features"].tolist(), dtype=float).reshape(len(table), len(text_features("")))
-    return fit(features, table["quality"].to_numpy(dtype=float))
-
-
-def score(docs: DataFrame, model: AdditiveModel, column: str = "score") -> DataFrame:
-    """``docs`` with the probability that a text is of good quality."""
+    def score(text: Column, model: AdditiveModel) -> Column:
+    """The probability that a text is of good quality."""
     @F.pandas_udf("double")
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([text_features(t) for t in texts], dtype=float).reshape(len(texts), -1)))
 
-    return docs.withColumn(column, compute(whole_text(F.col("text"))))
+    return compute(whole_text(text))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its quality score, learned from the labels that are not held out."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     model = train(docs, read_table(spark, data_dir, "labels"))
-    return score(docs, model).select(
-        "doc_id",
-        held_out(F.col("doc_id")).alias("held_out"),
-        "score",
-        F.when(F.col("score") >= ACCEPT, 1).otherwise(0).alias("predicted"),
-    )
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", F.when(F.col("score") >= ACCEPT, 1).otherwise(0))
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that the classifier, learned from ``labels``, rejects."""
+    return docs.where(score(docs["text"], train(docs, labels)) >= ACCEPT)
