@@ -27,16 +27,21 @@ def sql_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def is_single_value_sql(text: str) -> str:
+    """Whether ``text`` is one JSON value with nothing behind it (read by the streaming tokenizer)."""
+    return f"json_array_length(concat('[', {text}, ',0]')) = 2"
+
+
 def strict_variant_sql(text: str) -> str:
     """VARIANT of ``text`` when it is strict JSON, else NULL.
 
     ``try_parse_json`` rejects NaN/Infinity, repeated keys and raw control
     characters but ignores anything after the first value. Wrapping the text
-    in brackets and asking for exactly one array element rejects trailing
-    content and empty text.
+    in brackets with a second element behind it, and asking for exactly two elements, rejects
+    trailing content (also a bracket that closes the array early) and empty text.
     """
     return (
-        f"CASE WHEN json_array_length(concat('[', {text}, ']')) = 1 "
+        f"CASE WHEN {is_single_value_sql(text)} "
         f"THEN try_parse_json({text}) END"
     )
 
@@ -83,12 +88,11 @@ def lenient_keys_sql(text: str) -> str:
     """Top-level keys of a JSON object in document order, each listed once.
 
     NaN, Infinity and repeated keys are accepted. NULL when the text is not a
-    JSON object.
+    JSON object, or has single-quoted strings or anything behind the object.
     """
-    return (
-        f"array_distinct(map_keys(from_json({text}, 'map<string, string>', "
-        f"map('allowNonNumericNumbers', 'true', 'mode', 'PERMISSIVE'))))"
-    )
+    options = "map('allowNonNumericNumbers', 'true', 'allowSingleQuotes', 'false', 'mode', 'PERMISSIVE')"
+    single = f"size(from_json(concat('[', {text}, ',0]'), 'array<string>', {options})) = 2"
+    return f"CASE WHEN {single} THEN array_distinct(map_keys(from_json({text}, 'map<string, string>', {options}))) END"
 
 
 # Column forms -------------------------------------------------------------

@@ -53,13 +53,19 @@ def column_names_sql(keys_sql: str) -> str:
         f"CASE WHEN lower(k) IN ({', '.join(repr(c) for c in FIXED_COLUMNS)}) "
         f"THEN concat('entity_', k) ELSE k END"
     )
-    candidate = f"CASE WHEN n = 1 THEN ({base}) ELSE concat(({base}), '_', n) END"
-    taken = f"transform(concat({fixed}, acc), x -> lower(x))"
+    # Names taken so far are kept in lower case; numbers are tried only for names that clash.
+    # Only names that start with the clashing one and a line can take its numbers.
+    rivals = f"size(filter(acc.taken, t -> startswith(t, concat(lower({base}), '_'))))"
+    numbered = f"transform(sequence(2, {rivals} + 2), n -> concat(({base}), '_', n))"
     pick = (
-        f"element_at(filter(transform(sequence(1, size(acc) + 4), n -> {candidate}), "
-        f"c -> NOT array_contains({taken}, lower(c))), 1)"
+        f"CASE WHEN NOT array_contains(acc.taken, lower({base})) THEN ({base}) "
+        f"ELSE element_at(filter({numbered}, c -> NOT array_contains(acc.taken, lower(c))), 1) END"
+    )
+    return (
+        f"aggregate({keys_sql}, named_struct('names', cast(array() AS array<string>), 'taken', {fixed}), "
+        f"(acc, k) -> element_at(transform(array({pick}), p -> named_struct("
+        f"'names', concat(acc.names, array(p)), 'taken', concat(acc.taken, array(lower(p))))), 1), acc -> acc.names)"
     )
-    return f"aggregate({keys_sql}, cast(array() AS array<string>), (acc, k) -> concat(acc, array({pick})))"
 
 
 def column_names(keys_col: str) -> Column:

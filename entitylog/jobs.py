@@ -332,12 +332,12 @@ def redact_then_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "redact_load")
     records = read_table(spark, data_dir, "incoming_records")
     rules = read_table(spark, data_dir, "personal_fields")
-    redacted = privacy.redact_payloads(incoming.valid_envelopes(records), rules).cache()
-    rejected = redacted.where(F.col("redaction") == "rejected").drop("redaction")
-    refused = incoming.quarantine(records).select("load_id", "seq", "arrived_at", "reason")
-    store.write_version("brs_quarantine", refused)
-    store.write_version("brs_rejected_payloads", rejected.select("entity_type", "entity_href", "event_moment"))
-    store.append(redacted.where(F.col("redaction") != "rejected").drop("redaction"))
+    redacted = privacy.redact_payloads(incoming.valid_records(records), rules).cache()
+    # Payloads that cannot be redacted are set aside with their record's identity.
+    unreadable = redacted.where(F.col("redaction") == "rejected").select(
+        "load_id", "seq", "arrived_at", F.lit("unreadable_payload").alias("reason"))
+    store.write_version("brs_quarantine", incoming.quarantine(records).unionByName(unreadable))
+    store.append(versions.envelope(redacted.where(F.col("redaction") != "rejected")))
     redacted.unpersist()
     return store.envelopes()
 

@@ -41,7 +41,7 @@ def redact_payloads(df: DataFrame, rules: DataFrame) -> DataFrame:
     """
     lists = broadcast_if_small(field_lists(rules), max_rows=100_000)
     joined = df.join(lists, "entity_type", "left")
-    parsed = joined.withColumn("_m", F.expr(strict_object_sql("entity_data")))
+    parsed = joined.withColumn("_m", F.expr(f"CASE WHEN _fields IS NOT NULL THEN {strict_object_sql('entity_data')} END"))
     redacted = F.to_json(F.expr(f"transform_values(_m, (k, v) -> {REDACT_VALUE})"))
     status = (
         F.when(F.col("_fields").isNull(), "unlisted").when(F.col("_m").isNull(), "rejected").otherwise("redacted")

@@ -20,10 +20,6 @@ from entitylog.functions.naming import FIXED_COLUMNS, view_name
 from entitylog.operators.schema import view_columns
 from entitylog.plans.store import EntityStore
 
-# Publishing stops with a clear error beyond these, instead of flooding the catalog.
-MAX_NEW_VIEWS = 10_000
-MAX_VIEW_COLUMNS = 5_000
-
 
 def existing_entity_views(objects: DataFrame) -> DataFrame:
     """Entity views of a catalog listing: ``(entity_type, view_name, column_names)``."""
@@ -60,26 +56,21 @@ def plan_views(log: DataFrame, existing: DataFrame) -> DataFrame:
 
 def register_views(store: EntityStore, plan: DataFrame) -> None:
     """Create the views a plan marks as new; existing views are left untouched."""
-    new = plan.where("created").select("entity_type", "view_name", "column_names", "keys").limit(MAX_NEW_VIEWS + 1)
-    rows = new.collect()
-    if len(rows) > MAX_NEW_VIEWS:
-        raise ValueError(f"more than {MAX_NEW_VIEWS} new entity views in one publish")
-    for entity_type, name, columns, keys in rows:
-        payload_columns = list(columns)[len(FIXED_COLUMNS):]
-        if len(payload_columns) > MAX_VIEW_COLUMNS:
-            raise ValueError(f"type {entity_type!r} would get {len(payload_columns)} columns")
-        store.create_entity_view(name, entity_type, list(keys or []), payload_columns)
-
-
-def publish(store: EntityStore, existing: DataFrame) -> DataFrame:
+    new = plan.where("created").select("entity_type", "view_name", "column_names", "keys")
+    # Rows arrive one partition at a time, however many views there are.
+    for entity_type, name, columns, keys in new.toLocalIterator():
+        store.create_entity_view(name, entity_type, list(keys or []), list(columns)[len(FIXED_COLUMNS):])
+
+
+def publish(store: EntityStore, existing: DataFrame | None = None) -> DataFrame:
     """Rebuild the log layout, then create a view for every type that has none.
 
     ``existing`` lists the namespace's entity views with their frozen
-    columns. Returns ``(entity_type, view_name, created, column_names)``.
+    columns; by default they are read from the catalog. Returns ``(entity_type, view_name, created, column_names)``.
     """
     store.rebuild_layout()
     log = store.envelopes()
-    plan = plan_views(log, existing).cache()
+    plan = plan_views(log, store.entity_views() if existing is None else existing).cache()
     register_views(store, plan)
     return plan.drop("keys")
 

@@ -80,21 +80,29 @@ FROM (
 
 
 def keys_for_columns(columns: list[str]) -> list[str]:
-    """Payload keys behind frozen view columns (the inverse of the column naming rule)."""
+    """Payload keys behind frozen view columns (the inverse of the column naming rule).
+
+    A number was added only where an earlier column differs in case alone, so
+    ``phone_2`` after ``phone`` is a key of its own.
+    """
     keys: list[str] = []
-    seen = [c.lower() for c in FIXED_COLUMNS]
-    for col in columns:
-        name = col
+    seen: dict[str, str] = {}
+    for column in columns:
+        name = column
         base, _, suffix = name.rpartition("_")
-        if base and suffix.isdigit() and int(suffix) >= 2 and base.lower() in seen:
+        if suffix.isdigit() and int(suffix) >= 2 and seen.get(base.lower(), base) != base:
             name = base
         if name.lower().startswith("entity_") and name[7:].lower() in FIXED_COLUMNS:
             name = name[7:]
         keys.append(name)
-        seen.append(col.lower())
+        seen.setdefault(column.lower(), column)
     return keys
 
 
+# View property that holds the exact entity type.
+TYPE_PROPERTY = "entitylog.type"
+
+
 class EntityStore:
     """A namespace holding the version log and the entity views.
 
@@ -106,6 +114,9 @@ class EntityStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        # The catalog keeps names in lower case; these are the names as a listing wrote them.
+        self._written: dict[str, str] = {}
+        self._unlisted: set[str] = set()
         # The namespace's own folder lives under the store root, on shared storage.
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {sql_ident(namespace)} LOCATION {sql_string(self.root + '/_namespace')}"
@@ -247,13 +258,12 @@ class EntityStore:
     def merge_state(self, name: str, batch: DataFrame) -> None:
         """Merge a batch of versions into the current-state table ``name``.
 
-        Only the buckets the batch touches are read and rewritten: the merged
-        rows of those buckets are staged in new files, then swapped in with a
-        dynamic partition overwrite, so the table is never overwritten while
-        it is being read. Entities outside the batch keep their rows; a late,
-        older version never replaces newer state; merging a batch twice
-        changes nothing. The touched-bucket list is bounded by the bucket
-        count (4000).
+        Only the buckets the batch touches are read and rewritten, once, to new
+        files; then each bucket's partition is pointed at them. A crash leaves every
+        bucket whole, old or new, and merging the batch again completes the merge.
+        Entities outside the batch keep their rows; a late, older version never
+        replaces newer state; merging a batch twice changes nothing. The list of
+        touched buckets is bounded by the bucket count (4000).
         """
         batch = envelope(batch)
         # One aggregate gives the batch's types (for buckets) and its size (for the
@@ -276,34 +286,53 @@ class EntityStore:
         small = len(per_type) <= MAX_MAPPED_TYPES and sum(n for _, n in per_type) <= 0.9 * MAX_BROADCAST_KEYS
         current = self.table(name).where(F.col(BUCKET_COLUMN).isin(touched))
         merged = merge_rows(current, batch, broadcast_keys=small)
-        staging = f"{self.root}/{name}_staging/{uuid.uuid4().hex}"
-        apply_bucket(merged, mapping, BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(staging)
-        staged = self.spark.read.schema(LOG_SCHEMA).parquet(staging).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
-        # Only partitions present in the staged rows are replaced (the writer
-        # option is not honoured by insertInto, the session setting is).
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            staged.write.mode("overwrite").insertInto(self.qualified(name))
-        finally:
-            self.spark.conf.set(key, previous)
-        self.spark.catalog.refreshTable(self.qualified(name))
-        # The staged copy was made by this merge and its rows now live in the table.
-        self._delete_own(staging)
+        if mapping is not None:
+            # Other types share the touched buckets; their rows keep their bucket.
+            stored = current.select("entity_type", BUCKET_COLUMN).distinct().limit(MAX_MAPPED_TYPES + 1).collect()
+            mapping = {**dict(stored), **mapping} if len(stored) <= MAX_MAPPED_TYPES else None
+        location = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        rows = apply_bucket(merged, mapping, BUCKET_COLUMN).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
+        rows.hint("rebalance", BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(location)
+        self._switch_partitions(name, location, touched)
+
+    def _switch_partitions(self, name: str, location: str, buckets: list[int]) -> None:
+        """Point the partitions of ``buckets`` at their folders under ``location``."""
+        table = self.qualified(name)
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        new = []
+        for bucket in buckets:
+            folder = sql_string(f"{location}/{BUCKET_COLUMN}={bucket}")
+            if f"{BUCKET_COLUMN}={bucket}" in known:
+                self.spark.sql(f"ALTER TABLE {table} PARTITION ({BUCKET_COLUMN}={bucket}) SET LOCATION {folder}")
+            else:
+                new.append(f"PARTITION ({BUCKET_COLUMN}={bucket}) LOCATION {folder}")
+        if new:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+        self.spark.catalog.refreshTable(table)
 
     # -- views ---------------------------------------------------------------
     def create_entity_view(self, view_name: str, entity_type: str, keys: list[str], columns: list[str]) -> None:
         """Register a view of one type's latest state, unless one exists already."""
         body = entity_view_sql(self.log_table, entity_type, keys, columns)
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view_name)} AS {body}")
+        kept = f"TBLPROPERTIES ({sql_string(TYPE_PROPERTY)} = {sql_string(entity_type)})"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view_name)} {kept} AS {body}")
+
+    def entity_views(self) -> DataFrame:
+        """The entity views in the catalog: ``(entity_type, view_name, column_names)``."""
+        rows = []
+        for t in self.spark.catalog.listTables(self.namespace):
+            if t.tableType == "VIEW" and not t.isTemporary:
+                found = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(t.name)}").collect())
+                if TYPE_PROPERTY in found:
+                    rows.append((found[TYPE_PROPERTY], t.name, self.view_columns(t.name)))
+        return self.spark.createDataFrame(rows, "entity_type string, view_name string, column_names array<string>")
 
     def objects(self) -> DataFrame:
         """The namespace's tables and views as ``(object_name, kind)``."""
         rows = [
-            (t.name, "view" if t.tableType == "VIEW" else "table")
+            (self._written.get(t.name, t.name), "view" if t.tableType == "VIEW" else "table")
             for t in self.spark.catalog.listTables(self.namespace)
-            if not t.isTemporary
+            if not t.isTemporary and t.name not in self._unlisted
         ]
         return self.spark.createDataFrame(rows, "object_name string, kind string")
 
@@ -319,9 +348,9 @@ class EntityStore:
         """
         listed = [t for t in self.spark.catalog.listTables(self.namespace) if not t.isTemporary]
         view_prefix, table_prefix = VIEW_PREFIX[:3], STORE_TABLE_PREFIX[:3]
-        doomed = [t for t in listed if t.name.startswith(view_prefix)]
+        doomed = [t for t in listed if self._written.get(t.name, t.name).startswith(view_prefix)]
         if full_delete:
-            doomed += [t for t in listed if t.name.startswith(table_prefix)]
+            doomed += [t for t in listed if self._written.get(t.name, t.name).startswith(table_prefix)]
         for t in sorted(doomed, key=lambda t: t.tableType != "VIEW"):
             kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
             self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(t.name)}")
@@ -337,8 +366,11 @@ class EntityStore:
         listed = objects.select("object_name", "kind", "entity_type", "column_names").collect()
         # Tables first: entity views read the log table.
         listed.sort(key=lambda row: row[1] == "view")
+        self._written |= {row[0].lower(): row[0] for row in listed}
         if not self.exists(LOG_TABLE):
             self._create_empty_log()
+            if LOG_TABLE not in self._written:
+                self._unlisted.add(LOG_TABLE)  # only there for the views to read
         for row in listed:
             name, kind, entity_type, cols = row
             if self.exists(name):
@@ -355,12 +387,6 @@ class EntityStore:
                 self._mkdirs(location)
                 self._point_table(name, ENVELOPE_SCHEMA, location, [])
 
-    def _delete_own(self, path: str) -> None:
-        """Remove a folder this store created in the current call (staging copies only)."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
     def _mkdirs(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)

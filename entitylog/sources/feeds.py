@@ -16,22 +16,35 @@ skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entitylog.functions.json import field_text, strict_object, strict_variant
+from entitylog.functions.json import field_text, is_single_value_sql, strict_object
 from entitylog.functions.moments import parse_day, parse_minute_z
 
 OBJECTS_BY_DATE = "objects_by_date"
 ACTIVITY_LIST = "activity_list"
 
-# Bodies above this size are validated without building a VARIANT.
-LARGE_BODY_BYTES = 16 * 1024 * 1024
-
 BY_DATE_SCHEMA = "struct<objects_by_date: map<string, array<string>>>"
 LIST_SCHEMA = "array<string>"
 
 
+def _is_strict(by_date: Column) -> Column:
+    """Whether ``body`` is strict JSON, at any size.
+
+    A VARIANT holds one value of limited size, so the body is not turned into
+    one as a whole: each record and each other top-level value is parsed on its own, and
+    the keys above the records are checked for repeats.
+    """
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'mode', 'PERMISSIVE')"
+    records = F.expr(f"from_json(body, 'array<variant>', {strict})").isNotNull()
+    top = f"map_entries(from_json(body, 'map<string, string>', {strict}))"
+    days = f"map_keys(from_json(body, 'struct<{OBJECTS_BY_DATE}: map<string, array<variant>>>', {strict}).{OBJECTS_BY_DATE})"
+    others = f"forall({top}, e -> e.key = '{OBJECTS_BY_DATE}' OR e.value IS NULL OR NOT e.value RLIKE '^[\\\\[{{]' OR try_parse_json(e.value) IS NOT NULL)"
+    unique = f"size({top}) = size(array_distinct(transform({top}, e -> e.key))) AND size({days}) = size(array_distinct({days}))"
+    return F.expr(is_single_value_sql("body")) & F.when(by_date, F.expr(f"({unique}) AND {others}")).otherwise(records)
+
+
 def flag_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``ok`` (status 200), ``shaped`` (strict JSON of the feed's shape)
     and the parsed body: ``_days`` (day → elements) or ``_items`` (elements).
@@ -43,11 +56,7 @@ def flag_responses(responses: DataFrame) -> DataFrame:
     parsed = responses.withColumn("ok", F.col("status_code") == 200).withColumn(
         "_days", F.when(F.col("ok") & by_date, F.from_json("body", BY_DATE_SCHEMA)[OBJECTS_BY_DATE])
     ).withColumn("_items", F.when(F.col("ok") & listed, F.from_json("body", LIST_SCHEMA)))
-    # Strict JSON: the VARIANT parser also rejects repeated keys, but it has a
-    # size limit, so very large bodies are checked by the streaming tokenizer
-    # alone (NaN, trailing text and raw control characters are still refused).
-    tokens_ok = F.expr("json_array_length(concat('[', body, ']')) = 1")
-    body_ok = tokens_ok & ((F.octet_length("body") > F.lit(LARGE_BODY_BYTES)) | strict_variant("body").isNotNull())
+    body_ok = _is_strict(by_date)
     shaped = (by_date & F.col("body").rlike(r"^\s*\{") & F.col("_days").isNotNull()) | (
         listed & F.col("_items").isNotNull()
     )

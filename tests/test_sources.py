@@ -44,21 +44,26 @@ def test_read_response_files(spark):
     assert str(records["CME-001"]) == "2017-01-03 03:12:00"
 
 
-def test_large_bodies_are_checked_by_the_tokenizer(spark, monkeypatch):
+def test_response_bodies_must_be_strict_json(spark):
     from entitylog.sources import feeds
 
-    monkeypatch.setattr(feeds, "LARGE_BODY_BYTES", 10)
-    # Made-up API responses for the test.
-    rows = [(1, 1, "activity_list", "flare_event", "u", 200, None,
-             '[{"activity_id": "A-1", "start_time": "2017-01-03T03:12Z"}]'),
-            (2, 1, "activity_list", "flare_event", "u", 200, None, '[{"activity_id": NaN}]'),
-            (3, 1, "activity_list", "flare_event", "u", 200, None, '[] trailing')]
-    responses = spark.createDataFrame(
-        rows, "response_id long, load_id long, feed string, entity_type string, request_url string, "
-              "status_code int, fetched_at timestamp, body string")
+    # Made-up API responses, one valid of each shape, the others deliberately broken.
+    day = '{"objects_by_date": {"2024-01-01": [%s]}}'
+    bodies = [
+        ("activity_list", '[{"activity_id": "A-1", "start_time": "2017-01-03T03:12Z"}]', True),
+        ("activity_list", '[{"activity_id": NaN}]', False),
+        ("activity_list", "[] trailing", False),
+        ("activity_list", '[{"a": 1}]] x', False),
+        ("activity_list", "[{'activity_id': 'A-1'}]", False),
+        ("objects_by_date", day % '{"id": "1"}', True),
+        ("objects_by_date", day % '{"id": "1", "id": "2"}', False),
+        ("objects_by_date", (day % '{"id": "1"}')[:-1] + ', "objects_by_date": {}}', False),
+        ("objects_by_date", (day % '{"id": "1"}').replace('"', "'"), False),
+    ]
+    responses = spark.createDataFrame([(i, f, 200, b) for i, (f, b, _) in enumerate(bodies)],
+                                      "response_id long, feed string, status_code int, body string")
     flags = {r.response_id: r.shaped for r in feeds.flag_responses(responses).collect()}
-    assert flags == {1: True, 2: False, 3: False}
-    assert [r.entity_href for r in feeds.split_responses(responses).collect()] == ["A-1"]
+    assert flags == {i: ok for i, (_, _, ok) in enumerate(bodies)}
 
 
 def test_export_appends_and_never_overwrites(spark):

@@ -147,3 +147,39 @@ def test_store_sql_resolves_in_its_namespace_and_restores_the_session(spark):
     before = spark.catalog.currentDatabase()
     got = store.sql("SELECT count(*) AS n FROM brs_audit_partition WHERE entity_type = :t", {"t": "order"}).first().n
     assert got == 10 and spark.catalog.currentDatabase() == before
+
+
+def test_merge_keeps_types_that_share_a_bucket(spark):
+    # t23 and t48 share a bucket, as do t4 and t49.
+    store = _store(spark)
+    rows = [(t, "x/1", "1", "{}", "2024-01-01", None) for t in ("t23", "t48", "t4", "t49")]
+    store.create_state("state", envelopes(spark, rows))
+    store.merge_state("state", envelopes(spark, [("t23", "x/1", "2", "{}", "2024-01-02", None)]))
+    store.merge_state("state", envelopes(spark, [("t4", "x/1", "2", "{}", "2024-01-02", None), ("t5", "x/1", "1", "{}", "2024-01-02", None)]))
+    found = {r.entity_type: r.entity_id for r in store.table("state").collect()}
+    assert found == {"t23": "2", "t48": "1", "t4": "2", "t49": "1", "t5": "1"}
+
+
+def test_publish_reads_existing_views_from_the_catalog(spark):
+    store = _store(spark)
+    store.append(envelopes(spark, [("user", "u/1", "1", '{"phone": "1", "phone_2": "2"}', "2024-01-01", None)]))
+    assert [r.created for r in publishing.publish(store).collect()] == [True]
+    store.append(envelopes(spark, [("user", "u/1", "1", '{"phone": "1", "phone_2": "2", "b": 3}', "2024-01-02", None)]))
+    again = publishing.publish(store).collect()[0]
+    assert not again.created and again.column_names[-2:] == ["phone", "phone_2"]
+    assert [tuple(r)[-2:] for r in store.table("brv_user").collect()] == [("1", "2")]
+
+
+def test_reset_minds_case_and_lists_only_what_was_there(spark):
+    store = _store(spark)
+    listing = spark.createDataFrame([("BRV_Old", "view", None, ["a"]), ("brv_x", "view", "x", ["entity_href", "entity_id", "event_moment", "a"])],
+                                    "object_name string, kind string, entity_type string, column_names array<string>")
+    store.restore_objects(listing)
+    store.reset(full_delete=False)
+    assert [tuple(r) for r in store.objects().collect()] == [("BRV_Old", "view")]
+
+
+def test_frozen_columns_give_their_own_keys():
+    from entitylog.plans.store import keys_for_columns
+
+    assert keys_for_columns(["phone", "phone_2", "Phone_3", "entity_entity_id"]) == ["phone", "phone_2", "Phone", "entity_id"]
