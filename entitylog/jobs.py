@@ -541,14 +541,13 @@ def view_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     views = read_table(spark, data_dir, "catalog_objects").where(
         (F.col("kind") == "view") & F.col("entity_type").isNotNull()
     ).select("object_name", "entity_type", "column_names")
-    # Frozen column lists are catalog metadata (one short list per view).
+    # Frozen column lists are catalog metadata (one short list per view). A view
+    # without payload columns shows no key, so it keeps one row without any.
     shown_rows = [
         (name, entity_type, key)
         for name, entity_type, cols in views.collect()
-        for key in keys_for_columns(list(cols or [])[len(FIXED_COLUMNS):])
+        for key in keys_for_columns(list(cols or [])[len(FIXED_COLUMNS):]) or [None]
     ]
     shown = spark.createDataFrame(shown_rows, "object_name string, entity_type string, key_name string")
-    if not shown_rows:
-        shown = views.select("object_name", "entity_type", F.lit(None).cast("string").alias("key_name"))
     presence = schema.key_presence(versions.latest_entity_state(_log(spark, data_dir)))
     return schema.hidden_keys(presence, shown)
