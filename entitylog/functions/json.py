@@ -133,6 +133,23 @@ def is_strict_json(col: str) -> Column:
     return strict_variant(col).isNotNull()
 
 
+def string_field(fields_col: str, key: str) -> Column:
+    """Text of one top-level key of a ``map<string, variant>`` column if it is a JSON string, else NULL."""
+    value = f"element_at({sql_ident(fields_col)}, {sql_string(key)})"
+    return F.expr(f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_cast({value} AS string) END")
+
+
+def number_field(fields_col: str, key: str) -> Column:
+    """Number under one top-level key: a JSON number, or a string of plain decimal digits; else NULL."""
+    value = f"element_at({sql_ident(fields_col)}, {sql_string(key)})"
+    text = f"try_cast({value} AS string)"
+    return F.expr(
+        f"CASE WHEN {value} IS NULL OR schema_of_variant({value}) RLIKE '^(VOID|BOOLEAN|OBJECT|ARRAY)' THEN NULL "
+        f"WHEN schema_of_variant({value}) <> 'STRING' THEN try_cast({value} AS double) "
+        f"WHEN {text} RLIKE '^-?[0-9]+([.][0-9]+)?\\\\z' THEN try_cast({text} AS double) END"
+    )
+
+
 def field_text(fields_col: str, key: str) -> Column:
     """Text of one top-level key taken from a ``map<string, variant>`` column.
 

@@ -42,15 +42,3 @@ def parse_moment_sql(text: str) -> str:
 def parse_moment(col: str) -> Column:
     """UTC timestamp of an event-time text column, NULL when not in an accepted form."""
     return F.expr(parse_moment_sql(sql_ident(col)))
-
-
-def parse_day(col: str) -> Column:
-    """Midnight UTC of a ``yyyy-MM-dd`` text column."""
-    return F.expr(f"CASE WHEN {sql_ident(col)} RLIKE {_lit(DATE_SHAPE)} "
-                  f"THEN try_to_timestamp({sql_ident(col)}, 'yyyy-MM-dd') END")
-
-
-def parse_minute_z(col: str) -> Column:
-    """UTC timestamp of a ``yyyy-MM-ddTHH:mmZ`` text column."""
-    return F.expr(f"CASE WHEN {sql_ident(col)} RLIKE {_lit(MINUTE_Z_SHAPE)} "
-                  f"THEN try_to_timestamp({sql_ident(col)}, \"yyyy-MM-dd'T'HH:mm'Z'\") END")

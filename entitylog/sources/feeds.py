@@ -1,6 +1,8 @@
 """Landed API responses: split bodies into records, and report on them.
 
-Two body shapes are understood:
+A :class:`Feed` describes one body shape: where the records lie, which fields
+hold their id and time, and how the time is written. A new API needs a
+description and no code. Two feeds are described here:
 
 * ``objects_by_date`` — an object whose ``objects_by_date`` maps
   ``yyyy-MM-dd`` days to arrays of records. A record's ``id`` is its href and
@@ -16,51 +18,98 @@ skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entitylog.functions.json import field_text, is_single_value_sql, strict_object
-from entitylog.functions.moments import parse_day, parse_minute_z
+from entitylog.functions.json import field_text, is_single_value_sql, sql_ident, sql_string, strict_object, string_field
+
+
+@dataclass(frozen=True)
+class Feed:
+    """How the responses of one API are read.
+
+    ``path`` holds the keys that lead from the top of a body to its records, none for
+    a top-level array. Without a ``time_field`` the records lie in a map whose keys are their
+    times. ``time_format`` is a Spark datetime pattern, read as UTC. ``entity_type``
+    is the type the records become; by default each response names its own.
+    """
+
+    name: str
+    path: tuple[str, ...]
+    id_field: str
+    time_field: str | None = None
+    time_format: str = "yyyy-MM-dd"
+    entity_type: str | None = None
+
+    def schema(self, record: str = "string") -> str:
+        """Schema of a body down to its records."""
+        out = f"array<{record}>" if self.time_field else f"map<string, array<{record}>>"
+        for key in reversed(self.path):
+            out = f"struct<{sql_ident(key)}: {out}>"
+        return out
+
+    def records_sql(self, record: str = "string", options: str = "map('mode', 'PERMISSIVE')") -> str:
+        """The array, or map of arrays, of a body's records."""
+        return ".".join([f"from_json(body, {sql_string(self.schema(record))}, {options})", *map(sql_ident, self.path)])
+
+
+FEEDS = (
+    Feed("objects_by_date", ("objects_by_date",), "id"),
+    Feed("activity_list", (), "activity_id", "start_time", "yyyy-MM-dd'T'HH:mm'Z'"),
+)
+STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'mode', 'PERMISSIVE')"
 
-OBJECTS_BY_DATE = "objects_by_date"
-ACTIVITY_LIST = "activity_list"
 
-BY_DATE_SCHEMA = "struct<objects_by_date: map<string, array<string>>>"
-LIST_SCHEMA = "array<string>"
+def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | None], data_type: str) -> Column:
+    """``value`` of the feed a row belongs to; NULL for other feeds and where it gives None."""
+    out = F.lit(None).cast(data_type)
+    for feed in feeds:
+        found = value(feed)
+        if found is not None:
+            out = F.when(F.col("feed") == feed.name, found).otherwise(out)
+    return out
 
 
-def _is_strict(by_date: Column) -> Column:
+def _is_strict(feed: Feed) -> Column:
     """Whether ``body`` is strict JSON, at any size.
 
     A VARIANT holds one value of limited size, so the body is not turned into
-    one as a whole: each record and each other top-level value is parsed on its own, and
+    one as a whole: each record and each value beside the path to them is parsed on its own, and
     the keys above the records are checked for repeats.
     """
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'mode', 'PERMISSIVE')"
-    records = F.expr(f"from_json(body, 'array<variant>', {strict})").isNotNull()
-    top = f"map_entries(from_json(body, 'map<string, string>', {strict}))"
-    days = f"map_keys(from_json(body, 'struct<{OBJECTS_BY_DATE}: map<string, array<variant>>>', {strict}).{OBJECTS_BY_DATE})"
-    others = f"forall({top}, e -> e.key = '{OBJECTS_BY_DATE}' OR e.value IS NULL OR NOT e.value RLIKE '^[\\\\[{{]' OR try_parse_json(e.value) IS NOT NULL)"
-    unique = f"size({top}) = size(array_distinct(transform({top}, e -> e.key))) AND size({days}) = size(array_distinct({days}))"
-    return F.expr(is_single_value_sql("body")) & F.when(by_date, F.expr(f"({unique}) AND {others}")).otherwise(records)
-
-
-def flag_responses(responses: DataFrame) -> DataFrame:
+    checks = [is_single_value_sql("body"), f"{feed.records_sql('variant', STRICT)} IS NOT NULL"]
+    level = "body"
+    for key in feed.path:
+        entries = f"map_entries(from_json({level}, 'map<string, string>', {STRICT}))"
+        checks.append(f"size({entries}) = size(array_distinct(transform({entries}, e -> e.key)))")
+        checks.append(
+            f"forall({entries}, e -> e.key = {sql_string(key)} OR e.value IS NULL "
+            "OR NOT e.value RLIKE '^[\\\\[{]' OR try_parse_json(e.value) IS NOT NULL)")
+        level = f"element_at(filter({entries}, e -> e.key = {sql_string(key)}), 1).value"
+    if not feed.time_field:
+        times = f"map_keys({feed.records_sql('variant', STRICT)})"
+        checks.append(f"size({times}) = size(array_distinct({times}))")
+    return F.expr(" AND ".join(f"({c})" for c in checks))
+
+
+def flag_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Responses with ``ok`` (status 200), ``shaped`` (strict JSON of the feed's shape)
-    and the parsed body: ``_days`` (day → elements) or ``_items`` (elements).
+    and the parsed body: ``_timed`` (time → elements) or ``_listed`` (elements).
 
-    Each body is parsed by the declared schema of its own feed only, once.
+    Each body is parsed by the declared schema of its own feed only.
     """
-    by_date = F.col("feed") == OBJECTS_BY_DATE
-    listed = F.col("feed") == ACTIVITY_LIST
-    parsed = responses.withColumn("ok", F.col("status_code") == 200).withColumn(
-        "_days", F.when(F.col("ok") & by_date, F.from_json("body", BY_DATE_SCHEMA)[OBJECTS_BY_DATE])
-    ).withColumn("_items", F.when(F.col("ok") & listed, F.from_json("body", LIST_SCHEMA)))
-    body_ok = _is_strict(by_date)
-    shaped = (by_date & F.col("body").rlike(r"^\s*\{") & F.col("_days").isNotNull()) | (
-        listed & F.col("_items").isNotNull()
-    )
-    return parsed.withColumn("shaped", F.col("ok") & F.coalesce(shaped & body_ok, F.lit(False)))
+    ok = F.col("status_code") == 200
+    parsed = responses.withColumn("ok", ok).withColumn(
+        "_timed", F.when(ok, _by_feed(feeds, lambda f: None if f.time_field else F.expr(f.records_sql()), "map<string, array<string>>"))
+    ).withColumn(
+        "_listed", F.when(ok, _by_feed(feeds, lambda f: F.expr(f.records_sql()) if f.time_field else None, "array<string>")))
+    # The JSON reader takes an array for an object at the top.
+    opens = _by_feed(feeds, lambda f: F.col("body").rlike(r"^\s*\{") if f.path or not f.time_field else F.lit(True), "boolean")
+    shaped = opens & (F.col("_timed").isNotNull() | F.col("_listed").isNotNull()) & _by_feed(feeds, _is_strict, "boolean")
+    return parsed.withColumn("shaped", F.col("ok") & F.coalesce(shaped, F.lit(False)))
 
 
 def read_response_files(spark, path: str, feed: str, entity_type: str) -> DataFrame:
@@ -83,51 +132,41 @@ def read_response_files(spark, path: str, feed: str, entity_type: str) -> DataFr
     )
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
+def rejected_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Responses that give no records: failed statuses and unreadable bodies (bodies dropped)."""
-    flagged = flag_responses(responses)
-    return flagged.where(~F.col("shaped")).drop("ok", "shaped", "body", "_days", "_items")
+    flagged = flag_responses(responses, feeds)
+    return flagged.where(~F.col("shaped")).drop("ok", "shaped", "body", "_timed", "_listed")
 
 
-def _elements(responses: DataFrame) -> DataFrame:
-    """One row per array element of every readable response, with the day of by-date feeds."""
-    readable = flag_responses(responses).where("shaped")
-    by_date = (
-        readable.where(F.col("feed") == OBJECTS_BY_DATE)
-        .select("response_id", "feed", "entity_type", F.explode("_days").alias("day", "items"))
-        .select("response_id", "feed", "entity_type", parse_day("day").alias("event_moment"),
-                F.explode("items").alias("record"))
-    )
-    listed = (
-        readable.where(F.col("feed") == ACTIVITY_LIST)
-        .select("response_id", "feed", "entity_type", F.explode("_items").alias("record"))
-        .withColumn("event_moment", F.lit(None).cast("timestamp"))
-    )
-    return by_date.unionByName(listed)
+def feed_records(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """One row per record: ``(response_id, load_id, entity_type, entity_href, event_moment, record)``."""
+    readable = flag_responses(responses, feeds).where("shaped")
+    source = ["response_id", "load_id", "feed", _by_feed(feeds, lambda f: F.lit(f.entity_type or None), "string").alias("own_type"), "entity_type"]
+    timed = readable.where("_timed IS NOT NULL").select(*source, F.explode("_timed").alias("time", "items")).select(
+        "response_id", "load_id", "feed", "own_type", "entity_type", "time", F.explode("items").alias("record"))
+    listed = readable.where("_listed IS NOT NULL").select(*source, F.lit(None).cast("string").alias("time"), F.explode("_listed").alias("record"))
+    parsed = timed.unionByName(listed).withColumn("_p", strict_object("record"))
+    read = parsed.withColumn("entity_href", _by_feed(feeds, lambda f: field_text("_p", f.id_field), "string")).withColumn(
+        "time", _by_feed(feeds, lambda f: string_field("_p", f.time_field) if f.time_field else F.col("time"), "string"))
+
+    def moment(feed: Feed) -> Column:
+        # Written back, the time must give the same text, so no lenient reading gets through.
+        found = F.try_to_timestamp("time", F.lit(feed.time_format))
+        return F.when(F.date_format(found, feed.time_format) == F.col("time"), found)
+
+    return read.withColumn("event_moment", _by_feed(feeds, moment, "timestamp")).where(
+        "_p IS NOT NULL AND entity_href IS NOT NULL AND event_moment IS NOT NULL"
+    ).select("response_id", "load_id", F.coalesce("own_type", "entity_type").alias("entity_type"), "entity_href", "event_moment", "record")
 
 
-def split_responses(responses: DataFrame) -> DataFrame:
+def split_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row per record: ``(response_id, entity_type, entity_href, event_moment, record)``."""
-    elements = _elements(responses).withColumn("_p", strict_object("record"))
-    by_date = F.col("feed") == OBJECTS_BY_DATE
-    href = F.when(by_date, field_text("_p", "id")).otherwise(field_text("_p", "activity_id"))
-    start = F.expr(
-        "CASE WHEN feed = 'activity_list' THEN "
-        "CASE WHEN element_at(_p, 'start_time') IS NOT NULL AND schema_of_variant(element_at(_p, 'start_time')) = 'STRING' "
-        "THEN try_cast(element_at(_p, 'start_time') AS string) END END"
-    )
-    records = elements.withColumn("entity_href", href).withColumn("_start", start)
-    records = records.withColumn(
-        "event_moment", F.when(by_date, F.col("event_moment")).otherwise(parse_minute_z("_start"))
-    )
-    return records.where(
-        F.col("_p").isNotNull() & F.col("entity_href").isNotNull() & F.col("event_moment").isNotNull()
-    ).select("response_id", "entity_type", "entity_href", "event_moment", "record")
+    return feed_records(responses, feeds).drop("load_id")
 
 
-def feed_envelopes(responses: DataFrame) -> DataFrame:
+def feed_envelopes(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Envelope rows for every record of every readable response; no deduplication."""
-    return split_responses(responses).select(
+    return split_responses(responses, feeds).select(
         "entity_href",
         F.col("entity_href").alias("entity_id"),
         "entity_type",
