@@ -46,6 +46,16 @@ def view_name_of(entity_type: str) -> str:
     return VIEW_PREFIX + (cleaned + "_" if cleaned else "") + "h" + digest
 
 
+def list_view_name_of(entity_type: str, key: str) -> str:
+    """Name of the view over one list key of a type; the hash keeps keys apart that differ only in case or marks."""
+    import hashlib
+    import re
+
+    cleaned = re.sub(r"[^a-z0-9_]+", "_", key.lower()).strip("_")
+    digest = hashlib.sha256(f"{entity_type}\0{key}".encode()).hexdigest()[:16]
+    return f"{view_name_of(entity_type)}__{cleaned}_{digest}"
+
+
 def column_names_sql(keys_sql: str) -> str:
     """Array of view column names for an array of payload keys, same order."""
     fixed = "array(" + ", ".join(f"'{c}'" for c in FIXED_COLUMNS) + ")"

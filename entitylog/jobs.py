@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from entitylog.constants import FIXED_COLUMNS
 from entitylog.functions.naming import view_name
-from entitylog.operators import privacy, profiles, schema, versions
+from entitylog.operators import privacy, profiles, reports, schema, versions
 from entitylog.plans import publish as publishing
 from entitylog.plans.export import export_table
 from entitylog.plans.store import BUCKET_COLUMN, EntityStore, keys_for_columns, with_bucket
@@ -33,11 +33,13 @@ from entitylog.sources import feeds, incoming, shared
 from entitylog.sources.tables import read_table
 
 # Job parameters: the point-in-time moment, the incremental cut-off (both UTC),
-# the type read by the single-type scan, the published views read by the view
+# the cut-off for expiring old versions, the type read by the single-type scan, the published views read by the view
 # jobs, and the event type of the flagship query.
 AS_OF = "2024-07-01 00:00:00"
 CHANGED_SINCE = "2024-12-01 00:00:00"
+EXPIRE_BEFORE = "2024-07-01 00:00:00"
 SCANNED_TYPE = "ad_stat"
+AD_TYPES = ("ad-stat", "ad_stat", "Ad_stat")
 TICKET_VIEW = "brv_ticket"
 CONTACT_VIEW = "brv_contact"
 EVENTS_PURCHASE = "purchase"
@@ -467,6 +469,30 @@ def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def republish_grown_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a second publish does after new data was loaded: only new types get a view."""
+    store = _store(spark, "republish")
+    store.append(_log(spark, data_dir))
+    publishing.publish(store)
+    store.append(incoming.valid_envelopes(read_table(spark, data_dir, "incoming_records")))
+    return publishing.publish(store)
+
+
+def publish_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists inside current payloads published as child views; all their elements."""
+    store = _store(spark, "lists")
+    store.append(_log(spark, data_dir))
+    return publishing.publish_lists(store)
+
+
+def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after dropping versions that were superseded by mid-2024."""
+    store = _store(spark, "expire")
+    store.append(_log(spark, data_dir))
+    store.expire(EXPIRE_BEFORE)
+    return store.envelopes()
+
+
 def run_store_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's SQL over the published views and the log: tickets per status and type volumes."""
     store = _restored_store(spark, data_dir, "sql")
@@ -485,6 +511,28 @@ def export_log_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+# -- business reports ------------------------------------------------------------
+
+
+def campaign_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities, clicks and spend per ad campaign and month, from current ad statistics."""
+    log = _log(spark, data_dir).where(F.col("entity_type").isin(*AD_TYPES))
+    return reports.campaign_spend(versions.latest_entity_state(log))
+
+
+def ticket_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tickets stood in each status at the end of every day."""
+    log = _log(spark, data_dir).where(F.col("entity_type") == "ticket")
+    return reports.status_by_day(log).withColumnRenamed("entities", "tickets")
+
+
+def entity_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads and feed responses that brought each entity's versions, and which holds the newest."""
+    return reports.version_sources(
+        _log(spark, data_dir), read_table(spark, data_dir, "load_journal"),
+        feeds.feed_records(read_table(spark, data_dir, "feed_responses")), read_table(spark, data_dir, "load_runs"))
+
+
 # -- reports of our own ----------------------------------------------------------
 
 STALE_AFTER_DAYS = 90
@@ -504,7 +552,7 @@ def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version after an entity's first: top-level keys added, removed and changed, for audit trails."""
-    return versions.key_changes(versions.version_history(_log(spark, data_dir)))
+    return versions.key_changes(versions.version_history(_log(spark, data_dir), previous=True))
 
 
 def log_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,20 @@ def payload_fields(df: DataFrame, *carry: str) -> DataFrame:
     return typed.select(*carry, "key_name", "value", kind.alias("value_kind"), text.cast("string").alias("value_text"))
 
 
+def payload_lists(latest: DataFrame) -> DataFrame:
+    """One row per element of every top-level list: ``(entity_type, entity_href, list_key, position, element)``.
+
+    ``element`` is JSON text; lists inside an element stay within it. Empty lists give no rows.
+    """
+    fields = latest.select("entity_type", "entity_href", F.explode(strict_object("entity_data")).alias("list_key", "value"))
+    lists = fields.where(F.expr("schema_of_variant(value) LIKE 'ARRAY%'"))
+    return lists.select(
+        "entity_type", "entity_href", "list_key", F.posexplode(F.expr("try_cast(value AS array<variant>)")).alias("pos", "item")
+    ).select(
+        "entity_type", "entity_href", "list_key", (F.col("pos") + 1).cast("int").alias("position"),
+        F.coalesce(F.to_json("item"), F.lit("null")).alias("element"))
+
+
 def extract_scalars(log: DataFrame) -> DataFrame:
     """Every payload exploded to one row per top-level key, with kind and text."""
     return payload_fields(log, "entity_type", "entity_href", "event_moment").drop("value")

@@ -72,7 +72,7 @@ def add_slices(
     entity was sliced; without hot entities the frame only gets a NULL slice.
     """
     source = probe if probe is not None else df
-    hot = hot_entities(source, key, time_col, hot_rows, slice_rows).limit(MAX_BROADCAST_ROWS + 1).cache()
+    hot = hot_entities(source, key, time_col, hot_rows, slice_rows).cache()
     n_hot = hot.count()
     if n_hot == 0:
         hot.unpersist()
@@ -89,9 +89,9 @@ def slice_summary(df: DataFrame, key: list[str], aggs: list[Column]) -> DataFram
     return df.where(F.col(SLICE).isNotNull()).groupBy(*key, SLICE).agg(*aggs)
 
 
-def attach(df: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
-    """Join per-slice carry values back to the rows (left join on entity and slice)."""
-    return df.join(broadcast_if_small(summary, MAX_BROADCAST_ROWS), [*key, SLICE], "left")
+def attach(df: DataFrame, summary: DataFrame, key: list[str], most: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join per-slice carry values back to the rows (left join on entity and slice), broadcast up to ``most`` rows."""
+    return df.join(broadcast_if_small(summary, most), [*key, SLICE], "left")
 
 
 def slice_window(key: list[str]) -> Window:

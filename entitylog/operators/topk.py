@@ -21,6 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Near the square root of the most input partitions to expect, so that neither level ranks many more rows
+# than the other. Smaller inputs use only as many slots as they have partitions.
+SLOTS = 1024
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -28,7 +32,7 @@ def top_n_per_group(
     order: list[Column],
     n: int,
     rank_col: str = "rank",
-    slots: int = 64,
+    slots: int = SLOTS,
 ) -> DataFrame:
     """Keep the first ``n`` rows of each group by ``order``, numbered from 1.
 

@@ -24,6 +24,8 @@ from entitylog.plans.sizing import broadcast_if_small
 
 # Merges broadcast the keys a batch touches up to this many entities.
 MAX_BROADCAST_KEYS = 1_000_000
+# Slice summaries that carry whole payloads are broadcast up to this many rows.
+MAX_BROADCAST_PAYLOADS = 5_000
 
 ENTITY_KEY = ("entity_type", "entity_href")
 # Fields that decide which version is newer, most significant first.
@@ -97,13 +99,30 @@ def collapse_replays(log: DataFrame) -> DataFrame:
     return envelope(log).distinct()
 
 
-def version_history(log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: int = skew.SLICE_ROWS) -> DataFrame:
+def without_expired(log: DataFrame, cutoff) -> DataFrame:
+    """The log without versions that were superseded at ``cutoff``.
+
+    Rows after the cut-off stay, and of the earlier ones each entity's newest
+    version, as often as it is stored. So every state from the cut-off on is unchanged.
+    All columns of a version are part of the join key, so a hot entity's rows spread over all tasks.
+    """
+    before = F.coalesce(F.col("event_moment") <= F.lit(cutoff).cast("timestamp"), F.lit(False))
+    kept = state_as_of(log, cutoff).alias("kept")
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"kept.{c}")) for c in ENVELOPE_COLUMNS]
+    old = log.where(before).alias("old").join(kept, same, "left_semi")
+    return log.where(~before).unionByName(old)
+
+
+def version_history(
+    log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: int = skew.SLICE_ROWS, previous: bool = False
+) -> DataFrame:
     """Number every distinct version of every entity and give its validity interval.
 
     Versions run oldest first; ``valid_to`` is the next version's moment, NULL
     for the newest, which is flagged ``is_latest``. Entities with more than
     ``hot_rows`` versions are numbered in time slices (:mod:`skew`), so no
-    task holds a hot entity's whole history.
+    task holds a hot entity's whole history. ``previous`` adds the column
+    ``previous_data``, the payload of the version before.
     """
     key = list(ENTITY_KEY)
     hot = skew.hot_entities(log.select(*key, "event_moment"), key, "event_moment", hot_rows, slice_rows)
@@ -118,9 +137,12 @@ def version_history(log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: i
         )
     w = skew.slice_window(key).orderBy(*version_asc())
     hist = sliced.withColumn("_rn", F.row_number().over(w)).withColumn("_next", F.lead("event_moment").over(w))
+    if previous:
+        hist = hist.withColumn("_before", F.lag("entity_data").over(w))
     if any_hot:
+        newest = [F.max(F.struct(*VERSION_ORDER)).alias("_newest")] if previous else []
         summary = skew.slice_summary(
-            sliced, key, [F.count(F.lit(1)).alias("_cnt"), F.min("event_moment").alias("_first")]
+            sliced, key, [F.count(F.lit(1)).alias("_cnt"), F.min("event_moment").alias("_first"), *newest]
         )
         by_slice = Window.partitionBy(*key).orderBy(skew.SLICE)
         carry = summary.select(
@@ -129,15 +151,19 @@ def version_history(log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: i
             F.sum("_cnt").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
             F.lead("_first").over(by_slice).alias("_next_first"),
             F.lead(skew.SLICE).over(by_slice).isNull().alias("_last_slice"),
+            *[F.lag("_newest").over(by_slice)["entity_data"].alias("_carried") for _ in newest],
         )
-        hist = skew.attach(hist, carry, key)
+        hist = skew.attach(hist, carry, key, MAX_BROADCAST_PAYLOADS if previous else skew.MAX_BROADCAST_ROWS)
     else:
         hist = hist.select(
             "*",
             F.lit(None).cast("long").alias("_offset"),
             F.lit(None).cast("timestamp").alias("_next_first"),
             F.lit(None).cast("boolean").alias("_last_slice"),
+            F.lit(None).cast("string").alias("_carried"),
         )
+    # A slice's first version follows the last one of the slice before.
+    before = F.when(F.col("_rn") == 1, F.col("_carried")).otherwise(F.col("_before")) if previous else None
     return hist.select(
         "entity_type",
         "entity_href",
@@ -148,6 +174,7 @@ def version_history(log: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows: i
         F.col("event_moment").alias("valid_from"),
         F.coalesce(F.col("_next"), F.col("_next_first")).alias("valid_to"),
         (F.col("_next").isNull() & F.coalesce(F.col("_last_slice"), F.lit(True))).alias("is_latest"),
+        *([before.alias("previous_data")] if previous else []),
     )
 
 
@@ -176,26 +203,18 @@ def merge_state(state: DataFrame, batch: DataFrame, broadcast_keys: bool | None
 def key_changes(history: DataFrame) -> DataFrame:
     """For each version after the first, the top-level keys added, removed and changed.
 
-    ``history`` is :func:`version_history` output. Each version is joined to
-    its predecessor on ``(entity_type, entity_href, version_no)``; the version
-    number is part of the join key, so a hot entity's versions spread over
-    all tasks. Values are compared as canonical JSON (keys sorted, numbers
+    ``history`` is :func:`version_history` output with ``previous_data``.
+    Values are compared as canonical JSON (keys sorted, numbers
     normalized). When either payload is not a strict JSON object the three
     lists are NULL.
     """
-    prev = history.select(
-        "entity_type",
-        "entity_href",
-        (F.col("version_no") + 1).alias("version_no"),
-        F.col("entity_data").alias("_prev"),
-    )
-    pairs = history.join(prev, ["entity_type", "entity_href", "version_no"]).select(
+    pairs = history.where("version_no > 1").select(
         "entity_type",
         "entity_href",
         "version_no",
         "valid_from",
         strict_object("entity_data").alias("_new"),
-        strict_object("_prev").alias("_old"),
+        strict_object("previous_data").alias("_old"),
     )
     new_keys, old_keys = F.map_keys("_new"), F.map_keys("_old")
     changed = F.expr(

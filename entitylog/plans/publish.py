@@ -13,12 +13,16 @@ number of types times the width of one payload.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitylog.functions.naming import FIXED_COLUMNS, view_name
-from entitylog.operators.schema import view_columns
+from entitylog.functions.naming import FIXED_COLUMNS, list_view_name_of, view_name
+from entitylog.operators.schema import payload_lists, view_columns
+from entitylog.operators.versions import latest_entity_state
 from entitylog.plans.store import EntityStore
+from entitylog.sources.feeds import Feed, feed_envelopes
 
 
 def existing_entity_views(objects: DataFrame) -> DataFrame:
@@ -75,6 +79,24 @@ def publish(store: EntityStore, existing: DataFrame | None = None) -> DataFrame:
     return plan.drop("keys")
 
 
+def load_feeds(store: EntityStore, responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Append the records of described feeds to the log and publish a view for every new type."""
+    store.append(feed_envelopes(responses, feeds))
+    return publish(store)
+
+
+def publish_lists(store: EntityStore) -> DataFrame:
+    """Create a child view for every list key of every type's current payloads; return all list elements.
+
+    The views read the log, so they show later versions too. The result comes
+    from one pass over the current state, however many views there are.
+    """
+    elements = payload_lists(latest_entity_state(store.envelopes()))
+    for entity_type, key in elements.select("entity_type", "list_key").distinct().toLocalIterator():
+        store.create_list_view(list_view_name_of(entity_type, key), entity_type, key)
+    return elements
+
+
 def refresh(store: EntityStore) -> DataFrame:
     """Drop the store's views, then publish every type in the log again."""
     store.reset(full_delete=False)

@@ -30,7 +30,7 @@ from entitylog.constants import BUCKET_COLUMN, LOG_TABLE
 from entitylog.functions.hashing import MAX_MAPPED_TYPES, apply_bucket, bucket_of, with_type_bucket
 from entitylog.functions.json import scalar_text_sql, sql_ident, sql_string, strict_object_sql
 from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX
-from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope
+from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope, without_expired
 from entitylog.operators.versions import MAX_BROADCAST_KEYS
 from entitylog.operators.versions import merge_state as merge_rows
 
@@ -67,7 +67,12 @@ def entity_view_sql(log_table: str, entity_type: str, keys: list[str], columns:
     select_payload = (",\n  " + payload_cols) if keys else ""
     return f"""
 SELECT entity_href, entity_id, event_moment{select_payload}
-FROM (
+FROM {_latest_of_type_sql(log_table, entity_type)}"""
+
+
+def _latest_of_type_sql(log_table: str, entity_type: str) -> str:
+    """Latest version per href of one type, with its payload as the map ``p``."""
+    return f"""(
   SELECT entity_href, w.entity_id AS entity_id, w.event_moment AS event_moment,
          {strict_object_sql('w.entity_data')} AS p
   FROM (
@@ -79,6 +84,14 @@ FROM (
 )"""
 
 
+def list_view_sql(log_table: str, entity_type: str, key: str) -> str:
+    """SQL of a child view: one row per element of the list under ``key`` in each latest payload."""
+    return f"""
+SELECT entity_href, CAST(pos + 1 AS INT) AS position, coalesce(to_json(item), 'null') AS element
+FROM {_latest_of_type_sql(log_table, entity_type)}
+LATERAL VIEW posexplode(try_cast(element_at(p, {sql_string(key)}) AS array<variant>)) items AS pos, item"""
+
+
 def keys_for_columns(columns: list[str]) -> list[str]:
     """Payload keys behind frozen view columns (the inverse of the column naming rule).
 
@@ -145,15 +158,76 @@ class EntityStore:
         """
         observed = Observation("append")
         rows = with_bucket(batch).observe(observed, F.count(F.lit(1)).alias("rows")).hint("rebalance", BUCKET_COLUMN)
-        writer = rows.write.format("parquet").partitionBy(BUCKET_COLUMN)
         if self.exists(LOG_TABLE):
-            writer.mode("append").saveAsTable(self.log_table)
+            # Unlike saveAsTable, this leaves buckets in the folders that an expiry moved them to.
+            rows.write.insertInto(self.log_table)
         else:
             location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
-            writer.mode("append").option("path", location).saveAsTable(self.log_table)
+            rows.write.format("parquet").partitionBy(BUCKET_COLUMN).option("path", location).saveAsTable(self.log_table)
         self.spark.catalog.refreshTable(self.log_table)
         return int(observed.get.get("rows", 0))
 
+    def append_once(self, batch: DataFrame, token: str) -> None:
+        """Append a batch that may be handed over again after a failure, such as a stream's micro-batch.
+
+        ``token`` names the batch. Its files are first written whole to a folder of their own,
+        then moved into the log one by one. A repeated call finds the finished folder and
+        moves only what is left there, so no row is added twice. Do not rebuild or expire
+        the log while a load runs.
+        """
+        if not self.exists(LOG_TABLE):
+            self._create_empty_log()
+        pending = f"{self.root}/{LOG_TABLE}_pending/{token}"
+        folder = next((str(s.getPath()) for s in self._list(pending) if self._list(f"{s.getPath()}/_SUCCESS")), None)
+        if folder is None:
+            folder = f"{pending}/{uuid.uuid4().hex}"
+            with_bucket(batch).hint("rebalance", BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(folder)
+        self._move_into_log(folder)
+
+    def _list(self, path: str) -> list:
+        """File states under a folder, or of a file itself; nothing if it does not exist."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return list(fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+    def _move_into_log(self, folder: str) -> None:
+        """Move the Parquet files of a bucketed folder into the log's partitions."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path
+        fs = hpath(folder).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        buckets = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.log_table}").collect()}
+        for part in self._list(folder):
+            bucket = part.getPath().getName()
+            files = [f.getPath() for f in self._list(str(part.getPath())) if f.getPath().getName().endswith(".parquet")]
+            if not part.isDirectory() or not files:
+                continue
+            spec = f"PARTITION ({BUCKET_COLUMN} = {bucket.partition('=')[2]})"
+            if bucket not in buckets:
+                self.spark.sql(f"ALTER TABLE {self.log_table} ADD {spec}")
+            known = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.log_table} {spec}").where("col_name = 'Location'").first()
+            target = hpath(known.data_type)
+            fs.mkdirs(target)
+            for file in files:
+                if not fs.rename(file, hpath(target, file.getName())):
+                    raise OSError(f"could not move {file} to {target}")
+        self.spark.catalog.refreshTable(self.log_table)
+
+    def expire(self, cutoff) -> None:
+        """Drop versions that were superseded at ``cutoff`` (see :func:`without_expired`).
+
+        The remaining rows are written to new files, then each bucket is pointed at its
+        new folder. Every type lies in one bucket, so readers see a type as it was or as it is now.
+        """
+        if not self.exists(LOG_TABLE):
+            return
+        names = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.log_table}").collect()]
+        location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
+        without_expired(self.log(), cutoff).hint("rebalance", BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(location)
+        # No entity disappears, so every bucket that held rows has a new folder.
+        written = {s.getPath().getName().partition("=")[2] for s in self._list(location)}
+        self._switch_partitions(LOG_TABLE, location, [int(n) for n in names if n in written and n.isdigit()])
+
     def log_location(self) -> str | None:
         """Where the log's files are now (to re-attach them from another session)."""
         if not self.exists(LOG_TABLE):
@@ -317,6 +391,10 @@ class EntityStore:
         kept = f"TBLPROPERTIES ({sql_string(TYPE_PROPERTY)} = {sql_string(entity_type)})"
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view_name)} {kept} AS {body}")
 
+    def create_list_view(self, view_name: str, entity_type: str, key: str) -> None:
+        """Register a child view of one list key of a type, unless one exists already."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view_name)} AS {list_view_sql(self.log_table, entity_type, key)}")
+
     def entity_views(self) -> DataFrame:
         """The entity views in the catalog: ``(entity_type, view_name, column_names)``."""
         rows = []

@@ -174,3 +174,18 @@ def test_view_usage_report(spark, odd_dir, tables):
     got = {(r.object_name, r.key_name): (r.with_key, r.non_null, r.entities)
            for r in jobs.view_usage_report(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_run_store_sql(spark, odd_dir, tables):
+    tickets = [r for r in tables["entity_log"] if r["entity_type"] == "ticket"]
+    latest = brute.latest(tickets, order=("event_moment", "entity_data", "entity_id"))
+    want = Counter(brute.scalar_text((brute.strict_object(r["entity_data"]) or {}).get("status")) for r in latest)
+    got = jobs.run_store_sql(spark, odd_dir).collect()
+    assert {r.status: r.tickets for r in got} == want
+    assert {r.ticket_versions for r in got} == {len(tickets)}
+
+
+def test_events_type_keys(spark, small_dir):
+    keys = {t: brute.lenient_keys(text) or [] for t, text in brute.exemplars([r.asDict() for r in jobs.envelope_events(spark, small_dir).collect()]).items()}
+    got = {(r.entity_type, r.position): r.key_name for r in jobs.events_type_keys(spark, small_dir).collect()}
+    assert got == {(t, i): k for t, ks in keys.items() for i, k in enumerate(ks, 1)}

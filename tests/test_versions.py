@@ -91,8 +91,8 @@ def test_history_with_hot_entities_sliced_equals_unsliced(spark, odd_dir):
     from entitylog.sources.tables import read_table
 
     log = read_table(spark, odd_dir, "entity_log")
-    plain = version_history(log, hot_rows=10**12)
-    sliced = version_history(log, hot_rows=20, slice_rows=7)
+    plain = version_history(log, hot_rows=10**12, previous=True)
+    sliced = version_history(log, hot_rows=20, slice_rows=7, previous=True)
     rows = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
     assert rows(sliced) == rows(plain)
 
