@@ -11,16 +11,20 @@ Sinks:
 * the version log — a Parquet file sink partitioned by type bucket. The file
   sink commits each micro-batch exactly once through its metadata log, so a
   replayed batch never adds rows twice. Read it back with ``spark.read``
-  on the folder, which honours that metadata log. (A folder fed by a stream
+  on the folder, which honours that metadata log. (A folder fed by this sink
   must not also receive batch appends.)
+* an entity store's log (:func:`start_store_ingest`) — micro-batches join the table that
+  batch loads append to and the entity views read.
 * quarantine and rejected responses — file sinks of their own.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     IntegerType,
@@ -31,9 +35,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from entitylog.plans.store import BUCKET_COLUMN, LOG_SCHEMA, with_bucket
+from entitylog.plans.store import BUCKET_COLUMN, LOG_SCHEMA, EntityStore, with_bucket
 from entitylog.sources import feeds, incoming
 
+FILES_PER_BUCKET = 4
+
 INCOMING_SCHEMA = StructType(
     [
         StructField("load_id", LongType()),
@@ -89,12 +95,17 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows brought together by bucket, so that a micro-batch writes at most ``FILES_PER_BUCKET`` files into each."""
+    return rows.repartition(BUCKET_COLUMN, F.pmod(F.xxhash64("entity_href", "event_moment"), F.lit(FILES_PER_BUCKET)))
+
+
 def start_record_ingest(
     spark: SparkSession, paths: StreamPaths, once: bool = True, max_files_per_trigger: int = 1000
 ) -> list[StreamingQuery]:
     """Start the record ingestion: valid records to the log, refused ones to quarantine."""
     records = read_landed(spark, paths.landing, INCOMING_SCHEMA, max_files_per_trigger)
-    valid = with_bucket(incoming.valid_envelopes(records))
+    valid = _gathered(with_bucket(incoming.valid_envelopes(records)))
     refused = incoming.quarantine(records)
     return [
         _file_sink(valid, paths.log, f"{paths.checkpoint}/log", [BUCKET_COLUMN], once, "").start(),
@@ -102,12 +113,31 @@ def start_record_ingest(
     ]
 
 
+def start_store_ingest(
+    store: EntityStore, landing: str, rejects: str, checkpoint: str, once: bool = True, max_files_per_trigger: int = 1000
+) -> list[StreamingQuery]:
+    """Stream landed client records into the store's log, refused ones to ``rejects``.
+
+    The entity views show new versions as soon as their micro-batch is in. A micro-batch
+    replayed after a failure adds nothing, since it is known by checkpoint and number.
+    """
+    records = read_landed(store.spark, landing, INCOMING_SCHEMA, max_files_per_trigger)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append_once(batch, f"{stream}-{batch_id}")
+
+    valid = incoming.valid_envelopes(records).writeStream.option("checkpointLocation", f"{checkpoint}/log").foreachBatch(append)
+    valid = valid.trigger(availableNow=True) if once else valid.trigger(processingTime="30 seconds")
+    return [valid.start(), _file_sink(incoming.quarantine(records), rejects, f"{checkpoint}/quarantine", None, once, "").start()]
+
+
 def start_feed_ingest(
     spark: SparkSession, paths: StreamPaths, once: bool = True, max_files_per_trigger: int = 1000
 ) -> list[StreamingQuery]:
     """Start the feed ingestion: records of readable responses to the log, others set aside."""
     responses = read_landed(spark, paths.landing, FEED_SCHEMA, max_files_per_trigger)
-    records = with_bucket(feeds.feed_envelopes(responses))
+    records = _gathered(with_bucket(feeds.feed_envelopes(responses)))
     rejected = feeds.rejected_responses(responses)
     return [
         _file_sink(records, paths.log, f"{paths.checkpoint}/log", [BUCKET_COLUMN], once, "").start(),

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope, latest_entity_state, latest_state
 from entitylog.plans.store import ENVELOPE_SCHEMA
+from entitylog.sources.incoming import valid_records
 
 BATCH_COLUMN = "batch"
 
@@ -109,6 +110,18 @@ def start_upsert(batches: DataFrame, store, table: str, checkpoint: str, once: b
     return _trigger(writer, once).start()
 
 
+def hourly_type_counts(records: DataFrame) -> DataFrame:
+    """Valid client records per type and hour of arrival, from a stream or a table."""
+    return valid_records(records).groupBy("entity_type", F.date_trunc("hour", "arrived_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"))
+
+
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """When each type first arrived among valid client records, and how many came since."""
+    return valid_records(records).groupBy("entity_type").agg(
+        F.min("arrived_at").alias("first_arrived_at"), F.count(F.lit(1)).alias("records"))
+
+
 def start_running_counts(aggregated: DataFrame, folder: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Write a complete-mode aggregate whole after every micro-batch."""
 
@@ -120,7 +133,5 @@ def start_running_counts(aggregated: DataFrame, folder: str, checkpoint: str, on
 
 
 def read_running_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The aggregate as of the newest written batch."""
-    written = spark.read.parquet(folder)
-    newest = written.agg(F.max(BATCH_COLUMN)).collect()[0][0]
-    return written.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+    """The aggregate as of the newest batch that was written whole."""
+    return spark.read.parquet(f"{folder}/{BATCH_COLUMN}={_batch_dirs(spark, folder, BATCH_COLUMN)[-1]}")
