@@ -73,6 +73,16 @@ def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | None], data
     return out
 
 
+def _unique_keys_sql(text: str, path: tuple[str, ...]) -> str:
+    """Whether the objects along ``path`` repeat no key and hold strict JSON beside it; each is parsed once."""
+    key, e = sql_string(path[0]), f"e{len(path)}"
+    inner = _unique_keys_sql(f"get(filter({e}, x -> x.key = {key}), 0).value", path[1:]) if path[1:] else "true"
+    found = (
+        f"size({e}) = size(array_distinct(transform({e}, x -> x.key))) AND forall({e}, x -> x.key = {key} OR x.value IS NULL "
+        f"OR NOT x.value RLIKE '^[\\\\[{{]' OR try_parse_json(x.value) IS NOT NULL) AND {inner}")
+    return f"get(transform(array(map_entries(from_json({text}, 'map<string, string>', {STRICT}))), {e} -> {found}), 0)"
+
+
 def _is_strict(feed: Feed) -> Column:
     """Whether ``body`` is strict JSON, at any size.
 
@@ -81,17 +91,11 @@ def _is_strict(feed: Feed) -> Column:
     the keys above the records are checked for repeats.
     """
     checks = [is_single_value_sql("body"), f"{feed.records_sql('variant', STRICT)} IS NOT NULL"]
-    level = "body"
-    for key in feed.path:
-        entries = f"map_entries(from_json({level}, 'map<string, string>', {STRICT}))"
-        checks.append(f"size({entries}) = size(array_distinct(transform({entries}, e -> e.key)))")
-        checks.append(
-            f"forall({entries}, e -> e.key = {sql_string(key)} OR e.value IS NULL "
-            "OR NOT e.value RLIKE '^[\\\\[{]' OR try_parse_json(e.value) IS NOT NULL)")
-        level = f"element_at(filter({entries}, e -> e.key = {sql_string(key)}), 1).value"
+    if feed.path:
+        checks.append(_unique_keys_sql("body", feed.path))
     if not feed.time_field:
         times = f"map_keys({feed.records_sql('variant', STRICT)})"
-        checks.append(f"size({times}) = size(array_distinct({times}))")
+        checks[1] = f"get(transform(array({times}), t -> size(t) = size(array_distinct(t))), 0)"
     return F.expr(" AND ".join(f"({c})" for c in checks))
 
 
@@ -145,7 +149,8 @@ def feed_records(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFra
     timed = readable.where("_timed IS NOT NULL").select(*source, F.explode("_timed").alias("time", "items")).select(
         "response_id", "load_id", "feed", "own_type", "entity_type", "time", F.explode("items").alias("record"))
     listed = readable.where("_listed IS NOT NULL").select(*source, F.lit(None).cast("string").alias("time"), F.explode("_listed").alias("record"))
-    parsed = timed.unionByName(listed).withColumn("_p", strict_object("record"))
+    # Exploded, so that each record is parsed once and not again for every condition on its fields.
+    parsed = timed.unionByName(listed).select("*", F.explode(F.array(strict_object("record"))).alias("_p"))
     read = parsed.withColumn("entity_href", _by_feed(feeds, lambda f: field_text("_p", f.id_field), "string")).withColumn(
         "time", _by_feed(feeds, lambda f: string_field("_p", f.time_field) if f.time_field else F.col("time"), "string"))
 

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from entitylog import jobs
+from entitylog.sources import feeds
 from tests import brute
 
 
@@ -134,3 +135,28 @@ def test_orders_and_customers_as_entities(spark, small_dir):
         assert row.c_name == c["c_name"]
         o = latest.get(f"customer/{c['c_custkey']}")
         assert row.o_orderkey == (str(o["o_orderkey"]) if o else None)
+
+
+def test_described_feed_accepts_strict_bodies_only(spark):
+    feed = feeds.Feed("jobs", ("result", "items"), "no", "at", "yyyy-MM-dd'T'HH:mm'Z'", entity_type="job")
+    item = '{"no": 7, "at": "2024-03-05T10:12Z"}'
+    # Made-up bodies, most of them broken on purpose.
+    bodies = {
+        f'{{"result": {{"items": [{item}, {{"no": 8}}, {{"no": 9, "at": "2024-3-5T10:12Z"}}, 5], "total": {{"n": 4}}}}, "page": 1}}': True,
+        '{"result": {"items": []}}': True,
+        f'{{"result": {{"items": [{item}], "items": []}}}}': False,
+        f'{{"result": {{"items": [{item}]}}, "page": 1, "page": 2}}': False,
+        f'{{"result": {{"items": [{item}], "total": {{"n": 4, "n": 5}}}}}}': False,
+        f'{{"result": {{"items": [{item}]}}}} x': False,
+        f"{{'result': {{\"items\": [{item}]}}}}": False,
+        f'[{{"result": {{"items": [{item}]}}}}]': False,
+        '{"result": {}}': False,
+        '{"other": 1}': False,
+        "": False,
+    }
+    rows = [(i, None, "jobs", None, 200, body) for i, body in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "response_id long, load_id long, feed string, entity_type string, status_code int, body string")
+    flagged = {r.body: r.shaped for r in feeds.flag_responses(responses, [feed]).collect()}
+    assert flagged == bodies
+    got = [tuple(r) for r in feeds.feed_envelopes(responses, [feed]).select("entity_type", "entity_href", "event_moment").collect()]
+    assert got == [("job", "7", dt.datetime(2024, 3, 5, 10, 12))]
