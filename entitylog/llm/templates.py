@@ -1,9 +1,10 @@
 """Benchmark decontamination by templates: finds copied and re-parameterised questions.
 
-Texts are reduced to templates: numbers, units after numbers and names become typed
-placeholders, other words are compared in lower case without punctuation. Windows of
-template words from the benchmark are hash-joined with those of the documents. The values behind the
-placeholders must then fit: within a document, each value of the question is always replaced by the same value.
+Words are compared in lower case without punctuation, in several forms: as they are, with typed
+placeholders for numbers and units after numbers, and with placeholders for names too. The plain form finds copies
+whose capitals or line breaks differ, since names are only known by their capitals. Windows of words from the
+benchmark are hash-joined with those of the documents, and a window is found if any form matches. The values
+must then fit: within a document, each value of the question is always replaced by the same value.
 
 An item counts as leaked when enough of its windows are found with consistent slots. Items
 shorter than a window use one window of their full length; items without words match nothing.
@@ -38,7 +39,8 @@ UNITS = frozenset(
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES < 58)
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) < 123) | (_BYTES >= 128)
-_STOP = np.isin(_BYTES, list(b".!?\n"))
+_END = np.isin(_BYTES, list(b".!?"))
+_STOP = _END | (_BYTES == 10)
 _INNER = np.isin(_BYTES, list(b".,:/"))
 # Keys of the placeholders.
 NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
@@ -55,7 +57,7 @@ def _lowered(text: str) -> tuple[bytes, bytes]:
 
 
 def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of many texts: the text each belongs to, its key, and the key of the value behind a placeholder (else 0)."""
+    """Words of many texts: the text each belongs to, its key in lower case, and the placeholder it may take (else 0)."""
     pairs = [_lowered(t) for t in texts]
     codes = np.frombuffer(b"\n".join(p[0] for p in pairs) + b"\n", np.uint8)
     low = np.frombuffer(b"\n".join(p[1] for p in pairs) + b"\n", np.uint8)
@@ -73,60 +75,69 @@ def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys = keys_between(low, starts, ends)
 
     number = digit[starts]
-    stops = np.concatenate([[0], np.cumsum(_STOP[codes])])
-    opens = np.ones(len(starts), bool)
-    opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
+    opens = _follows(_STOP[codes], starts, ends)
     capital = codes != low
     second = np.minimum(starts + 1 + (codes[starts] >= 128), len(codes) - 1)
     name = capital[np.minimum(starts + (codes[starts] >= 128), len(codes) - 1)] & ~opens & ~(capital[second] & (second < ends))
     unit = np.zeros(len(starts), bool)
     after = np.flatnonzero(number[:-1] & ~number[1:]) + 1
-    unit[after] = np.isin(keys[after], _UNIT_KEYS) & ~opens[after]
-    kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
-    return owner, np.where(kind > 0, kind, keys), np.where(kind > 0, keys, np.uint64(0))
+    # A line may break between a number and its unit.
+    unit[after] = np.isin(keys[after], _UNIT_KEYS) & ~_follows(_END[codes], starts, ends)[after] & (owner[after] == owner[after - 1])
+    return owner, keys, np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
 
 
-def _windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(owner, key, slot values by window word) of every window that lies in one text."""
-    owner, words, values = templates(texts)
-    keys = mixed(window_keys(words, size))
-    if not len(keys):
-        return np.empty(0, np.int64), keys, np.empty((0, size), np.uint64)
-    slots = np.lib.stride_tricks.sliding_window_view(values, size)
-    return np.where(owner[:len(keys)] == owner[size - 1:], owner[:len(keys)], -1), keys, slots
+def _follows(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether a mark stands between a word and the one before; true for the first word."""
+    count = np.concatenate([[0], np.cumsum(marks)])
+    out = np.ones(len(starts), bool)
+    out[1:] = count[starts[1:]] > count[ends[:-1]]
+    return out
+
+
+def _windows(texts: list[str], size: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """(text or -1 if the window spans two, keys by form, words, placeholders) of every window."""
+    owner, words, kind = templates(texts)
+    if len(words) < size:
+        return np.empty(0, np.int64), [], np.empty((0, size), np.uint64), np.empty((0, size), np.uint64)
+    forms = [words, np.where((kind == NUMBER) | (kind == UNIT), kind, words), np.where(kind > 0, kind, words)]
+    inside = np.where(owner[:len(owner) - size + 1] == owner[size - 1:], owner[:len(owner) - size + 1], -1)
+    parts = [np.lib.stride_tricks.sliding_window_view(x, size) for x in (words, kind)]
+    return inside, [mixed(window_keys(f, size)) for f in forms], *parts
 
 
 def _hits(texts: pd.Series, sizes: list[int], present: np.ndarray):
-    """Per text, its windows that may be the benchmark's: (size, key, slots), each once."""
+    """Per text, its windows that may be the benchmark's: (size, key, words), each once."""
     out: list[list] = [[] for _ in range(len(texts))]
     lengths = texts.str.len().to_numpy()
     group = (np.cumsum(lengths) - lengths) // CHUNK
     for g in np.unique(group):
         rows = np.flatnonzero(group == g)
         for size in sizes:
-            owner, keys, slots = _windows(texts.iloc[rows].tolist(), size)
-            place = keys % np.uint64(FILTER_BITS)
-            hit = np.flatnonzero((present[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & (owner >= 0))
-            seen = {(int(owner[i]), int(keys[i].view(np.int64)), slots[i].tobytes()) for i in hit}
-            for text, key, values in sorted(seen):
-                out[rows[text]].append({"size": size, "key": key, "slots": np.frombuffer(values, np.int64).tolist()})
+            owner, forms, words, _ = _windows(texts.iloc[rows].tolist(), size)
+            seen = set()
+            for keys in forms:
+                place = keys % np.uint64(FILTER_BITS)
+                hit = np.flatnonzero((present[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & (owner >= 0))
+                seen |= {(int(owner[i]), int(keys[i].view(np.int64)), words[i].tobytes()) for i in hit}
+            for text, key, found in sorted(seen):
+                out[rows[text]].append({"size": size, "key": key, "found": np.frombuffer(found, np.int64).tolist()})
     return pd.Series(out)
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(item_id, place, size, key, slots, total) of every window of every item."""
-    @F.pandas_udf("array<struct<place:int, size:int, key:long, slots:array<long>>>")
+    """(item_id, total, place, size, key, words, slots) of every window of every item, once for each key it has in some form."""
+    @F.pandas_udf("array<struct<place:int, size:int, key:long, words:array<long>, slots:array<boolean>>>")
     def cut_up(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
             size = min(window, len(templates([text])[0]))
-            _, keys, slots = _windows([text], size) if size else (None, [], [])
-            out.append([{"place": i, "size": size, "key": int(k.view(np.int64)), "slots": s.view(np.int64).tolist()}
-                        for i, (k, s) in enumerate(zip(keys, np.ascontiguousarray(slots), strict=True))])
+            _, forms, words, kinds = _windows([text], size) if size else (None, [], [], [])
+            out.append([{"place": i, "size": size, "key": key, "words": w.view(np.int64).tolist(), "slots": (k > 0).tolist()}
+                        for i, (w, k) in enumerate(zip(np.ascontiguousarray(words), kinds, strict=True)) for key in sorted({int(f[i].view(np.int64)) for f in forms})])
         return pd.Series(out)
 
     items = benchmark.select("item_id", cut_up(whole_text(F.col("text"))).alias("w"))
-    return items.select("item_id", F.size("w").alias("total"), F.explode("w").alias("w")).select("item_id", "total", "w.*")
+    return items.select("item_id", F.array_max("w.place").alias("last"), F.explode("w").alias("w")).select("item_id", (F.col("last") + 1).alias("total"), "w.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", share: float = LEAKED_SHARE) -> DataFrame:
@@ -140,15 +151,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", share
         present[word] = some
     shared = docs.sparkSession.sparkContext.broadcast(present.view(np.uint64))
 
-    @F.pandas_udf("array<struct<size:int, key:long, slots:array<long>>>")
+    @F.pandas_udf("array<struct<size:int, key:long, found:array<long>>>")
     def look_up(texts: pd.Series) -> pd.Series:
         return _hits(texts, sizes, shared.value)
 
     found = docs.select(F.col(key).alias("of"), F.monotonically_increasing_id().alias("row"), look_up(whole_text(F.col("text"))).alias("h"))
-    found = cut(found.where(F.size("h") > 0)).select("of", "row", F.explode("h").alias("h")).select("of", "row", "h.size", "h.key", F.col("h.slots").alias("found"))
-    # The slots of an item's window against those of the document, without plain words.
-    pairs = F.filter(F.arrays_zip(F.col("slots").alias("asked"), F.col("found").alias("given")), lambda p: p["asked"] != 0)
-    matched = found.join(wanted, ["size", "key"]).withColumn("pairs", pairs).withColumn("same", F.forall("pairs", lambda p: p["asked"] == p["given"]))
+    found = cut(found.where(F.size("h") > 0)).select("of", "row", F.explode("h").alias("h")).select("of", "row", "h.*")
+    # The values of an item's window against the words in their place in the document.
+    slots = F.filter(F.arrays_zip("slots", F.col("words").alias("asked"), F.col("found").alias("given")), lambda p: p["slots"])
+    pairs = F.transform(slots, lambda p: F.struct(p["asked"].alias("asked"), p["given"].alias("given")))
+    matched = found.join(wanted, ["size", "key"]).withColumn("pairs", pairs).withColumn("same", F.col("words") == F.col("found"))
     judged = matched.groupBy("row", "of", "item_id", "total").agg(
         F.size(F.collect_set("place")).alias("windows"),
         F.size(F.collect_set(F.when(F.col("same"), F.col("place")))).alias("verbatim"),

@@ -112,6 +112,17 @@ def test_leaks_are_found_with_other_values(spark):
     assert templates.find_leaks(docs, items.where("false")).count() == 0
 
 
+def test_copies_in_other_case_or_lines_are_leaks(spark):
+    # A made-up question.
+    question = "If Tom buys 12 apples and 7 pears for Anna at 3 dollars each how much does Tom pay in total"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, question.lower()), (2, question.replace("for Anna", "for\nAnna")), (3, question.upper()), (4, question.replace(" ", "\n")),
+        (5, question.lower().replace("12", "15").replace("3 dollars", "4\neuros"))], "doc_id long, text string")
+    found = {r.doc_id: (r.share, r.verbatim) for r in templates.find_leaks(docs, items).collect()}
+    assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, True), 4: (1.0, True), 5: (1.0, False)}
+
+
 def test_urls_by_rule_and_by_links(spark):
     good, bad = "https://good.example.com/x", "https://bad.example.net/es/1"
     pages = spark.createDataFrame([
