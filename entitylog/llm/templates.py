@@ -4,7 +4,9 @@ Words are compared in lower case without punctuation, in several forms: as they
 placeholders for numbers and units after numbers, and with placeholders for names too. The plain form finds copies
 whose capitals or line breaks differ, since names are only known by their capitals. Windows of words from the
 benchmark are hash-joined with those of the documents, and a window is found if any form matches. The values
-must then fit: within a document, each value of the question is always replaced by the same value.
+must then fit: within one occurrence, each value of the question is always replaced by the same value.
+An occurrence is made of windows that lie about as far apart in the document as in the item, so a
+worksheet may hold several versions of one question.
 
 An item counts as leaked when enough of its windows are found with consistent slots. Items
 shorter than a window use one window of their full length; items without words match nothing.
@@ -13,6 +15,8 @@ NULL texts count as empty, NULL ids are kept as they are, repeated rows are judg
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +110,7 @@ def _windows(texts: list[str], size: int) -> tuple[np.ndarray, list[np.ndarray],
 
 
 def _hits(texts: pd.Series, sizes: list[int], present: np.ndarray):
-    """Per text, its windows that may be the benchmark's: (size, key, words), each once."""
+    """Per text, its windows that may be the benchmark's: (size, key, place, words)."""
     out: list[list] = [[] for _ in range(len(texts))]
     lengths = texts.str.len().to_numpy()
     group = (np.cumsum(lengths) - lengths) // CHUNK
@@ -118,9 +122,9 @@ def _hits(texts: pd.Series, sizes: list[int], present: np.ndarray):
             for keys in forms:
                 place = keys % np.uint64(FILTER_BITS)
                 hit = np.flatnonzero((present[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & (owner >= 0))
-                seen |= {(int(owner[i]), int(keys[i].view(np.int64)), words[i].tobytes()) for i in hit}
-            for text, key, found in sorted(seen):
-                out[rows[text]].append({"size": size, "key": key, "found": np.frombuffer(found, np.int64).tolist()})
+                seen |= {(int(i), int(keys[i].view(np.int64))) for i in hit}
+            for i, key in sorted(seen):
+                out[rows[owner[i]]].append({"size": size, "key": key, "at": i, "found": words[i].view(np.int64).tolist()})
     return pd.Series(out)
 
 
@@ -140,6 +144,31 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return items.select("item_id", F.array_max("w.place").alias("last"), F.explode("w").alias("w")).select("item_id", (F.col("last") + 1).alias("total"), "w.*")
 
 
+def _fits(pairs: list[tuple[np.ndarray, np.ndarray]]) -> bool:
+    """Whether each value of the item is always replaced by the same one."""
+    given: dict[int, int] = {}
+    return all(given.setdefault(a, g) == g for asked, found in pairs for a, g in zip(asked, found, strict=True))
+
+
+def occurs(at: np.ndarray, place: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], needed: float, words: int) -> bool:
+    """Whether ``needed`` of an item's windows are found with fitting values, in the whole document or in one occurrence.
+
+    Window ``place`` of the item was found at word ``at``, with ``pairs`` of values. Words may be added or left out within
+    an occurrence, so its windows may be shifted by up to half the item's ``words``.
+    """
+    if len(set(place.tolist())) >= needed and _fits(pairs):
+        return True
+    order = np.argsort(at - place, kind="stable")
+    shifts = (at - place)[order].tolist()
+    for shift in sorted(set(shifts)):
+        near = range(bisect_left(shifts, shift - words // 2), bisect_right(shifts, shift + words // 2))
+        # Each window where it is least shifted.
+        chosen = {int(place[order[i]]): order[i] for i in sorted(near, key=lambda i: -abs(shifts[i] - shift))}
+        if len(chosen) >= needed and _fits([pairs[i] for i in chosen.values()]):
+            return True
+    return False
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", share: float = LEAKED_SHARE) -> DataFrame:
     """(key, item_id, share, verbatim) for every benchmark item found in a document."""
     wanted = cut(benchmark_windows(benchmark))
@@ -151,7 +180,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", share
         present[word] = some
     shared = docs.sparkSession.sparkContext.broadcast(present.view(np.uint64))
 
-    @F.pandas_udf("array<struct<size:int, key:long, found:array<long>>>")
+    @F.pandas_udf("array<struct<size:int, key:long, at:int, found:array<long>>>")
     def look_up(texts: pd.Series) -> pd.Series:
         return _hits(texts, sizes, shared.value)
 
@@ -161,13 +190,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", share
     slots = F.filter(F.arrays_zip("slots", F.col("words").alias("asked"), F.col("found").alias("given")), lambda p: p["slots"])
     pairs = F.transform(slots, lambda p: F.struct(p["asked"].alias("asked"), p["given"].alias("given")))
     matched = found.join(wanted, ["size", "key"]).withColumn("pairs", pairs).withColumn("same", F.col("words") == F.col("found"))
-    judged = matched.groupBy("row", "of", "item_id", "total").agg(
+    hits = matched.groupBy("row", "of", "item_id", "total", "size").agg(
         F.size(F.collect_set("place")).alias("windows"),
         F.size(F.collect_set(F.when(F.col("same"), F.col("place")))).alias("verbatim"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
+        F.collect_set(F.struct("at", "place", "pairs")).alias("hits"))
+
+    @F.pandas_udf("boolean")
+    def fitting(at: pd.Series, place: pd.Series, asked: pd.Series, given: pd.Series, total: pd.Series, size: pd.Series) -> pd.Series:
+        return pd.Series([occurs(a, p, list(zip(x, y, strict=True)), share * n, n + s - 1) for a, p, x, y, n, s in zip(at, place, asked, given, total, size, strict=True)])
+
+    values = [F.transform("hits", lambda h: h["pairs"]["asked"]), F.transform("hits", lambda h: h["pairs"]["given"])]
     exact = F.col("verbatim") >= share * F.col("total")
-    return judged.where(exact | (consistent & (F.col("windows") >= share * F.col("total")))).select(
+    judged = hits.where(F.col("windows") >= share * F.col("total")).withColumn("fits", fitting("hits.at", "hits.place", *values, "total", "size"))
+    return judged.where(exact | F.col("fits")).select(
         F.col("of").alias(key), "item_id", (F.col("windows") / F.col("total")).alias("share"), exact.alias("verbatim"))
 
 

@@ -123,6 +123,17 @@ def test_copies_in_other_case_or_lines_are_leaks(spark):
     assert found == {1: (1.0, True), 2: (1.0, True), 3: (1.0, True), 4: (1.0, True), 5: (1.0, False)}
 
 
+def test_versions_of_one_question_are_judged_apart(spark):
+    # Made-up questions.
+    question = "If {} buys {} apples and 7 pears for Anna at 3 dollars each how much does {} pay in total"
+    items = spark.createDataFrame([(1, question.format("Tom", 12, "Tom"))], "item_id long, text string")
+    peter, karl = question.format("Peter", 15, "Peter"), question.format("Karl", 20, "Karl")
+    longer = karl.replace("each", "for each one")
+    mixed = question.format("Peter", 15, "Karl")
+    docs = spark.createDataFrame([(1, f"{peter}. {karl}."), (2, f"{peter}. Next. {longer}."), (3, f"{mixed}. {mixed}.")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in templates.find_leaks(docs, items).collect()) == [1, 2]
+
+
 def test_urls_by_rule_and_by_links(spark):
     good, bad = "https://good.example.com/x", "https://bad.example.net/es/1"
     pages = spark.createDataFrame([
