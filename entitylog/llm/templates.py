@@ -1,10 +1,10 @@
 """Benchmark decontamination by templates: finds copied and re-parameterised questions.
 
 Words are compared in lower case without punctuation, in several forms: as they are, with typed
-placeholders for numbers and units after numbers, and with placeholders for names too. The plain form finds copies
-whose capitals or line breaks differ, since names are only known by their capitals. Windows of words from the
-benchmark are hash-joined with those of the documents, and a window is found if any form matches. The values
-must then fit: within one occurrence, each value of the question is always replaced by the same value.
+placeholders for numbers and units after numbers, with placeholders for names inside sentences too, and for
+names that open sentences as well. The plain form finds copies whose capitals or line breaks differ, since
+names are only known by their capitals. Windows of words from the benchmark are hash-joined with those of
+the documents, and a window is found if any form matches. The values must then fit: within one occurrence, each value of the question is always replaced by the same value.
 An occurrence is made of windows that lie about as far apart in the document as in the item, so a
 worksheet may hold several versions of one question.
 
@@ -39,6 +39,14 @@ UNITS = frozenset(
     "s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years "
     "dollar dollars cent cents euro euros percent degree degrees mph kmh watt watts volt volts".split())
 
+# Words that open sentences, mostly of questions, without being names.
+OPENERS = frozenset(
+    "a about after all also although an and another any are as assume at because before both but by calculate can choose complete compute "
+    "consider could define describe determine did do does during each either estimate evaluate every explain express few find first for from "
+    "give given had has have he hence her here his how however i identify if in is it its let list many more most my name next no not now of "
+    "on once one or other our out over prove read round second select she should show simplify since so solve some state still suppose than "
+    "that the their then there therefore these they this those through thus to two under until up use was we were what when where whether "
+    "which while who whom whose why with without would write you your".split())
 
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES < 58)
@@ -46,9 +54,11 @@ _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) < 123) | (_BYTES >= 128)
 _END = np.isin(_BYTES, list(b".!?"))
 _STOP = _END | (_BYTES == 10)
 _INNER = np.isin(_BYTES, list(b".,:/"))
-# Keys of the placeholders.
-NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
+# Keys of the placeholders. A word that opens a sentence and may be a name is marked OPENING, and takes the placeholder of a name.
+NUMBER, UNIT, NAME, OPENING = np.uint64(1), np.uint64(2), np.uint64(3), np.uint64(4)
 _UNIT_KEYS = np.sort(np.concatenate([word_keys(u.encode()) for u in UNITS]))
+_OPENER_KEYS = np.sort(np.concatenate([word_keys(w.encode()) for w in OPENERS]))
+PLAIN_WORDS = 2  # A window needs so many besides placeholders before opening words count as names.
 CHUNK = 1_000_000
 
 
@@ -82,12 +92,12 @@ def templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens = _follows(_STOP[codes], starts, ends)
     capital = codes != low
     second = np.minimum(starts + 1 + (codes[starts] >= 128), len(codes) - 1)
-    name = capital[np.minimum(starts + (codes[starts] >= 128), len(codes) - 1)] & ~opens & ~(capital[second] & (second < ends))
+    name = capital[np.minimum(starts + (codes[starts] >= 128), len(codes) - 1)] & ~(capital[second] & (second < ends))
     unit = np.zeros(len(starts), bool)
     after = np.flatnonzero(number[:-1] & ~number[1:]) + 1
     # A line may break between a number and its unit.
     unit[after] = np.isin(keys[after], _UNIT_KEYS) & ~_follows(_END[codes], starts, ends)[after] & (owner[after] == owner[after - 1])
-    return owner, keys, np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
+    return owner, keys, np.select([number, unit, name & ~opens, name & ~np.isin(keys, _OPENER_KEYS)], [NUMBER, UNIT, NAME, OPENING], np.uint64(0))
 
 
 def _follows(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -103,10 +113,17 @@ def _windows(texts: list[str], size: int) -> tuple[np.ndarray, list[np.ndarray],
     owner, words, kind = templates(texts)
     if len(words) < size:
         return np.empty(0, np.int64), [], np.empty((0, size), np.uint64), np.empty((0, size), np.uint64)
-    forms = [words, np.where((kind == NUMBER) | (kind == UNIT), kind, words), np.where(kind > 0, kind, words)]
+    named = np.where((kind > 0) & (kind != OPENING), kind, words)
+    forms = [words, np.where((kind == NUMBER) | (kind == UNIT), kind, words), named]
     inside = np.where(owner[:len(owner) - size + 1] == owner[size - 1:], owner[:len(owner) - size + 1], -1)
     parts = [np.lib.stride_tricks.sliding_window_view(x, size) for x in (words, kind)]
-    return inside, [mixed(window_keys(f, size)) for f in forms], *parts
+    keys = [mixed(window_keys(f, size)) for f in forms]
+    # In the last form a word's place in its sentence does not matter, only the word itself.
+    plain = np.concatenate([[0], np.cumsum(kind == 0)])
+    enough = plain[size:] - plain[:-size] >= PLAIN_WORDS
+    common = (kind == NAME) & np.isin(words, _OPENER_KEYS)
+    opened = np.where(common | (kind == 0), words, np.minimum(kind, NAME))
+    return inside, [*keys, np.where(enough, mixed(window_keys(opened, size)), keys[-1])], *parts
 
 
 def _hits(texts: pd.Series, sizes: list[int], present: np.ndarray):

@@ -134,6 +134,17 @@ def test_versions_of_one_question_are_judged_apart(spark):
     assert sorted(r.doc_id for r in templates.find_leaks(docs, items).collect()) == [1, 2]
 
 
+def test_names_that_open_questions_are_replaced(spark):
+    # Made-up questions.
+    items = spark.createDataFrame([
+        (1, "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have?"), (2, "Maria reads 12 pages every day"),
+        (3, "Who is the mayor of Springfield")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Anna has 5 apples. Anna buys 6 more apples. How many apples does Anna have?"), (2, "Question: Karl reads 20 pages every day."),
+        (3, "Anna has 5 apples. Karl buys 6 more apples. How many apples does Maria have?"), (4, "Quimby is the mayor of Springfield")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()) == [(1, 1), (2, 2)]
+
+
 def test_urls_by_rule_and_by_links(spark):
     good, bad = "https://good.example.com/x", "https://bad.example.net/es/1"
     pages = spark.createDataFrame([
