@@ -8,7 +8,8 @@ the documents, and a window is found if any form matches. The values must then f
 An occurrence is made of windows that lie about as far apart in the document as in the item, so a
 worksheet may hold several versions of one question.
 
-An item counts as leaked when enough of its windows are found with consistent slots. Items
+An item counts as leaked when enough of its windows are found with consistent slots, or when the
+document holds a long enough run of its words unchanged. Items
 shorter than a window use one window of their full length; items without words match nothing.
 NULL texts count as empty, NULL ids are kept as they are, repeated rows are judged once each.
 """
@@ -28,6 +29,7 @@ from entitylog.sources.tables import read_table
 
 WINDOW = 8
 LEAKED_SHARE = 0.6  # of an item's windows
+COPIED_WORDS = 13  # so many words in a row are a copy, however long the item is
 # Windows of the benchmark are also kept as a bit set of this fixed size, whatever the benchmark's size.
 FILTER_BITS = 1 << 25
 
@@ -186,6 +188,15 @@ def occurs(at: np.ndarray, place: np.ndarray, pairs: list[tuple[np.ndarray, np.n
     return False
 
 
+def longest_run(at: np.ndarray, place: np.ndarray) -> int:
+    """The most windows in a row that follow each other in both the document and the item."""
+    if not len(at):
+        return 0
+    order = np.lexsort((place, at - place))
+    starts = np.flatnonzero((np.diff((at - place)[order], prepend=0) != 0) | (np.diff(place[order], prepend=-2) != 1))
+    return int(np.diff(starts, append=len(at)).max())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", share: float = LEAKED_SHARE) -> DataFrame:
     """(key, item_id, share, verbatim) for every benchmark item found in a document."""
     wanted = cut(benchmark_windows(benchmark))
@@ -210,15 +221,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", share
     hits = matched.groupBy("row", "of", "item_id", "total", "size").agg(
         F.size(F.collect_set("place")).alias("windows"),
         F.size(F.collect_set(F.when(F.col("same"), F.col("place")))).alias("verbatim"),
-        F.collect_set(F.struct("at", "place", "pairs")).alias("hits"))
+        F.collect_set(F.struct("at", "place", "same", "pairs")).alias("hits"))
 
     @F.pandas_udf("boolean")
     def fitting(at: pd.Series, place: pd.Series, asked: pd.Series, given: pd.Series, total: pd.Series, size: pd.Series) -> pd.Series:
         return pd.Series([occurs(a, p, list(zip(x, y, strict=True)), share * n, n + s - 1) for a, p, x, y, n, s in zip(at, place, asked, given, total, size, strict=True)])
 
+    @F.pandas_udf("int")
+    def run(at: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series([longest_run(a, p) for a, p in zip(at, place, strict=True)], dtype="int32")
+
     values = [F.transform("hits", lambda h: h["pairs"]["asked"]), F.transform("hits", lambda h: h["pairs"]["given"])]
-    exact = F.col("verbatim") >= share * F.col("total")
-    judged = hits.where(F.col("windows") >= share * F.col("total")).withColumn("fits", fitting("hits.at", "hits.place", *values, "total", "size"))
+    copies = F.filter("hits", lambda h: h["same"])
+    enough, copied = F.col("windows") >= share * F.col("total"), F.col("verbatim") + F.col("size") > COPIED_WORDS
+    judged = hits.where(enough | copied).select(
+        "*", fitting("hits.at", "hits.place", *values, "total", "size").alias("fits"), run(copies["at"], copies["place"]).alias("run"))
+    exact = (F.col("verbatim") >= share * F.col("total")) | (F.col("run") + F.col("size") > COPIED_WORDS)
     return judged.where(exact | F.col("fits")).select(
         F.col("of").alias(key), "item_id", (F.col("windows") / F.col("total")).alias("share"), exact.alias("verbatim"))
 

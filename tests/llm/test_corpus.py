@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 
 from entitylog.llm import components, hosts, repeats, similarity, templates, warc
@@ -129,7 +130,7 @@ def test_versions_of_one_question_are_judged_apart(spark):
     items = spark.createDataFrame([(1, question.format("Tom", 12, "Tom"))], "item_id long, text string")
     peter, karl = question.format("Peter", 15, "Peter"), question.format("Karl", 20, "Karl")
     longer = karl.replace("each", "for each one")
-    mixed = question.format("Peter", 15, "Karl")
+    mixed = question.format("Peter", 15, "Karl").replace("7", "9")
     docs = spark.createDataFrame([(1, f"{peter}. {karl}."), (2, f"{peter}. Next. {longer}."), (3, f"{mixed}. {mixed}.")], "doc_id long, text string")
     assert sorted(r.doc_id for r in templates.find_leaks(docs, items).collect()) == [1, 2]
 
@@ -145,6 +146,15 @@ def test_names_that_open_questions_are_replaced(spark):
     assert sorted((r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()) == [(1, 1), (2, 2)]
 
 
+def test_long_runs_of_a_question_are_leaks(spark):
+    words = [f"{a}{b}" for a in ("ba", "de", "ki", "lo", "mu", "na") for b in "bcdfghklmn"][:59]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    parts = [words[:38], words[20:33], words[20:32], words[:12] + ["other"] + words[12:24]]
+    docs = spark.createDataFrame([(i, " ".join(["so", *part, "yes"])) for i, part in enumerate(parts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.verbatim) for r in templates.find_leaks(docs, items).collect()) == [(0, True), (1, True)]
+    assert templates.longest_run(np.array([4, 5, 6, 9, 0]), np.array([0, 1, 2, 5, 0])) == 3
+
+
 def test_urls_by_rule_and_by_links(spark):
     good, bad = "https://good.example.com/x", "https://bad.example.net/es/1"
     pages = spark.createDataFrame([
