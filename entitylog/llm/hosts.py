@@ -1,13 +1,14 @@
 """URL filter: fixed rules, and trust spread over the link graph for all other urls.
 
-Rules name a host and a path; the longest rule that fits a url decides. Hosts with more than half of
-their urls allowed by rules are trusted seeds, those with more than half blocked are blocked seeds. Personalised PageRank
-carries trust along links from the trusted seeds, and distrust against them from the blocked ones, so
-that a host linking to blocked hosts is distrusted. A host is blocked when its distrust outweighs its trust.
-
-Links are the absolute ones in a page; a host and its parent domain also count as linked both ways,
-since one owner runs them. A url that is NULL or lacks ``://`` has an empty host and is allowed;
-so are hosts that neither walk reaches. Repeated pages only add weight to their links.
+Rules name a host and a path; the longest rule that fits a url decides. Every host starts with trust for the share of
+its urls that rules allow, and with distrust for the share they block. Personalised PageRank
+carries trust along links, and distrust against them, so that a host linking to blocked hosts is distrusted.
+Both are measured against the same walk with every host's urls counted in full. A host is blocked when its
+distrust outweighs its trust and makes up enough of that full walk; a few blocked urls do not condemn their neighbours.
+
+Links are the absolute ones in a page. A host and its parent domain also count as linked both ways if both have pages
+and no other host lies right below that domain; domains with several hosts may be shared by unrelated owners. A url that
+is NULL or lacks ``://`` has an empty host and is allowed. Repeated pages only add weight to their links.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ DAMPING, ROUNDS = 0.85, 8
 ROUNDS_PER_WRITE = 4
 # Distrust must exceed this many times the trust.
 BLOCK_RATIO = 1.0
+# Distrust must reach this share of the full walk. A host that only links to one blocked host of its size has 0.46.
+LEAST_DISTRUST = 0.4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINKS = r"""(?i)\b(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'<>\s]+)"""
 
@@ -58,27 +61,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     linked = linked.select("a", F.translate("b", UPPER, LOWER).alias("b")).groupBy("a", "b").agg(F.count("*").cast("double").alias("weight"))
     hosts = pages.select("host").distinct()
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    family = hosts.select(F.col("host").alias("a"), parent.alias("b"), F.lit(1.0).alias("weight"))
+    single = hosts.groupBy(parent.alias("b")).agg(F.min("host").alias("a"), F.count("*").alias("n")).where("n = 1")
+    family = single.join(hosts.select(F.col("host").alias("b")), "b", "left_semi").select("a", "b", F.lit(1.0).alias("weight"))
     both = family.union(family.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     return linked.union(both).where("a <> b AND a <> '' AND b <> ''").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
 def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """(walk, host, score) of personalised PageRank; ``seeds`` has walk, host and score.
+    """(walk, host, score, full) of personalised PageRank from ``seeds`` with the same columns.
 
-    The walk ``trust`` follows links, the walk ``distrust`` goes against them.
+    The walk ``trust`` follows links, the walk ``distrust`` goes against them. ``score`` and ``full`` are carried alike.
     """
     ways = links.select(F.lit("trust").alias("walk"), "a", "b", "weight").union(
         links.select(F.lit("distrust").alias("walk"), F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     out = ways.groupBy("walk", "a").agg(F.sum("weight").alias("all"))
     steps = cut(ways.join(out, ["walk", "a"]).select("walk", F.col("a").alias("host"), "b", (damping * F.col("weight") / F.col("all")).alias("part")))
-    total = seeds.groupBy("walk").agg(F.sum("score").alias("all"))
-    start = cut(seeds.join(total, "walk").select("walk", "host", (F.col("score") / F.col("all")).alias("score")))
-    back = start.withColumn("score", (1 - damping) * F.col("score"))
+    start = cut(seeds.select("walk", "host", "score", "full"))
+    back = start.select("walk", "host", *[((1 - damping) * F.col(c)).alias(c) for c in ("score", "full")])
     scores = start
     for i in range(1, rounds + 1):
-        moved = scores.join(steps, ["walk", "host"]).select("walk", F.col("b").alias("host"), (F.col("score") * F.col("part")).alias("score"))
-        scores = moved.union(back).groupBy("walk", "host").agg(F.sum("score").alias("score"))
+        moved = scores.join(steps, ["walk", "host"]).select("walk", F.col("b").alias("host"), *[(F.col(c) * F.col("part")).alias(c) for c in ("score", "full")])
+        scores = moved.union(back).groupBy("walk", "host").agg(F.sum("score").alias("score"), F.sum("full").alias("full"))
         if i % ROUNDS_PER_WRITE == 0:
             scores = cut(scores)
     return scores
@@ -90,15 +93,17 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, ra
     parsed = parsed.withColumn("r", matching_rule(F.col("host"), F.col("path"), rules or RULES))
     judged = parsed.groupBy("host").agg(
         F.count("*").alias("n"), F.count_if(F.col("r.verdict") == "allow").alias("allowed"), F.count_if(F.col("r.verdict") == "block").alias("blocked"))
-    walk = F.when(F.col("allowed") * 2 > F.col("n"), "trust").when(F.col("blocked") * 2 > F.col("n"), "distrust")
-    # A seed starts with the logarithm of its pages, so that one large host does not drown the rest.
-    seeds = judged.select(walk.alias("walk"), "host", F.log1p("n").alias("score")).where("walk IS NOT NULL")
-    scores = spread(host_links(parsed), seeds)
+    # A host starts with the logarithm of its pages, so that one large host does not drown the rest.
+    full = F.log1p("n")
+    seeds = [judged.select(F.lit(walk).alias("walk"), "host", (full * F.col(c) / F.col("n")).alias("score"), full.alias("full"))
+             for walk, c in (("trust", "allowed"), ("distrust", "blocked"))]
+    scores = spread(host_links(parsed), seeds[0].union(seeds[1]))
+    part = F.col("score") / F.col("full")
     hosts = scores.groupBy("host").agg(
-        F.sum(F.when(F.col("walk") == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("walk") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"))
+        F.sum(F.when(F.col("walk") == "trust", part).otherwise(0.0)).alias("trust"),
+        F.sum(F.when(F.col("walk") == "distrust", part).otherwise(0.0)).alias("distrust"))
     found = parsed.drop("html").join(cut(hosts), "host", "left")
-    by_host = F.when(F.col("distrust") > ratio * F.col("trust"), "block").otherwise("allow")
+    by_host = F.when((F.col("distrust") > ratio * F.col("trust")) & (F.col("distrust") >= LEAST_DISTRUST), "block").otherwise("allow")
     return found.select("page_id", "host", "path", F.col("r.rule").alias("rule"), F.coalesce("r.verdict", by_host).alias("verdict"), "trust", "distrust")
 
 

@@ -168,6 +168,14 @@ def test_urls_by_rule_and_by_links(spark):
         5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("www.example.com", "/en/1", "www.example.com/en/", "allow")}
 
 
+def test_one_blocked_page_condemns_no_other_hosts(spark):
+    urls = ["http://tiny.example.net/es/1", *[f"http://h{i}.example.net/{lang}/1" for i in range(5) for lang in ("en", "de", "en", "es")],
+            "http://bad.example.net/en/1", *["http://bad.example.net/fr/1"] * 3]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    free = hosts.filter_urls(pages).where("rule IS NULL").collect()
+    assert {(r.host, r.verdict) for r in free} == {(f"h{i}.example.net", "allow") for i in range(5)} | {("bad.example.net", "block")}
+
+
 def test_archives_round_trip_and_filter(spark):
     warc.register(spark)
     long = "ü" * 800
