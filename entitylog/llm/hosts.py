@@ -27,8 +27,10 @@ RULES = [
     ("block", "net/es/"),
     ("block", "net/fr/"),
 ]
-DAMPING, ROUNDS = 0.85, 8
+DAMPING = 0.85
 ROUNDS_PER_WRITE = 4
+# The walks end when the scores change by less than this share of their sum between two writes.
+TOLERANCE = 1e-4
 # Distrust must exceed this many times the trust.
 BLOCK_RATIO = 1.0
 # Distrust must reach this share of the full walk. A host that only links to one blocked host of its size has 0.46.
@@ -67,7 +69,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.union(both).where("a <> b AND a <> '' AND b <> ''").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """(walk, host, score, full) of personalised PageRank from ``seeds`` with the same columns.
 
     The walk ``trust`` follows links, the walk ``distrust`` goes against them. ``score`` and ``full`` are carried alike.
@@ -78,12 +80,16 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds:
     steps = cut(ways.join(out, ["walk", "a"]).select("walk", F.col("a").alias("host"), "b", (damping * F.col("weight") / F.col("all")).alias("part")))
     start = cut(seeds.select("walk", "host", "score", "full"))
     back = start.select("walk", "host", *[((1 - damping) * F.col(c)).alias(c) for c in ("score", "full")])
-    scores = start
-    for i in range(1, rounds + 1):
-        moved = scores.join(steps, ["walk", "host"]).select("walk", F.col("b").alias("host"), *[(F.col(c) * F.col("part")).alias(c) for c in ("score", "full")])
-        scores = moved.union(back).groupBy("walk", "host").agg(F.sum("score").alias("score"), F.sum("full").alias("full"))
-        if i % ROUNDS_PER_WRITE == 0:
-            scores = cut(scores)
+    total = start.agg(F.sum("full")).first()[0] or 0.0
+    scores, change = start, None
+    while change is None or change > tolerance * total:
+        before = scores.select("walk", "host", (-F.col("score")).alias("score"), (-F.col("full")).alias("full"))
+        for _ in range(ROUNDS_PER_WRITE):
+            moved = scores.join(steps, ["walk", "host"]).select("walk", F.col("b").alias("host"), *[(F.col(c) * F.col("part")).alias(c) for c in ("score", "full")])
+            scores = moved.union(back).groupBy("walk", "host").agg(F.sum("score").alias("score"), F.sum("full").alias("full"))
+        scores = cut(scores)
+        changes = scores.union(before).groupBy("walk", "host").agg((F.abs(F.sum("score")) + F.abs(F.sum("full"))).alias("change"))
+        change = changes.agg(F.sum("change")).first()[0] or 0.0
     return scores
 
 

@@ -176,6 +176,13 @@ def test_one_blocked_page_condemns_no_other_hosts(spark):
     assert {(r.host, r.verdict) for r in free} == {(f"h{i}.example.net", "allow") for i in range(5)} | {("bad.example.net", "block")}
 
 
+def test_trust_reaches_hosts_many_links_away(spark):
+    names = ["start.example.com", *[f"h{i}.example.org" for i in range(12)]]
+    pages = spark.createDataFrame([
+        (i, f"http://{a}/", f"<a href='http://{b}/'>") for i, (a, b) in enumerate(zip(names, [*names[1:], ""], strict=True))], "page_id long, url string, html string")
+    assert all(r.trust > 0 for r in hosts.filter_urls(pages).collect())
+
+
 def test_archives_round_trip_and_filter(spark):
     warc.register(spark)
     long = "ü" * 800
