@@ -21,7 +21,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from math import exp, log1p
+from math import exp
+from math import log as log_of
 
 import pandas as pd
 import pyarrow as pa
@@ -48,51 +49,70 @@ class Pieces:
     end: float
 
     @cached_property
-    def starts(self) -> dict[str, float | None]:
-        """Every piece with its logarithm, and every beginning of a piece that is none itself with None."""
-        return {p[:i]: None for p in self.logs for i in range(1, len(p))} | self.logs
-
-    def log_probability(self, word: str) -> float:
-        """The sum over all segmentations of the marked word."""
-        return self._forward(MARK + word)[0][-1]
-
-    def _forward(self, word: str) -> tuple[list[float], list[list[float]], list[list[int]]]:
-        """For every place in the word: the logarithm of all ways up to it, and the last pieces' parts in it with their starts."""
-        look_up, size = self.starts.get, len(word)
-        sums, ways, starts = [0.0], [[] for _ in range(size + 1)], [[] for _ in range(size + 1)]
-        for start in range(size):
-            before = sums[start]
-            for stop in range(start + 1, size + 1):
-                log = look_up(word[start:stop], False)
+    def endings(self) -> dict[str, float | None]:
+        """Every piece with its logarithm, and every ending of a piece that is none itself with None."""
+        return {p[i:]: None for p in self.logs for i in range(1, len(p))} | self.logs
+
+
+class Walk:
+    """Forward sums over the segmentations of marked words, one word after the other.
+
+    A sum depends on what stands before it alone, so a word takes over the sums of the beginning it shares with the word
+    before. Sorted words therefore cost one step per new beginning. With ``counting``, the expected uses of every piece are
+    gathered in ``pieces`` and ``raw``; uses within a shared beginning are handed on once, when the walk leaves it.
+    """
+
+    def __init__(self, model: Pieces, counting: bool = False):
+        self.model, self.word, self.sums = model, "", [0.0]
+        # For every place: the last pieces on the ways to it, as (logarithm of all ways through the piece, start, piece).
+        self.ways: list[list[tuple[float, int, str]]] = [[]]
+        self.share = [0.0]
+        self.pieces, self.raw = dict.fromkeys(model.logs, 0.0) if counting else {}, [0.0] * 256
+
+    def to(self, word: str, times: int = 0) -> float:
+        """The logarithm of the word's probability; ``times`` are its uses to count."""
+        word, same = MARK + word, 0
+        for old, new in zip(self.word, word):
+            if old != new:
+                break
+            same += 1
+        self.leave(same)
+        sums, look_up = self.sums, self.model.endings.get
+        for stop in range(same + 1, len(word) + 1):
+            here = []
+            for start in range(stop - 1, -1, -1):
+                piece = word[start:stop]
+                log = look_up(piece, False)
                 if log:
-                    ways[stop].append(before + log)
-                    starts[stop].append(start)
+                    here.append((sums[start] + log, start, piece))
                 elif log is False:
                     break
-            if not starts[start + 1] or starts[start + 1][-1] != start:  # no piece for this character
-                ways[start + 1].append(before + sum(self.raw[b] for b in word[start].encode("utf-8", "replace")))
-                starts[start + 1].append(start)
-            here = ways[start + 1]
-            most = max(here)
-            sums.append(most if len(here) == 1 else most + log1p(sum([exp(way - most) for way in here]) - 1))
-        return sums, ways, starts
-
-    def expect(self, word: str, times: int, pieces: dict[str, float], raw: list[float]) -> None:
-        """Add how often each piece is expected in ``times`` uses of the word."""
-        word = MARK + word
-        sums, ways, starts = self._forward(word)
-        share = [0.0] * len(word) + [float(times)]
-        for stop in range(len(word), 0, -1):
-            whole, norm = share[stop], sums[stop]
-            for start, way in zip(starts[stop], ways[stop]):
-                part = whole * exp(way - norm)
-                share[start] += part
-                piece = word[start:stop]
-                if piece in pieces:
-                    pieces[piece] += part
+            if not here or here[0][1] != stop - 1:  # no piece for this character
+                here.append((sums[stop - 1] + sum(self.model.raw[b] for b in word[stop - 1].encode("utf-8", "replace")), stop - 1, ""))
+            if len(here) == 1:
+                sums.append(here[0][0])
+            else:
+                most = max(here)[0]
+                sums.append(most + log_of(sum([exp(way[0] - most) for way in here])))
+            self.ways.append(here)
+            self.share.append(0.0)
+        self.word = word
+        self.share[-1] += times
+        return sums[-1]
+
+    def leave(self, kept: int = 0) -> None:
+        """Go back to the first ``kept`` characters and hand on the uses counted behind them."""
+        for stop in range(len(self.word), kept, -1):
+            uses, norm, ways = self.share.pop(), self.sums.pop(), self.ways.pop()
+            for way, start, piece in ways if uses else ():
+                part = uses * exp(way - norm)
+                self.share[start] += part
+                if piece:
+                    self.pieces[piece] += part
                 else:
-                    for b in piece.encode("utf-8", "replace"):
-                        raw[b] += part
+                    for b in self.word[start].encode("utf-8", "replace"):
+                        self.raw[b] += part
+        self.word = self.word[:kept]
 
 
 @lru_cache(maxsize=2)
@@ -126,11 +146,12 @@ def refit(model: Pieces, prior: Pieces, words: DataFrame, texts: int) -> Pieces:
     pieces_schema = pa.schema({"piece": pa.string(), "code": pa.int64(), "uses": pa.float64()})
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, raw = dict.fromkeys(model.logs, 0.0), [0.0] * 256
+        walk = Walk(model, counting=True)
         for batch in batches:
             for word, times in zip(batch["word"].to_pylist(), batch["learned"].to_pylist(), strict=True):
-                model.expect(word, times, pieces, raw)
-        used = [(piece, -1, uses) for piece, uses in pieces.items() if uses] + [(None, b, uses) for b, uses in enumerate(raw) if uses]
+                walk.to(word, times)
+        walk.leave()
+        used = [(piece, -1, uses) for piece, uses in walk.pieces.items() if uses] + [(None, b, uses) for b, uses in enumerate(walk.raw) if uses]
         yield pa.RecordBatch.from_pylist([dict(zip(("piece", "code", "uses"), row, strict=True)) for row in used], pieces_schema)
 
     uses = words.where("learned > 0").select("word", "learned").mapInArrow(compute, "piece string, code long, uses double")
@@ -192,7 +213,7 @@ def score_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     spark, path = docs.sparkSession, path or vocabulary_path()
     docs = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
     texts = docs.where("not held_out").count()
-    words = cut(count_words(docs, F.col("held_out")))
+    words = cut(count_words(docs, F.col("held_out")).sortWithinPartitions("word"))
     facts = words.agg(F.sum("learned"), F.count_if(F.col("learned") > 0), F.sum("uses")).first()
     tokens, distinct, uses = (facts[0] or 0) + texts, facts[1] + bool(texts), facts[2] or 0
     prior = vocabulary(path)
@@ -202,7 +223,8 @@ def score_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
 
     @F.pandas_udf("double")
     def log_probability(column: pd.Series) -> pd.Series:
-        return pd.Series([model.log_probability(w) / LN10 for w in column], dtype=float)
+        walk = Walk(model)
+        return pd.Series([walk.to(w) / LN10 for w in column], dtype=float)
 
     def base(count: Column | float) -> Column:
         return F.log10((F.lit(count) + 0.5) / (tokens + 0.5 * (distinct + 1)))

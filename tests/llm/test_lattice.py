@@ -31,19 +31,21 @@ def _segmentations(model: Pieces, word: str) -> list[tuple[list[str], float]]:
     return out
 
 
-@pytest.mark.parametrize("word", ["a", "abab", "babababab", "aéb", "é", "xx", "abxab"])
-def test_sum_over_all_segmentations(tiny, word):
-    ways = _segmentations(tiny, MARK + word)
-    total = sum(math.exp(log) for _, log in ways)
-    assert math.isclose(tiny.log_probability(word), math.log(total), rel_tol=1e-12)
-    want, wanted_bytes = Counter(), Counter()
-    for pieces, log in ways:
-        for piece in pieces:
-            (want if piece in tiny.logs else wanted_bytes)[piece] += 3 * math.exp(log) / total
-    found, raw = dict.fromkeys(tiny.logs, 0.0), [0.0] * 256
-    tiny.expect(word, 3, found, raw)
-    assert all(math.isclose(found[p], want[p], abs_tol=1e-12) for p in tiny.logs)
-    assert math.isclose(sum(raw), sum(n * len(p.encode()) for p, n in wanted_bytes.items()), abs_tol=1e-12)
+WORDS = ["a", "abab", "babababab", "aéb", "é", "xx", "abxab", "abxa", "abxab", ""]
+
+
+def test_sum_over_all_segmentations(tiny):
+    want, wanted_bytes, walk = Counter(), Counter(), lattice.Walk(tiny, counting=True)
+    for word in WORDS:
+        ways = _segmentations(tiny, MARK + word)
+        total = sum(math.exp(log) for _, log in ways)
+        assert math.isclose(walk.to(word, 3), math.log(total), rel_tol=1e-12)
+        for pieces, log in ways:
+            for piece in pieces:
+                (want if piece in tiny.logs else wanted_bytes)[piece] += 3 * math.exp(log) / total
+    walk.leave()
+    assert all(math.isclose(walk.pieces[p], want[p], abs_tol=1e-12) for p in tiny.logs)
+    assert math.isclose(sum(walk.raw), sum(n * len(p.encode()) for p, n in wanted_bytes.items()), abs_tol=1e-12)
 
 
 def _texts() -> list[tuple]:
@@ -76,6 +78,6 @@ def test_learning_raises_the_score_of_held_out_texts(spark):
     found = lattice.score_texts(spark.createDataFrame(texts, "doc_id long, text string")).where("held_out").collect()
     assert found
     for r in found:
-        before = (sum(prior.log_probability(w) for w in texts[r.doc_id][1].split()) + prior.end) / lattice.LN10
+        before = (sum(lattice.Walk(prior).to(w) for w in texts[r.doc_id][1].split()) + prior.end) / lattice.LN10
         assert r.score > before
     assert lattice.score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
