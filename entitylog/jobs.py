@@ -38,6 +38,8 @@ from entitylog.sources.tables import read_table
 AS_OF = "2024-07-01 00:00:00"
 CHANGED_SINCE = "2024-12-01 00:00:00"
 EXPIRE_BEFORE = "2024-07-01 00:00:00"
+WINDOW = ("2024-06-03 00:00:00", "2024-06-10 00:00:00")
+COMPARED_MOMENTS = ("2024-07-01", "2024-10-01")
 SCANNED_TYPE = "ad_stat"
 AD_TYPES = ("ad-stat", "ad_stat", "Ad_stat")
 TICKET_VIEW = "brv_ticket"
@@ -431,6 +433,16 @@ def scan_entity_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.scan_type(SCANNED_TYPE)
 
 
+def scan_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One week of versions of all types, read from a log kept in time order and loaded in two batches."""
+    store = _store(spark, "window")
+    # Rows of the second batch are no newer than those of the first.
+    late = F.pmod(F.xxhash64("entity_href"), F.lit(2)) == 1
+    for batch in (~late, late):
+        store.append(_log(spark, data_dir).where(batch))
+    return store.scan_window(*WINDOW)
+
+
 def _restored_store(spark: SparkSession, data_dir: str, name: str) -> EntityStore:
     store = _store(spark, name)
     store.restore_objects(read_table(spark, data_dir, "catalog_objects"))
@@ -504,6 +516,16 @@ def run_store_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.sql(query)
 
 
+def query_views_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's SQL that compares the ticket view at two moments: how many tickets went from which status to which."""
+    store = _restored_store(spark, data_dir, "moments")
+    store.create_moment_functions()
+    then, now = (f"brv_ticket_as_of(TIMESTAMP '{moment}')" for moment in COMPARED_MOMENTS)
+    return store.sql(
+        "SELECT t.entity_href IS NOT NULL AS existed, t.status AS status_then, n.status AS status_now, count(*) AS tickets "
+        f"FROM {now} n LEFT JOIN {then} t ON t.entity_href = n.entity_href GROUP BY ALL")
+
+
 def export_log_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-copy the log into a warehouse table (here a Parquet table under the work folder)."""
     target = work_dir(spark, "warehouse") + "/entity_log"

@@ -2,86 +2,73 @@
 
 A window partitioned by entity sends all of an entity's rows to one task.
 When one entity holds a large share of the log, that task is the whole job.
-For ordered windows whose order starts with a time column, an entity can be
-cut into consecutive time slices: every row of an earlier slice precedes
+An entity can be cut into consecutive slices of the window's order: every row of an earlier slice precedes
 every row of a later one, so each slice can be windowed on its own and the
 few values that cross slice borders (row offsets, the next slice's first
 time, a running maximum) come from a small per-slice summary.
 
+Slices are cut where a sample of the entity's rows says, by as many columns of the order as
+the caller names. So also rows that share one time spread over several tasks.
+
 Only entities with more than ``hot_rows`` rows are sliced; everything else
-has a NULL slice and is windowed exactly as before. The hot-entity list has at
-most ``total_rows / hot_rows`` rows, and the slice summary at most
-``total_rows / slice_rows`` rows per hot entity, so both are small; they are
-broadcast after a size check.
+has a NULL slice and is windowed exactly as before. There are at most
+``total_rows / hot_rows`` hot entities with at most ``total_rows / slice_rows`` slices
+together, and their list is broadcast after a size check.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitylog.plans.sizing import broadcast_if_small
+from entitylog.session import checkpointed
 
 SLICE = "_slice"
 # Entities above this many rows are sliced; slices aim at this many rows each.
 HOT_ROWS = 2_000_000
 SLICE_ROWS = 500_000
-MAX_BROADCAST_ROWS = 1_000_000
+# The most slices of one entity, and the sampled rows for each.
+MAX_SLICES = 256
+SAMPLED_PER_SLICE = 20
+MAX_BROADCAST_ROWS = 100_000
 
 
-def hot_entities(df: DataFrame, key: list[str], time_col: str, hot_rows: int, slice_rows: int) -> DataFrame:
-    """Entities estimated to have more than ``hot_rows`` rows, with their slice width.
+def hot_entities(df: DataFrame, key: list[str], order: Sequence[Column], hot_rows: int, slice_rows: int) -> DataFrame | None:
+    """Entities estimated to have more than ``hot_rows`` rows, with the places to cut them; None without any.
 
     Counts come from a Bernoulli sample that keeps about a thousand rows of an
     entity at the threshold, so finding hot entities costs a scan, not a
-    shuffle of the data. The estimate only decides which entities are
-    sliced; results are the same either way.
+    shuffle of the data. The estimates only decide which entities are
+    sliced and where; results are the same either way. Cuts are kept in the
+    shared checkpoint folder, so a task that runs again cuts at the same places.
     """
     fraction = min(1.0, 1000.0 / hot_rows)
     sampled = df.sample(fraction=fraction, seed=17) if fraction < 1.0 else df
-    micros = F.unix_micros(time_col)
-    stats = sampled.groupBy(*key).agg(
-        (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"), F.min(micros).alias("_t0"), F.max(micros).alias("_t1")
-    )
-    slices = F.ceil(F.col("_n") / F.lit(slice_rows))
-    return stats.where(F.col("_n") > hot_rows).select(
-        *key,
-        # Slices are measured from a time before any row, so the sampled minimum need not be the true one.
-        F.lit(0).cast("long").alias("_t0"),
-        F.greatest(F.lit(1).cast("long"), F.ceil((F.col("_t1") - F.col("_t0") + 1) / slices).cast("long")).alias(
-            "_width"
-        ),
-    )
-
-
-def add_slices(
-    df: DataFrame,
-    key: list[str],
-    time_col: str,
-    hot_rows: int = HOT_ROWS,
-    slice_rows: int = SLICE_ROWS,
-    probe: DataFrame | None = None,
-) -> tuple[DataFrame, bool]:
-    """Add ``_slice``: NULL for ordinary entities, a time slice number for hot ones.
-
-    Slices of a hot entity have equal time width, chosen from its estimated
-    row count and time span so that an evenly spread entity gets about
-    ``slice_rows`` rows per slice. Hot entities are looked for in ``probe``
-    (default ``df``), which may be a cheaper frame with the same keys, such
-    as the raw log before deduplication. Returns the frame and whether any
-    entity was sliced; without hot entities the frame only gets a NULL slice.
+    counts = sampled.groupBy(*key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_n")).where(F.col("_n") > hot_rows)
+    hot = checkpointed(counts.withColumn("_slices", F.least(F.ceil(F.col("_n") / slice_rows), F.lit(MAX_SLICES)).cast("int")))
+    if hot.isEmpty():
+        return None
+    drawn = df.join(broadcast_if_small(hot, MAX_BROADCAST_ROWS), key).where(
+        F.rand(23) < SAMPLED_PER_SLICE * F.col("_slices") / F.col("_n"))
+    places = drawn.groupBy(*key, "_slices").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_rows"))
+    cuts = F.expr("transform(sequence(1, greatest(_slices - 1, 1)), i -> _rows[cast(floor(i * size(_rows) / greatest(_slices, 2)) AS int)])")
+    return checkpointed(places.select(*key, cuts.alias("_cuts")))
+
+
+def add_slices(df: DataFrame, key: list[str], order: Sequence[Column], hot: DataFrame | None) -> DataFrame:
+    """Add ``_slice``: NULL for ordinary entities, a slice number for those in ``hot`` (:func:`hot_entities`).
+
+    ``order`` gives the leading columns of the window's order, or values that never fall along it.
+    Rows equal in them share a slice.
     """
-    source = probe if probe is not None else df
-    hot = hot_entities(source, key, time_col, hot_rows, slice_rows).cache()
-    n_hot = hot.count()
-    if n_hot == 0:
-        hot.unpersist()
-        return df.withColumn(SLICE, F.lit(None).cast("long")), False
-    side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_ROWS else hot
-    joined = df.join(side, key, "left")
-    micros = F.unix_micros(time_col)
-    slice_no = F.when(F.col("_width").isNotNull(), F.floor((micros - F.col("_t0")) / F.col("_width")).cast("long"))
-    return joined.withColumn(SLICE, slice_no).drop("_t0", "_width"), True
+    if hot is None:
+        return df.withColumn(SLICE, F.lit(None).cast("long"))
+    joined = df.join(broadcast_if_small(hot, MAX_BROADCAST_ROWS), key, "left").withColumn("_at", F.struct(*order))
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col("_at"))).cast("long")
+    return joined.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), passed)).drop("_cuts", "_at")
 
 
 def slice_summary(df: DataFrame, key: list[str], aggs: list[Column]) -> DataFrame:
@@ -89,9 +76,9 @@ def slice_summary(df: DataFrame, key: list[str], aggs: list[Column]) -> DataFram
     return df.where(F.col(SLICE).isNotNull()).groupBy(*key, SLICE).agg(*aggs)
 
 
-def attach(df: DataFrame, summary: DataFrame, key: list[str], most: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join per-slice carry values back to the rows (left join on entity and slice), broadcast up to ``most`` rows."""
-    return df.join(broadcast_if_small(summary, most), [*key, SLICE], "left")
+def attach(df: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
+    """Join per-slice carry values back to the rows (left join on entity and slice, by which the rows are already dealt)."""
+    return df.join(summary, [*key, SLICE], "left")
 
 
 def slice_window(key: list[str]) -> Window:

@@ -24,8 +24,8 @@ from entitylog.plans.sizing import broadcast_if_small
 
 # Merges broadcast the keys a batch touches up to this many entities.
 MAX_BROADCAST_KEYS = 1_000_000
-# Slice summaries that carry whole payloads are broadcast up to this many rows.
-MAX_BROADCAST_PAYLOADS = 5_000
+# Hot entities are cut by time and this many characters of the payload.
+CUT_CHARACTERS = 256
 
 ENTITY_KEY = ("entity_type", "entity_href")
 # Fields that decide which version is newer, most significant first.
@@ -120,26 +120,23 @@ def version_history(
 
     Versions run oldest first; ``valid_to`` is the next version's moment, NULL
     for the newest, which is flagged ``is_latest``. Entities with more than
-    ``hot_rows`` versions are numbered in time slices (:mod:`skew`), so no
-    task holds a hot entity's whole history. ``previous`` adds the column
+    ``hot_rows`` versions are numbered in slices (:mod:`skew`), so no
+    task holds a hot entity's whole history, also if all its versions have one time. ``previous`` adds the column
     ``previous_data``, the payload of the version before.
     """
     key = list(ENTITY_KEY)
-    hot = skew.hot_entities(log.select(*key, "event_moment"), key, "event_moment", hot_rows, slice_rows)
-    if hot.limit(1).count() == 0:
-        # No hot entity: one shuffle by entity serves both the deduplication
-        # (hash partitioning on a subset of its keys) and the window.
-        distinct = envelope(log).repartition(*key).distinct()
-        sliced, any_hot = distinct.withColumn(skew.SLICE, F.lit(None).cast("long")), False
-    else:
-        sliced, any_hot = skew.add_slices(
-            collapse_replays(log), key, "event_moment", hot_rows, slice_rows, probe=log.select(*key, "event_moment")
-        )
+    # The beginning of a text never falls along the order of whole texts.
+    order = [F.col("event_moment"), F.substring("entity_data", 1, CUT_CHARACTERS)]
+    hot = skew.hot_entities(log, key, order, hot_rows, slice_rows)
+    # Without hot entities, one shuffle by entity serves both the deduplication
+    # (hash partitioning on a subset of its keys) and the window.
+    distinct = envelope(log).repartition(*key).distinct() if hot is None else collapse_replays(log)
+    sliced = skew.add_slices(distinct, key, order, hot)
     w = skew.slice_window(key).orderBy(*version_asc())
     hist = sliced.withColumn("_rn", F.row_number().over(w)).withColumn("_next", F.lead("event_moment").over(w))
     if previous:
         hist = hist.withColumn("_before", F.lag("entity_data").over(w))
-    if any_hot:
+    if hot is not None:
         newest = [F.max(F.struct(*VERSION_ORDER)).alias("_newest")] if previous else []
         summary = skew.slice_summary(
             sliced, key, [F.count(F.lit(1)).alias("_cnt"), F.min("event_moment").alias("_first"), *newest]
@@ -153,7 +150,7 @@ def version_history(
             F.lead(skew.SLICE).over(by_slice).isNull().alias("_last_slice"),
             *[F.lag("_newest").over(by_slice)["entity_data"].alias("_carried") for _ in newest],
         )
-        hist = skew.attach(hist, carry, key, MAX_BROADCAST_PAYLOADS if previous else skew.MAX_BROADCAST_ROWS)
+        hist = skew.attach(hist, carry, key)
     else:
         hist = hist.select(
             "*",

@@ -8,7 +8,9 @@ All objects live in one catalog namespace (a Spark database):
   table partitioned by ``partition_entity_type``, the type bucket
   (:func:`entitylog.functions.hashing.type_bucket`). The bucket bounds the
   directory count at 4000 and keeps arbitrary type text out of paths; a read
-  of one type prunes to one directory.
+  of one type prunes to one directory. Every file is sorted by time, with times that
+  Parquet keeps statistics for, so a read of a time span skips the pages outside it. Bloom filters
+  on the href let a lookup of single entities skip the files without them.
 * ``brv_<type>`` — a catalog view per entity type: the latest version of each
   entity, with the payload keys discovered at creation as text columns. The
   view is SQL over the log table, so it sees later appends; its columns stay
@@ -45,6 +47,10 @@ ENVELOPE_SCHEMA = StructType(
         StructField("event_moment", TimestampType()),
     ]
 )
+# Parquet writer settings of the log, kept with the table so that every append uses them.
+LOG_OPTIONS = {"parquet.bloom.filter.enabled#entity_href": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+# A lookup names up to this many entities in its filters; more are joined.
+MAX_NAMED_ENTITIES = 10_000
 LOG_SCHEMA = StructType(ENVELOPE_SCHEMA.fields + [StructField(BUCKET_COLUMN, LongType())])
 
 
@@ -53,9 +59,16 @@ def with_bucket(df: DataFrame) -> DataFrame:
     return with_type_bucket(envelope(df), BUCKET_COLUMN).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
 
 
-def entity_view_sql(log_table: str, entity_type: str, keys: list[str], columns: list[str]) -> str:
+def in_time_order(rows: DataFrame) -> DataFrame:
+    """Log rows gathered by bucket, each file in the order of time."""
+    return rows.hint("rebalance", BUCKET_COLUMN).sortWithinPartitions(BUCKET_COLUMN, "event_moment", "entity_href")
+
+
+def entity_view_sql(log_table: str, entity_type: str, keys: list[str], columns: list[str], until: str = "") -> str:
     """SQL of an entity view: latest version per href, payload keys as text columns.
 
+    ``until`` is SQL for a moment; versions after it are ignored.
+
     The type's bucket is a literal, so the scan prunes to one directory; the
     type equality then drops other types sharing that bucket. The payload is
     parsed once per winning row, after the newest version is chosen.
@@ -67,10 +80,10 @@ def entity_view_sql(log_table: str, entity_type: str, keys: list[str], columns:
     select_payload = (",\n  " + payload_cols) if keys else ""
     return f"""
 SELECT entity_href, entity_id, event_moment{select_payload}
-FROM {_latest_of_type_sql(log_table, entity_type)}"""
+FROM {_latest_of_type_sql(log_table, entity_type, until)}"""
 
 
-def _latest_of_type_sql(log_table: str, entity_type: str) -> str:
+def _latest_of_type_sql(log_table: str, entity_type: str, until: str = "") -> str:
     """Latest version per href of one type, with its payload as the map ``p``."""
     return f"""(
   SELECT entity_href, w.entity_id AS entity_id, w.event_moment AS event_moment,
@@ -78,7 +91,7 @@ def _latest_of_type_sql(log_table: str, entity_type: str) -> str:
   FROM (
     SELECT entity_href, max(struct(event_moment, entity_data, entity_id)) AS w
     FROM {log_table}
-    WHERE {BUCKET_COLUMN} = {bucket_of(entity_type)} AND entity_type = {sql_string(entity_type)}
+    WHERE {BUCKET_COLUMN} = {bucket_of(entity_type)} AND entity_type = {sql_string(entity_type)}{f" AND event_moment <= {until}" if until else ""}
     GROUP BY entity_href
   )
 )"""
@@ -112,6 +125,8 @@ def keys_for_columns(columns: list[str]) -> list[str]:
     return keys
 
 
+# The table function that shows a view at a moment is named after the view.
+MOMENT_SUFFIX = "_as_of"
 # View property that holds the exact entity type.
 TYPE_PROPERTY = "entitylog.type"
 
@@ -130,6 +145,8 @@ class EntityStore:
         # The catalog keeps names in lower case; these are the names as a listing wrote them.
         self._written: dict[str, str] = {}
         self._unlisted: set[str] = set()
+        # Times in the default format have no statistics, so no read could skip by them.
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # The namespace's own folder lives under the store root, on shared storage.
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {sql_ident(namespace)} LOCATION {sql_string(self.root + '/_namespace')}"
@@ -152,18 +169,18 @@ class EntityStore:
 
         No deduplication, update or delete: the log keeps every row. Rows are
         rebalanced by bucket before the write, so each bucket directory gets
-        few, large files; adaptive execution splits a hot bucket over several
+        few, large files, sorted by time; adaptive execution splits a hot bucket over several
         tasks instead of one. An empty batch adds nothing. The row count is
         observed during the write itself, with no extra pass over the batch.
         """
         observed = Observation("append")
-        rows = with_bucket(batch).observe(observed, F.count(F.lit(1)).alias("rows")).hint("rebalance", BUCKET_COLUMN)
+        rows = in_time_order(with_bucket(batch).observe(observed, F.count(F.lit(1)).alias("rows")))
         if self.exists(LOG_TABLE):
             # Unlike saveAsTable, this leaves buckets in the folders that an expiry moved them to.
             rows.write.insertInto(self.log_table)
         else:
             location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
-            rows.write.format("parquet").partitionBy(BUCKET_COLUMN).option("path", location).saveAsTable(self.log_table)
+            rows.write.format("parquet").options(**LOG_OPTIONS).partitionBy(BUCKET_COLUMN).option("path", location).saveAsTable(self.log_table)
         self.spark.catalog.refreshTable(self.log_table)
         return int(observed.get.get("rows", 0))
 
@@ -181,7 +198,7 @@ class EntityStore:
         folder = next((str(s.getPath()) for s in self._list(pending) if self._list(f"{s.getPath()}/_SUCCESS")), None)
         if folder is None:
             folder = f"{pending}/{uuid.uuid4().hex}"
-            with_bucket(batch).hint("rebalance", BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(folder)
+            in_time_order(with_bucket(batch)).write.format("parquet").options(**LOG_OPTIONS).partitionBy(BUCKET_COLUMN).save(folder)
         self._move_into_log(folder)
 
     def _list(self, path: str) -> list:
@@ -223,7 +240,8 @@ class EntityStore:
             return
         names = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.log_table}").collect()]
         location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
-        without_expired(self.log(), cutoff).hint("rebalance", BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(location)
+        kept = in_time_order(without_expired(self.log(), cutoff))
+        kept.write.format("parquet").options(**LOG_OPTIONS).partitionBy(BUCKET_COLUMN).save(location)
         # No entity disappears, so every bucket that held rows has a new folder.
         written = {s.getPath().getName().partition("=")[2] for s in self._list(location)}
         self._switch_partitions(LOG_TABLE, location, [int(n) for n in names if n in written and n.isdigit()])
@@ -261,6 +279,29 @@ class EntityStore:
             log.where((F.col(BUCKET_COLUMN) == F.lit(bucket_of(entity_type))) & (F.col("entity_type") == entity_type))
         )
 
+    def scan_window(self, start, end) -> DataFrame:
+        """All versions from ``start`` up to, but not at, ``end``; pages of the log outside the span are skipped."""
+        moment = F.col("event_moment")
+        return self.envelopes().where((moment >= F.lit(start).cast("timestamp")) & (moment < F.lit(end).cast("timestamp")))
+
+    def scan_entities(self, entities: DataFrame) -> DataFrame:
+        """All versions of the entities listed as ``(entity_type, entity_href)``.
+
+        Only their types' buckets are read, and of these only the files and row groups that can hold
+        one of them. Beyond ``MAX_NAMED_ENTITIES`` entities the log is joined with the list.
+        """
+        listed = entities.select("entity_type", "entity_href").distinct()
+        named = listed.limit(MAX_NAMED_ENTITIES + 1).collect()
+        if len(named) > MAX_NAMED_ENTITIES:
+            return envelope(self.log().join(listed, ["entity_type", "entity_href"], "left_semi"))
+        hrefs: dict[str, list[str]] = {}
+        for entity_type, href in named:
+            hrefs.setdefault(entity_type, []).append(href)
+        found = F.lit(False)
+        for entity_type, of_type in hrefs.items():
+            found |= (F.col("entity_type") == entity_type) & F.col("entity_href").isin(of_type)
+        return envelope(self.log().where(F.col(BUCKET_COLUMN).isin(sorted(map(bucket_of, hrefs)))).where(found))
+
     def layout(self) -> DataFrame:
         """Per bucket directory of the log: files, bytes and rows.
 
@@ -280,11 +321,13 @@ class EntityStore:
 
         The table being read is never overwritten: the rebuild writes fresh
         files, then the catalog entry is pointed at them. Buckets are
-        recomputed and files compacted; rows are unchanged.
+        recomputed and files compacted; rows are unchanged. Rows are cut into ranges
+        of bucket and time, so a hot bucket's files each hold a time span of their own.
         """
         if not self.exists(LOG_TABLE):
             return
-        rebuilt = with_bucket(self.spark.table(self.log_table)).hint("rebalance", BUCKET_COLUMN)
+        order = [BUCKET_COLUMN, "event_moment", "entity_href"]
+        rebuilt = with_bucket(self.spark.table(self.log_table)).repartitionByRange(*order).sortWithinPartitions(*order)
         self.write_version(LOG_TABLE, rebuilt, [BUCKET_COLUMN])
 
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
@@ -294,7 +337,7 @@ class EntityStore:
         catalog entry moves to the new files once they are complete.
         """
         location = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        writer = df.write.format("parquet")
+        writer = df.write.format("parquet").options(**(LOG_OPTIONS if name == LOG_TABLE else {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.mode("errorifexists").save(location)
@@ -309,8 +352,10 @@ class EntityStore:
         parts = f" PARTITIONED BY ({', '.join(sql_ident(c) for c in partition_by)})" if partition_by else ""
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        kept = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in LOG_OPTIONS.items())
+        options = f" OPTIONS ({kept})" if name == LOG_TABLE else ""
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet{parts} LOCATION {sql_string(location)}"
+            f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet{options}{parts} LOCATION {sql_string(location)}"
         )
         if partition_by:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
@@ -391,6 +436,19 @@ class EntityStore:
         kept = f"TBLPROPERTIES ({sql_string(TYPE_PROPERTY)} = {sql_string(entity_type)})"
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view_name)} {kept} AS {body}")
 
+    def create_moment_functions(self) -> None:
+        """For every entity view, a table function that gives the view as it stood at a moment.
+
+        ``brv_ticket_as_of(TIMESTAMP '2024-07-01')`` has the columns of ``brv_ticket`` and can be used in :meth:`sql`
+        like a table, also several times with different moments. Call this again after publishing new views.
+        """
+        for entity_type, view, columns in self.entity_views().toLocalIterator():
+            payload = columns[len(FIXED_COLUMNS):]
+            name = f"{view}{MOMENT_SUFFIX}"
+            body = entity_view_sql(self.log_table, entity_type, keys_for_columns(payload), payload, f"{sql_ident(name)}.as_of_moment")
+            returned = ", ".join(f"{sql_ident(c)} {'TIMESTAMP' if c == 'event_moment' else 'STRING'}" for c in columns)
+            self.spark.sql(f"CREATE OR REPLACE FUNCTION {self.qualified(name)}(as_of_moment TIMESTAMP) RETURNS TABLE ({returned}) RETURN {body}")
+
     def create_list_view(self, view_name: str, entity_type: str, key: str) -> None:
         """Register a child view of one list key of a type, unless one exists already."""
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view_name)} AS {list_view_sql(self.log_table, entity_type, key)}")
@@ -418,7 +476,7 @@ class EntityStore:
         return self.spark.table(self.qualified(view_name)).columns
 
     def reset(self, full_delete: bool = True) -> None:
-        """Drop the store's entity views, and the log tables too when ``full_delete``.
+        """Drop the store's entity views with their functions, and the log tables too when ``full_delete``.
 
         Matches the three-character prefixes ``brv`` (views) and ``brs``
         (tables) in this namespace only, case-sensitively; views are dropped
@@ -432,6 +490,10 @@ class EntityStore:
         for t in sorted(doomed, key=lambda t: t.tableType != "VIEW"):
             kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
             self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(t.name)}")
+        for (function,) in self.spark.sql(f"SHOW USER FUNCTIONS IN {sql_ident(self.namespace)}").collect():
+            name = function.rpartition(".")[2]
+            if name.startswith(view_prefix) and name.endswith(MOMENT_SUFFIX):
+                self.spark.sql(f"DROP FUNCTION IF EXISTS {self.qualified(name)}")
 
     def restore_objects(self, objects: DataFrame) -> None:
         """Recreate the namespace described by a catalog listing.

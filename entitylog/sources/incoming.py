@@ -112,14 +112,16 @@ def out_of_order(records: DataFrame, hot_rows: int = skew.HOT_ROWS, slice_rows:
     window and adds the maximum carried from earlier slices.
     """
     key = ["entity_type", "entity_href"]
-    sliced, any_hot = skew.add_slices(valid_records(records), key, "arrived_at", hot_rows, slice_rows)
+    valid, order = valid_records(records), [F.col("arrived_at")]
+    hot = skew.hot_entities(valid, key, order, hot_rows, slice_rows)
+    sliced = skew.add_slices(valid, key, order, hot)
     w = (
         skew.slice_window(key)
         .orderBy(F.unix_micros("arrived_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     seen = sliced.withColumn("newer_moment", F.max("event_moment").over(w))
-    if any_hot:
+    if hot is not None:
         summary = skew.slice_summary(sliced, key, [F.max("event_moment").alias("_smax")])
         earlier = Window.partitionBy(*key).orderBy(skew.SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carry = summary.select(*key, skew.SLICE, F.max("_smax").over(earlier).alias("_carry"))

@@ -104,3 +104,19 @@ def test_out_of_order_with_hot_entities_sliced_equals_unsliced(spark, odd_dir):
     recs = read_table(spark, odd_dir, "incoming_records")
     rows = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
     assert rows(out_of_order(recs, hot_rows=5, slice_rows=3)) == rows(out_of_order(recs, hot_rows=10**12))
+
+
+def test_versions_of_one_moment_spread_over_slices(spark):
+    from pyspark.sql import functions as F
+
+    from entitylog.operators import skew
+
+    # Made-up versions, all of one entity and one second.
+    log = envelopes(spark, [("order", "o/1", "1", f'{{"v": {i}}}', "2024-01-01", None) for i in range(900)])
+    order = [F.col("event_moment"), F.substring("entity_data", 1, 256)]
+    hot = skew.hot_entities(log, ["entity_type", "entity_href"], order, 100, 100)
+    sizes = [r["count"] for r in skew.add_slices(log, ["entity_type", "entity_href"], order, hot).groupBy(skew.SLICE).count().collect()]
+    assert len(sizes) == 9 and max(sizes) < 300
+    found = version_history(log, hot_rows=100, slice_rows=100).orderBy("version_no").collect()
+    assert [r.entity_data for r in found] == sorted(f'{{"v": {i}}}' for i in range(900))
+    assert [r.version_no for r in found] == list(range(1, 901)) and [r.is_latest for r in found] == [False] * 899 + [True]
