@@ -157,3 +157,29 @@ def field_text(fields_col: str, key: str) -> Column:
     """
     value = f"element_at({sql_ident(fields_col)}, {sql_string(key)})"
     return F.expr(scalar_text_sql(value))
+
+
+# For each column type: the conversion of a JSON value of the fitting kind, and of a fitting text.
+TYPED_VALUES = {
+    "STRING": (None, "{text}"),
+    "BIGINT": ("^(TINYINT|SMALLINT|INT|BIGINT)$", "CASE WHEN {text} RLIKE '^-?[0-9]+\\\\z' THEN try_cast({text} AS bigint) END"),
+    "DOUBLE": ("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$",
+               "CASE WHEN {text} RLIKE '^-?[0-9]+([.][0-9]+)?\\\\z' THEN try_cast({text} AS double) END"),
+    "BOOLEAN": ("^BOOLEAN$", None),
+    "DATE": (None, "CASE WHEN {text} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' THEN try_cast({text} AS date) END"),
+}
+
+
+def typed_field(fields_col: str, key: str, data_type: str) -> Column:
+    """Value of one top-level key as ``data_type`` (a key of ``TYPED_VALUES``); NULL if it does not fit."""
+    value = f"element_at({sql_ident(fields_col)}, {sql_string(key)})"
+    kind, text = TYPED_VALUES[data_type]
+    found = text.format(text=f"try_cast({value} AS string)") if text else "NULL"
+    other = f"WHEN schema_of_variant({value}) RLIKE '{kind}' THEN try_cast({value} AS {data_type}) " if kind else ""
+    return F.expr(f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN {found} {other}END").cast(data_type)
+
+
+def has_value(fields_col: str, key: str) -> Column:
+    """Whether one top-level key holds anything but JSON null."""
+    value = f"element_at({sql_ident(fields_col)}, {sql_string(key)})"
+    return F.expr(f"{value} IS NOT NULL AND NOT is_variant_null({value})")

@@ -11,6 +11,7 @@ Inputs:
 * ``incoming_records`` — client records before wrapping.
 * ``feed_responses`` — landed API responses.
 * ``load_runs`` — load runs and what the source announced.
+* ``load_journal`` — what each load run says it wrote.
 * ``personal_fields`` — fields to redact per type.
 * ``catalog_objects`` — the store's namespace as it stands (tables, views
   with frozen columns, foreign objects).
@@ -24,11 +25,12 @@ from pyspark.sql import functions as F
 
 from entitylog.constants import FIXED_COLUMNS
 from entitylog.functions.naming import view_name
-from entitylog.operators import privacy, profiles, reports, schema, versions
+from entitylog.operators import joins, people, privacy, profiles, reports, schema, versions
+from entitylog.plans import activity
 from entitylog.plans import publish as publishing
 from entitylog.plans.export import export_table
 from entitylog.plans.store import BUCKET_COLUMN, EntityStore, keys_for_columns, with_bucket
-from entitylog.session import unique_namespace, work_dir
+from entitylog.session import checkpointed, unique_namespace, work_dir
 from entitylog.sources import feeds, incoming, shared
 from entitylog.sources.tables import read_table
 
@@ -41,6 +43,8 @@ EXPIRE_BEFORE = "2024-07-01 00:00:00"
 WINDOW = ("2024-06-03 00:00:00", "2024-06-10 00:00:00")
 COMPARED_MOMENTS = ("2024-07-01", "2024-10-01")
 SCANNED_TYPE = "ad_stat"
+INVOICE_COLUMNS = {"number": "STRING", "amount": "DOUBLE", "currency": "STRING", "paid": "BOOLEAN", "due": "DATE"}
+REQUESTED_CONTACTS = ("contacts/1", "contacts/2", "contacts/0")
 AD_TYPES = ("ad-stat", "ad_stat", "Ad_stat")
 TICKET_VIEW = "brv_ticket"
 CONTACT_VIEW = "brv_contact"
@@ -497,6 +501,13 @@ def publish_list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_lists(store)
 
 
+def publish_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current invoices as a stored table with declared column types, and the values that did not fit."""
+    store = _store(spark, "typed")
+    store.append(_log(spark, data_dir))
+    return publishing.publish_typed(store, "invoice", INVOICE_COLUMNS)
+
+
 def expire_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after dropping versions that were superseded by mid-2024."""
     store = _store(spark, "expire")
@@ -555,6 +566,50 @@ def entity_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds.feed_records(read_table(spark, data_dir, "feed_responses")), read_table(spark, data_dir, "load_runs"))
 
 
+def late_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that noted versions which never reached the log; the lost versions are stored as a table."""
+    store, journal = _store(spark, "audit"), read_table(spark, data_dir, "load_journal")
+    store.write_version("brs_lost_versions", reports.lost_versions(_log(spark, data_dir), journal))
+    return reports.losing_loads(journal, store.table("brs_lost_versions"), read_table(spark, data_dir, "load_runs"))
+
+
+def rolling_active_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated entities per type that changed within 30 days, for every day, from daily summaries of two batches."""
+    store, log = _store(spark, "activity"), _log(spark, data_dir)
+    late = F.pmod(F.xxhash64("entity_href", "event_moment"), F.lit(2)) == 1
+    for batch in (~late, late):
+        activity.update_summaries(store, log.where(batch))
+    return activity.active_entities(store.table(activity.SUMMARY_TABLE))
+
+
+def discover_view_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payload keys hold ids of which entity types, over current entities."""
+    return joins.matching_keys(versions.latest_entity_state(_log(spark, data_dir)))
+
+
+# -- persons ---------------------------------------------------------------------
+
+
+def _people(log: DataFrame) -> DataFrame:
+    of_persons = log.where(F.col("entity_type").isin(list(people.ADDRESS_PATHS)))
+    return people.link_people(people.addresses(versions.latest_entity_state(of_persons)))
+
+
+def link_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, tickets and invoices that share email addresses, linked into persons."""
+    return _people(_log(spark, data_dir))
+
+
+def export_person_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version of all entities of three requested contacts' persons, for data access requests."""
+    store = _store(spark, "access")
+    store.append(_log(spark, data_dir))
+    requested = spark.createDataFrame([(href,) for href in REQUESTED_CONTACTS], "entity_href string")
+    covered = checkpointed(people.covered_entities(_people(store.envelopes()), requested))
+    found = store.scan_entities(covered).distinct().join(covered, list(versions.ENTITY_KEY))
+    return found.select("requested_href", *versions.ENVELOPE_COLUMNS)
+
+
 # -- reports of our own ----------------------------------------------------------
 
 STALE_AFTER_DAYS = 90

@@ -1,4 +1,4 @@
-"""Business reports over the version log: spend per campaign, tickets per status and day, and sources of versions."""
+"""Business reports over the version log: spend per campaign, tickets per status and day, sources of versions and lost writes."""
 
 from __future__ import annotations
 
@@ -71,3 +71,20 @@ def version_sources(log: DataFrame, journal: DataFrame, fed: DataFrame, runs: Da
     return sources.withColumn("has_newest", F.col("last_moment") == newest).join(
         runs.select("load_id", "integration"), "load_id", "left"
     ).select(*source, "integration", "moments", "first_moment", "last_moment", "has_newest")
+
+
+def lost_versions(log: DataFrame, journal: DataFrame) -> DataFrame:
+    """Versions that loads noted but the log does not hold: ``(load_id, entity_type, entity_href, event_moment, data_sha256)``."""
+    version = [*ENTITY_KEY, "event_moment", "data_sha256"]
+    stored = log.select(*ENTITY_KEY, "event_moment", F.sha2("entity_data", 256).alias("data_sha256"))
+    return journal.select("load_id", *version).distinct().join(stored, version, "left_anti")
+
+
+def losing_loads(journal: DataFrame, lost: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per load with lost versions: how many it noted, how many of them are lost, and of how many entities."""
+    noted = journal.select("load_id", *ENTITY_KEY, "event_moment", "data_sha256").distinct().groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("versions"))
+    gone = lost.groupBy("load_id", *ENTITY_KEY).agg(F.count(F.lit(1)).alias("n")).groupBy("load_id").agg(
+        F.sum("n").alias("lost"), F.count(F.lit(1)).alias("lost_entities"))
+    return gone.join(noted, "load_id").join(runs.select("load_id", "integration"), "load_id", "left").select(
+        "load_id", "integration", "versions", "lost", "lost_entities")

@@ -9,15 +9,20 @@ are ever collected, when views are registered.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitylog.constants import SAMPLE_SIZE
 from entitylog.functions.json import (
     field_text,
+    has_value,
     key_count,
     lenient_keys,
     strict_object,
+    typed_field,
 )
 from entitylog.functions.naming import FIXED_COLUMNS, column_names
 from entitylog.operators.topk import top_n_per_group
@@ -98,6 +103,21 @@ def flatten(df: DataFrame, keys: list[str], columns: list[str] | None = None) ->
     )
 
 
+def typed_table(latest: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The three fixed columns, then one typed column per declared top-level key, and ``misfits``.
+
+    ``columns`` maps keys to STRING, BIGINT, DOUBLE, BOOLEAN or DATE. ``misfits`` lists the columns whose value is there but
+    does not fit its type; it and all declared columns are NULL if the payload is not a strict JSON object.
+    """
+    names = Counter(name.lower() for name in (*FIXED_COLUMNS, *columns, "misfits"))
+    if repeated := [name for name, times in names.items() if times > 1]:
+        raise ValueError(f"column names must differ, also from the fixed ones: {repeated}")
+    parsed = latest.select(*FIXED_COLUMNS, strict_object("entity_data").alias("_p"))
+    typed = parsed.select("*", *[typed_field("_p", key, kind).alias(key) for key, kind in columns.items()])
+    misfits = F.array_compact(F.array(*[F.when(has_value("_p", key) & typed[key].isNull(), F.lit(key)) for key in columns]))
+    return typed.select(*FIXED_COLUMNS, *columns, F.when(F.col("_p").isNotNull(), misfits).alias("misfits"))
+
+
 def payload_fields(df: DataFrame, *carry: str) -> DataFrame:
     """One row per top-level key of each strict-JSON-object payload.
 

@@ -13,13 +13,13 @@ number of types times the width of one payload.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitylog.functions.naming import FIXED_COLUMNS, list_view_name_of, view_name
-from entitylog.operators.schema import payload_lists, view_columns
+from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX, list_view_name_of, view_name, view_name_of
+from entitylog.operators.schema import payload_lists, typed_table, view_columns
 from entitylog.operators.versions import latest_entity_state
 from entitylog.plans.store import EntityStore
 from entitylog.sources.feeds import Feed, feed_envelopes
@@ -97,6 +97,17 @@ def publish_lists(store: EntityStore) -> DataFrame:
     return elements
 
 
+def publish_typed(store: EntityStore, entity_type: str, columns: Mapping[str, str]) -> DataFrame:
+    """Write a type's current state as a table with declared column types, replacing the table's last version.
+
+    Unlike a view, the table holds its values in columns of their own, so a query reads only those that it names
+    and parses no payload. ``columns`` is as in :func:`typed_table`.
+    """
+    name = f"{STORE_TABLE_PREFIX}typed_{view_name_of(entity_type).removeprefix(VIEW_PREFIX)}"
+    store.write_version(name, typed_table(latest_entity_state(store.scan_type(entity_type)), columns))
+    return store.table(name)
+
+
 def refresh(store: EntityStore) -> DataFrame:
     """Drop the store's views, then publish every type in the log again."""
     store.reset(full_delete=False)

@@ -74,12 +74,17 @@ def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column | None], data
 
 
 def _unique_keys_sql(text: str, path: tuple[str, ...]) -> str:
-    """Whether the objects along ``path`` repeat no key and hold strict JSON beside it; each is parsed once."""
+    """Whether the objects along ``path`` repeat no key and hold strict JSON beside it.
+
+    Each object is parsed once, to texts. A text that starts like an array or object but is none was a JSON string. One
+    that repeats a key inside is looked up again by its JSON type, since a string may hold such text too.
+    """
     key, e = sql_string(path[0]), f"e{len(path)}"
     inner = _unique_keys_sql(f"get(filter({e}, x -> x.key = {key}), 0).value", path[1:]) if path[1:] else "true"
     found = (
         f"size({e}) = size(array_distinct(transform({e}, x -> x.key))) AND forall({e}, x -> x.key = {key} OR x.value IS NULL "
-        f"OR NOT x.value RLIKE '^[\\\\[{{]' OR try_parse_json(x.value) IS NOT NULL) AND {inner}")
+        f"OR NOT x.value RLIKE '^[\\\\[{{]' OR try_parse_json(x.value) IS NOT NULL OR NOT coalesce({is_single_value_sql('x.value')}, false) "
+        f"OR coalesce(schema_of_variant(element_at(from_json({text}, 'map<string, variant>', {STRICT}), x.key)) = 'STRING', false)) AND {inner}")
     return f"get(transform(array(map_entries(from_json({text}, 'map<string, string>', {STRICT}))), {e} -> {found}), 0)"
 
 

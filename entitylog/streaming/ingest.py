@@ -14,7 +14,7 @@ Sinks:
   on the folder, which honours that metadata log. (A folder fed by this sink
   must not also receive batch appends.)
 * an entity store's log (:func:`start_store_ingest`) — micro-batches join the table that
-  batch loads append to and the entity views read.
+  batch loads append to and the entity views read. :func:`start_unique_ingest` also drops repeated deliveries.
 * quarantine and rejected responses — file sinks of their own.
 """
 
@@ -132,6 +132,35 @@ def start_store_ingest(
     return [valid.start(), _file_sink(incoming.quarantine(records), rejects, f"{checkpoint}/quarantine", None, once, "").start()]
 
 
+def start_unique_ingest(
+    store: EntityStore, landing: str, rejects: str, checkpoint: str, once: bool = True, max_files_per_trigger: int = 1000,
+    forget_after: str | None = None,
+) -> StreamingQuery:
+    """Stream landed client records into the store's log, each record once however often it is delivered.
+
+    A record is known by its load and its number in it. Known records stay in the stream's state, so a delivery counts
+    as a repeat however late it comes, and no record is dropped for being late. The state grows with the records. With
+    ``forget_after``, such as ``"30 days"``, a record is forgotten that long after it arrived; records that land only after such
+    a time are then dropped, since they could be repeats.
+    Refused records go to ``rejects``, one folder a micro-batch. A micro-batch that runs again adds nothing.
+    """
+    records, record = read_landed(store.spark, landing, INCOMING_SCHEMA, max_files_per_trigger), ["load_id", "seq"]
+    if forget_after:
+        unique = records.withWatermark("arrived_at", forget_after).dropDuplicatesWithinWatermark(record)
+    else:
+        unique = records.dropDuplicates(record)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # written twice, but looked up in the state once
+        store.append_once(incoming.valid_envelopes(batch), f"{stream}-{batch_id}")
+        incoming.quarantine(batch).write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
+        batch.unpersist()
+
+    writer = unique.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
+
+
 def start_feed_ingest(
     spark: SparkSession, paths: StreamPaths, once: bool = True, max_files_per_trigger: int = 1000
 ) -> list[StreamingQuery]:

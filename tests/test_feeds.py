@@ -144,6 +144,8 @@ def test_described_feed_accepts_strict_bodies_only(spark):
     bodies = {
         f'{{"result": {{"items": [{item}, {{"no": 8}}, {{"no": 9, "at": "2024-3-5T10:12Z"}}, 5], "total": {{"n": 4}}}}, "page": 1}}': True,
         '{"result": {"items": []}}': True,
+        '{"note": "[draft] x", "result": {"items": [], "text": "{name}"}}': True,
+        '{"note": "{\\"n\\": 4, \\"n\\": 5}", "result": {"items": []}}': True,
         f'{{"result": {{"items": [{item}], "items": []}}}}': False,
         f'{{"result": {{"items": [{item}]}}, "page": 1, "page": 2}}': False,
         f'{{"result": {{"items": [{item}], "total": {{"n": 4, "n": 5}}}}}}': False,

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from entitylog.operators.versions import latest_entity_state
+from entitylog.plans.store import EntityStore
 from entitylog.session import work_dir
 from entitylog.sources import incoming
+from entitylog.sources.tables import read_table
 from entitylog.streaming import ingest, state
 from tests.helpers import HISTORY, envelopes
 
@@ -104,3 +108,16 @@ def test_latest_state_compaction_keeps_the_state(spark):
     assert _sorted(state.read_latest_state(spark, paths.log)) == _sorted(latest_entity_state(log))
     state.compact_latest_state(spark, paths.log)
     assert _sorted(state.read_latest_state(spark, paths.log)) == _sorted(latest_entity_state(log))
+
+
+@pytest.mark.parametrize("forget_after", [None, "500 days"])
+def test_records_delivered_again_are_stored_once(spark, odd_dir, forget_after):
+    store = EntityStore(spark, work_dir(spark, "unique"), f"t_{uuid.uuid4().hex[:8]}")
+    root, records = work_dir(spark, "unique-landing"), read_table(spark, odd_dir, "incoming_records")
+    for part in (records.where("seq % 3 > 0"), records):  # most records are delivered again after the restart
+        part.repartition(3).write.mode("append").parquet(f"{root}/landing")
+        ingest.drain([ingest.start_unique_ingest(
+            store, f"{root}/landing", f"{root}/rejects", f"{root}/checkpoint", max_files_per_trigger=2, forget_after=forget_after)])
+    unique = records.dropDuplicates(["load_id", "seq"])
+    assert _sorted(store.envelopes()) == _sorted(incoming.valid_envelopes(unique))
+    assert _sorted(spark.read.parquet(f"{root}/rejects").drop("batch")) == _sorted(incoming.quarantine(unique))
