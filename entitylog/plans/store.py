@@ -29,13 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from entitylog.constants import BUCKET_COLUMN, LOG_TABLE
-from entitylog.functions.hashing import MAX_MAPPED_TYPES, apply_bucket, bucket_of, with_type_bucket
+from entitylog.functions.hashing import bucket_of, with_type_bucket
 from entitylog.functions.json import scalar_text_sql, sql_ident, sql_string, strict_object_sql
 from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX
-from entitylog.operators.versions import ENVELOPE_COLUMNS, envelope, without_expired
-from entitylog.operators.versions import MAX_BROADCAST_KEYS
-from entitylog.operators.versions import merge_state as merge_rows
-
+from entitylog.operators.versions import ENVELOPE_COLUMNS, VERSION_ORDER, envelope, latest_entity_state, without_expired
 
 ENVELOPE_SCHEMA = StructType(
     [
@@ -127,6 +124,8 @@ def keys_for_columns(columns: list[str]) -> list[str]:
 
 # The table function that shows a view at a moment is named after the view.
 MOMENT_SUFFIX = "_as_of"
+# The versions behind a current-state view are stored in a table named after it.
+STATE_SUFFIX = "_versions"
 # View property that holds the exact entity type.
 TYPE_PROPERTY = "entitylog.type"
 
@@ -366,53 +365,39 @@ class EntityStore:
 
     # -- current state ---------------------------------------------------------
     def create_state(self, name: str, state: DataFrame) -> None:
-        """Store a current-state table (one row per entity), partitioned by type bucket.
+        """Store a current state (one row per entity), partitioned by type bucket, and show it as the view ``name``.
 
-        A ``state`` that already has the bucket column is stored as it is.
+        Behind the view lies a table of versions, ``<name>_versions``: the state as it was stored or last folded, and the
+        changes merged since. The view takes each entity's newest version. A ``state`` that already has the bucket column
+        is stored as it is.
         """
         rows = state if BUCKET_COLUMN in state.columns else with_bucket(state)
+        self._write_state(name, rows)
+        order = ", ".join(VERSION_ORDER)
+        self.spark.sql(f"""
+CREATE OR REPLACE VIEW {self.qualified(name)} AS
+SELECT entity_href, w.entity_id, entity_type, w.entity_data, w.event_type, w.event_moment, {BUCKET_COLUMN}
+FROM (SELECT entity_type, entity_href, {BUCKET_COLUMN}, max(struct({order})) AS w
+      FROM {self.qualified(name + STATE_SUFFIX)} GROUP BY ALL)""")
+
+    def _write_state(self, name: str, rows: DataFrame) -> None:
         rows = rows.select(*ENVELOPE_COLUMNS, BUCKET_COLUMN).hint("rebalance", BUCKET_COLUMN)
-        self.write_version(name, rows, [BUCKET_COLUMN])
+        self.write_version(name + STATE_SUFFIX, rows, [BUCKET_COLUMN])
 
     def merge_state(self, name: str, batch: DataFrame) -> None:
-        """Merge a batch of versions into the current-state table ``name``.
-
-        Only the buckets the batch touches are read and rewritten, once, to new
-        files; then each bucket's partition is pointed at them. A crash leaves every
-        bucket whole, old or new, and merging the batch again completes the merge.
-        Entities outside the batch keep their rows; a late, older version never
-        replaces newer state; merging a batch twice changes nothing. The list of
-        touched buckets is bounded by the bucket count (4000).
+        """Merge a batch of versions into the current state ``name``.
+
+        The newest version of each entity in the batch is added to the stored changes, so a merge writes no more than
+        the batch and reads nothing else. A late, older version never replaces newer state, and merging a
+        batch twice changes nothing.
         """
-        batch = envelope(batch)
-        # One aggregate gives the batch's types (for buckets) and its size (for the
-        # broadcast of touched keys); it returns one row per type.
-        per_type = (
-            batch.groupBy("entity_type")
-            .agg(F.approx_count_distinct("entity_href").alias("n"))
-            .limit(MAX_MAPPED_TYPES + 1)
-            .collect()
-        )
-        if not per_type:
-            return
-        if len(per_type) <= MAX_MAPPED_TYPES:
-            mapping = {t: bucket_of(t) for t, _ in per_type if t is not None}
-            touched = sorted(set(mapping.values()))
-        else:
-            mapping = None
-            touched = [b for (b,) in with_bucket(batch).select(BUCKET_COLUMN).distinct().collect()]
-        # The estimate errs by a few percent; keep a margin below the broadcast limit.
-        small = len(per_type) <= MAX_MAPPED_TYPES and sum(n for _, n in per_type) <= 0.9 * MAX_BROADCAST_KEYS
-        current = self.table(name).where(F.col(BUCKET_COLUMN).isin(touched))
-        merged = merge_rows(current, batch, broadcast_keys=small)
-        if mapping is not None:
-            # Other types share the touched buckets; their rows keep their bucket.
-            stored = current.select("entity_type", BUCKET_COLUMN).distinct().limit(MAX_MAPPED_TYPES + 1).collect()
-            mapping = {**dict(stored), **mapping} if len(stored) <= MAX_MAPPED_TYPES else None
-        location = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        rows = apply_bucket(merged, mapping, BUCKET_COLUMN).select(*ENVELOPE_COLUMNS, BUCKET_COLUMN)
-        rows.hint("rebalance", BUCKET_COLUMN).write.format("parquet").partitionBy(BUCKET_COLUMN).save(location)
-        self._switch_partitions(name, location, touched)
+        changes = with_bucket(latest_entity_state(batch)).hint("rebalance", BUCKET_COLUMN)
+        changes.write.insertInto(self.qualified(name + STATE_SUFFIX))
+        self.spark.catalog.refreshTable(self.qualified(name + STATE_SUFFIX))
+
+    def fold_state(self, name: str) -> None:
+        """Reduce the state and its stored changes to one row per entity, so that reads stay in proportion to the state."""
+        self._write_state(name, self.table(name))
 
     def _switch_partitions(self, name: str, location: str, buckets: list[int]) -> None:
         """Point the partitions of ``buckets`` at their folders under ``location``."""

@@ -9,7 +9,7 @@
   the newest version per entity over the latest compacted base and the
   updates after it (:func:`compact_latest_state`).
 * :func:`start_upsert` — a stateless stream whose micro-batches are merged
-  into the store's current-state table; the merge is idempotent, so
+  into the store's current state; the merge is idempotent, so
   replaying a batch after a restart changes nothing.
 * :func:`start_running_counts` — complete-mode aggregates (bounded by types
   times hours) written whole per batch; readers take the newest batch.
@@ -95,16 +95,20 @@ def _previous_base(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/base/upto={bases[-1]}")
 
 
-def start_upsert(batches: DataFrame, store, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of envelopes into the store's current-state table ``table``.
+def start_upsert(
+    batches: DataFrame, store, table: str, checkpoint: str, once: bool = True, fold_every: int = 100
+) -> StreamingQuery:
+    """Merge each micro-batch of envelopes into the store's current state ``table``.
 
-    The merge (:meth:`EntityStore.merge_state`) rewrites only the buckets a
-    micro-batch touches and is idempotent, so a micro-batch replayed after a
-    restart changes nothing.
+    The merge (:meth:`EntityStore.merge_state`) adds only the newest versions of a
+    micro-batch and is idempotent, so a micro-batch replayed after a
+    restart changes nothing. Every ``fold_every`` micro-batches the changes are folded into the state.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge_state(table, batch)
+        if batch_id % fold_every == fold_every - 1:
+            store.fold_state(table)
 
     writer = envelope(batches).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, once).start()

@@ -160,6 +160,19 @@ def test_merge_keeps_types_that_share_a_bucket(spark):
     assert found == {"t23": "2", "t48": "1", "t4": "2", "t49": "1", "t5": "1"}
 
 
+def test_merges_write_only_changes_until_folded(spark):
+    store = _store(spark)
+    store.create_state("state", envelopes(spark, [("t", f"x/{i}", "1", "{}", "2024-01-02", None) for i in range(50)]))
+    batch = [("t", "x/1", "2", "{}", "2024-01-03", None), ("t", "x/1", "3", "{}", "2024-01-04", None), ("t", "x/2", "0", "{}", "2024-01-01", None)]
+    for _ in range(2):
+        store.merge_state("state", envelopes(spark, batch))
+    assert store.table("state_versions").count() == 54
+    before = _rows(store.table("state"))
+    assert len(before) == 50 and {r.entity_id for r in store.table("state").where("entity_href = 'x/1'").collect()} == {"3"}
+    store.fold_state("state")
+    assert _rows(store.table("state")) == before == _rows(store.table("state_versions"))
+
+
 def test_publish_reads_existing_views_from_the_catalog(spark):
     store = _store(spark)
     store.append(envelopes(spark, [("user", "u/1", "1", '{"phone": "1", "phone_2": "2"}', "2024-01-01", None)]))
