@@ -51,6 +51,15 @@ def strict_object_sql(text: str) -> str:
     return f"try_cast({strict_variant_sql(text)} AS map<string, variant>)"
 
 
+def variant_key_sql(variant: str, key: str) -> str:
+    """Value of one top-level key of a VARIANT column, in a form that Parquet scans answer from that key's own column."""
+    if "'" in key and '"' in key:  # no path can name such a key
+        return f"element_at(try_cast({variant} AS map<string, variant>), {sql_string(key)})"
+    quote = '"' if "'" in key else "'"
+    path = f"$[{quote}{key}{quote}]"
+    return f"variant_get({variant}, {sql_string(path)}, 'variant')"
+
+
 def scalar_text_sql(value: str) -> str:
     """Text of one JSON value held as VARIANT.
 

@@ -467,6 +467,11 @@ def ticket_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(TICKET_VIEW)
 
 
+def ticket_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket view read from a snapshot with parsed payloads, where a query reads only the keys it names."""
+    return publishing.publish_snapshot(_restored_store(spark, data_dir, "snapshot"), TICKET_VIEW)
+
+
 def refresh_entity_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the store's views and publish every type again with current keys."""
     store = _restored_store(spark, data_dir, "refresh")

@@ -18,10 +18,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entitylog.functions.json import scalar_text_sql, sql_ident, strict_object_sql, variant_key_sql
 from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_PREFIX, list_view_name_of, view_name, view_name_of
 from entitylog.operators.schema import payload_lists, typed_table, view_columns
 from entitylog.operators.versions import latest_entity_state
-from entitylog.plans.store import EntityStore
+from entitylog.plans.store import EntityStore, keys_for_columns
 from entitylog.sources.feeds import Feed, feed_envelopes
 
 
@@ -108,6 +109,26 @@ def publish_typed(store: EntityStore, entity_type: str, columns: Mapping[str, st
     return store.table(name)
 
 
+def publish_snapshot(store: EntityStore, view: str) -> DataFrame:
+    """Store an entity view's current rows with parsed payloads and show them as ``<view>_snapshot``, with the same columns.
+
+    Payloads are kept as VARIANT, which Parquet splits into a column for every usual key. A query on the snapshot reads only
+    the keys that it names and parses no text, so it suits reports that read a large type often. The
+    snapshot shows later versions only after it is published again.
+    """
+    found = store.entity_views().where(F.col("view_name") == view).first()
+    if found is None:
+        raise ValueError(f"no entity view {view}")
+    table = f"{STORE_TABLE_PREFIX}parsed_{view.removeprefix(VIEW_PREFIX)}"
+    payload = F.expr(f"CASE WHEN {strict_object_sql('entity_data')} IS NOT NULL THEN parse_json(entity_data) END")
+    rows = latest_entity_state(store.scan_type(found.entity_type)).select(*FIXED_COLUMNS, payload.alias("payload"))
+    store.write_version(table, rows)
+    columns = found.column_names[len(FIXED_COLUMNS):]
+    texts = [f"{scalar_text_sql(variant_key_sql('payload', k))} AS {sql_ident(c)}" for k, c in zip(keys_for_columns(columns), columns, strict=True)]
+    store.spark.sql(f"CREATE OR REPLACE VIEW {store.qualified(view + '_snapshot')} AS SELECT {', '.join([*FIXED_COLUMNS, *texts])} FROM {store.qualified(table)}")
+    return store.table(view + "_snapshot")
+
+
 def refresh(store: EntityStore) -> DataFrame:
     """Drop the store's views, then publish every type in the log again."""
     store.reset(full_delete=False)

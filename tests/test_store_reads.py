@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from entitylog import jobs
+from entitylog.plans import publish as publishing
 from entitylog.plans import store as plans
 from entitylog.plans.store import EntityStore
 from entitylog.session import work_dir
@@ -99,3 +100,24 @@ def test_reset_drops_the_functions(spark):
     assert store.sql("SELECT v FROM brv_order_as_of('2024-01-02') WHERE entity_href = 'o/1'").first().v == "late"
     store.reset(full_delete=False)
     assert spark.sql(f"SHOW USER FUNCTIONS IN {store.namespace}").count() == 0
+
+
+def test_a_snapshot_equals_its_view_and_reads_only_named_keys(spark, odd_dir):
+    def rows(df):
+        return sorted(tuple(map(str, r)) for r in df.collect())
+
+    snapshot = jobs.ticket_snapshot(spark, odd_dir)
+    assert rows(snapshot) == rows(jobs.ticket_view(spark, odd_dir))
+    plan = snapshot.groupBy("status").count()._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<payload:struct<0:variant>>" in plan and "parse_json" not in plan
+
+
+def test_snapshot_columns_with_odd_keys(spark):
+    store = EntityStore(spark, work_dir(spark, "snapshot"), f"t_{uuid.uuid4().hex[:8]}")
+    # A made-up payload whose keys hold dots, quotes and other marks.
+    payload = """{"a.b": 1, "it's": "x", "back\\\\slash": true, "$['a']": null, "q\\"": 2.50, "both'\\"": "y", "o": {"a": 1}}"""
+    store.append(envelopes(spark, [("odd", "o/1", "1", payload, "2024-01-01", None), ("odd", "o/2", "2", "[1]", "2024-01-01", None)]))
+    publishing.publish(store)
+    found = publishing.publish_snapshot(store, "brv_odd")
+    assert found.columns == store.table("brv_odd").columns and len(found.columns) == 10
+    assert sorted(map(str, found.collect())) == sorted(map(str, store.table("brv_odd").collect()))
