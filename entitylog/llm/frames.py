@@ -23,6 +23,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def hash_bound(share: float) -> int:
+    """The signed 64-bit number that about ``share`` of all hashes lie below, however small the share."""
+    return min(int(share * 2**64), 2**64 - 1) - 2**63
+
+
+def drawn(key: Column, share: float) -> Column:
+    """Whether a row belongs to a sample of about ``share`` of all keys, chosen by their hash; all do from 1 on."""
+    return F.lit(True) if share >= 1 else F.xxhash64(key) < F.lit(hash_bound(share)).cast("long")
+
+
 def whole_text(column: Column) -> Column:
     """The text itself; NULL counts as empty."""
     return F.coalesce(column, F.lit(""))

@@ -7,7 +7,7 @@ the same way. A score is the sum of table entries, through a logistic function.
 
 Inputs and odd rows: a NULL text counts as empty and gets a score like any other;
 labels that are NULL or whose document is missing are not learned from; with no
-usable labels every score is 0.5. Repeated rows are scored once each. Only
+usable labels every score is 0.5 and no document is dropped. Repeated rows are scored once each. Only
 the named columns are read, so extra columns do not matter.
 """
 
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylog.llm.frames import documents, whole_text
+from entitylog.llm.frames import documents, drawn, whole_text
 from entitylog.llm.words import SPACES, SYMBOLS, byte_counts, duplicate_lines, repeated_words
 from entitylog.sources.tables import read_table
 
@@ -77,6 +77,7 @@ class AdditiveModel:
     edges: list[np.ndarray]
     tables: np.ndarray  # feature x bin
     pairs: list[tuple[int, int, np.ndarray]]  # two features and their table
+    learned: int  # labelled rows it was trained on
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         bins = _binned(rows, self.edges)
@@ -163,7 +164,7 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> AdditiveModel:
             step = RATE * _pair_tree(grid(grad, cells[p]), grid(hess, cells[p]))[1]
             table += step
             total += step.ravel()[cells[p]]
-    return AdditiveModel(base, edges, tables, [(i, j, t) for (i, j), t in pairs.items()])
+    return AdditiveModel(base, edges, tables, [(i, j, t) for (i, j), t in pairs.items()], len(rows))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -177,7 +178,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Addi
     usable = usable.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = usable.count()
     if known > rows:
-        usable = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * rows / known))
+        usable = usable.where(drawn(F.col("doc_id"), rows / known))
     # At most about ``rows`` ids and labels, so the broadcast and the collected features are bounded.
     found = docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id").select(
         "doc_id", "quality", _feature_column(whole_text(F.col("text"))).alias("features"))
@@ -205,4 +206,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier, learned from ``labels``, rejects."""
-    return docs.where(score(docs["text"], train(docs, labels)) >= ACCEPT)
+    model = train(docs, labels)
+    return docs.where(score(docs["text"], model) >= ACCEPT) if model.learned else docs

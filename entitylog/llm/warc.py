@@ -5,9 +5,12 @@ partitions. The headers of a record are parsed first; filters on ``record_type``
 ``refers_to`` are applied to them (with ``spark.sql.python.filterPushdown.enabled``), and the payload of an unwanted record is passed over without
 being decoded. With the option ``payload`` set to ``false`` no payload is decoded.
 
+Foreign archives may hold digests that are no base32 SHA-1 and HTTP lengths that are no numbers; these values are NULL.
+
 Writing takes the columns record_type, record_id, target_uri, refers_to, payload_bytes,
 payload_digest and payload (in any order; others are ignored). Every record is a gzip member of its own. Only files named
-in the manifest of a finished write are read, so files of lost or repeated tasks do no harm.
+in the manifest of a finished write are read, so files of lost or repeated tasks do no harm. Every append has a manifest of its
+own; an overwrite names those that it replaces. Archives of other writers in the same folder are read too.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import gzip
+import io
 import json
 import re
 import uuid
@@ -41,7 +45,8 @@ from entitylog.sources.tables import read_table
 
 SCHEMA = "record_type string, record_id string, target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI", "refers_to": "WARC-Refers-To"}
-MANIFEST = "_manifest.json"
+MANIFEST = re.compile(r"_manifest(-[0-9a-f]{32})?\.json")
+OWN_FILE = re.compile(r"[0-9a-f]{32}\.warc\.gz")
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8_000_000
 SHARED_FROM = 1000  # payloads of at least this many bytes are stored once
@@ -79,8 +84,8 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, overwrite: bool = False):
+        self.path, self.overwrite = path, overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         files, root = _open(self.path)
@@ -97,8 +102,31 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         files, root = _open(self.path)
         files.create_dir(root)
-        with files.open_output_stream(f"{root}/{MANIFEST}") as out:
-            out.write(json.dumps([m.file for m in messages if m and m.file]).encode())
+        new = [m.file for m in messages if m and m.file]
+        old = [*_manifests(files, root), *(path[len(root):].lstrip("/") for path in _archives(files, root))] if self.overwrite else []
+        named = {"files": new, "replaces": sorted(set(old) - set(new))}
+        with files.open_output_stream(f"{root}/_manifest-{uuid.uuid4().hex}.json") as out:
+            out.write(json.dumps(named).encode())
+
+
+def _manifests(files: fs.FileSystem, root: str) -> dict[str, dict]:
+    """What every finished write to a folder named, by manifest. The first format was a list of files."""
+    out = {}
+    for found in files.get_file_info(fs.FileSelector(root)):
+        if MANIFEST.fullmatch(found.base_name):
+            with files.open_input_stream(found.path) as manifest:
+                named = json.loads(manifest.read())
+            out[found.base_name] = named if isinstance(named, dict) else {"files": named, "replaces": []}
+    return out
+
+
+def _archives(files: fs.FileSystem, root: str) -> list[str]:
+    """The archives of a folder that belong to a finished write which was not replaced, and those of other writers."""
+    manifests = _manifests(files, root)
+    replaced = {old for named in manifests.values() for old in named["replaces"]}
+    finished = {file for name, named in manifests.items() if name not in replaced for file in named["files"]}
+    found = {f.path[len(root):].lstrip("/"): f.path for f in files.get_file_info(fs.FileSelector(root, recursive=True)) if re.search(r"\.warc(\.gz)?$", f.path)}
+    return [path for name, path in sorted(found.items()) if name in finished or (name not in replaced and not (manifests and OWN_FILE.fullmatch(name)))]
 
 
 @dataclass
@@ -106,6 +134,16 @@ class WarcFile(InputPartition):
     path: str
 
 
+def _sha1(digest: str) -> str | None:
+    """Hex form of a digest header's base32 SHA-1; None for other digests."""
+    kind, _, value = digest.partition(":")
+    try:
+        found = base64.b32decode(value, casefold=True)
+    except ValueError:
+        return None
+    return found.hex() if kind.lower() == "sha1" and len(found) == 20 else None
+
+
 def read_records(stream, wanted=lambda headers: True, payload: bool = True) -> Iterator[tuple]:
     """The wanted records of an open, unpacked archive as rows of ``SCHEMA``."""
     while line := stream.readline():
@@ -126,12 +164,12 @@ def read_records(stream, wanted=lambda headers: True, payload: bool = True) -> I
                 if not line.strip():
                     break
                 if line.lower().startswith(b"content-length:"):
-                    size = int(line.split(b":")[1])
+                    length = line.split(b":")[1].strip()
+                    size = int(length) if length.isdigit() else None
         revisit = head.get("warc-type") == "revisit"
         body = stream.read(left) if payload and not revisit else stream.seek(left, 1) and None
-        digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
         yield (*(head.get(name.lower()) for name in HEADERS.values()), size if size is not None and revisit else left,
-               base64.b32decode(digest).hex() if digest else None, body)
+               _sha1(head.get("warc-payload-digest", "")), body)
 
 
 class WarcReader(DataSourceReader):
@@ -148,13 +186,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[WarcFile]:
         files, root = _open(self.path)
-        if files.get_file_info(f"{root}/{MANIFEST}").type == fs.FileType.File:
-            with files.open_input_stream(f"{root}/{MANIFEST}") as manifest:
-                names = [f"{root}/{name}" for name in json.loads(manifest.read())]
-        elif files.get_file_info(root).type == fs.FileType.File:
-            names = [root]
-        else:
-            names = sorted(f.path for f in files.get_file_info(fs.FileSelector(root, recursive=True)) if re.search(r"\.warc(\.gz)?$", f.path))
+        names = [root] if files.get_file_info(root).type == fs.FileType.File else _archives(files, root)
         return [WarcFile(name) for name in names]
 
     def read(self, partition: WarcFile | None) -> Iterator[pa.RecordBatch]:
@@ -168,7 +200,7 @@ class WarcReader(DataSourceReader):
             return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), types, strict=True)], schema=types)
 
         with files.open_input_file(partition.path) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
+            stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw)
             rows, size = [], 0
             for row in read_records(stream, lambda head: all(head.get(name) in values for name, values in self.tests), self.payload):
                 rows.append(row)
@@ -192,7 +224,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -200,6 +200,28 @@ def test_archives_round_trip_and_filter(spark):
     assert spark.read.format("warc").option("payload", "false").load(path).where("payload IS NOT NULL").count() == 0
 
 
+def test_every_append_to_an_archive_is_kept(spark, tmp_path):
+    warc.register(spark)
+    path = str(tmp_path)
+    # A made-up archive of another writer: a digest of another kind, and an HTTP length that is no number.
+    block = "HTTP/1.1 200 OK\r\nContent-Length: many\r\n\r\nbody"
+    foreign = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:other>\r\nWARC-Payload-Digest: md5:xyz\r\nContent-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+    (tmp_path / "other.warc").write_text(foreign, newline="")
+
+    def write(page_id: int, mode: str) -> set[str]:
+        page = spark.createDataFrame([(page_id, "u", "text")], "page_id long, url string, html string")
+        warc.page_records(page).write.format("warc").mode(mode).save(path)
+        return {r.record_id for r in spark.read.format("warc").load(path).collect()}
+
+    assert [tuple(r) for r in spark.read.format("warc").load(path).collect()] == [("response", "<urn:other>", None, None, 4, None, b"body")]
+    assert write(1, "append") == {"<urn:other>", "<urn:page:1>"}
+    assert write(2, "append") == {"<urn:other>", "<urn:page:1>", "<urn:page:2>"}
+    (tmp_path / ("0" * 32 + ".warc.gz")).write_bytes(b"left by a lost task")
+    assert write(3, "append") == {"<urn:other>", "<urn:page:1>", "<urn:page:2>", "<urn:page:3>"}
+    assert write(4, "overwrite") == {"<urn:page:4>"}
+    assert write(5, "append") == {"<urn:page:4>", "<urn:page:5>"}
+
+
 def test_pipeline_keeps_columns(spark):
     import corpus_pipeline
 

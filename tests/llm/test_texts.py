@@ -9,8 +9,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from entitylog.llm import bpe, personal, quality, rules, secrets, tagger
+from entitylog.llm.frames import drawn, hash_bound
 from entitylog.llm.frames import documents
 from entitylog.llm.words import repeated_words
 from entitylog.sources.tables import read_table
@@ -121,6 +123,14 @@ def test_quality_of_odd_rows(spark, odd_rows):
     model = quality.train(odd_rows, labels)
     assert {round(r[0], 6) for r in odd_rows.select(quality.score(odd_rows["text"], model)).collect()} == {0.5}
     assert quality.drop_poor(odd_rows, labels).columns == odd_rows.columns
+    assert quality.drop_poor(odd_rows, labels).count() == odd_rows.count()  # nothing was learned
+
+
+def test_samples_keep_their_share_at_any_size(spark):
+    for rows in (10**5, 10**11, 10**14):  # 20,000 of so many hashes, spread evenly over all values
+        assert abs((hash_bound(20_000 / rows) + 2**63) / 2**64 * rows - 20_000) < 1
+    assert spark.range(1000).where(drawn(F.col("id"), 1.5)).count() == 1000
+    assert abs(spark.range(100_000).where(drawn(F.col("id"), 0.1)).count() - 10_000) < 500
 
 
 def test_rules_keep_their_promise(spark):
