@@ -615,6 +615,15 @@ def export_person_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("requested_href", *versions.ENVELOPE_COLUMNS)
 
 
+def erase_withdrawn_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after the personal fields of contacts without consent were redacted in their whole history."""
+    store, rules = _store(spark, "erase"), read_table(spark, data_dir, "personal_fields")
+    store.append(_log(spark, data_dir))
+    withdrawn = checkpointed(privacy.without_consent(versions.latest_entity_state(store.scan_type("contact"))))
+    store.replace_type("contact", lambda contacts: privacy.redact_entities(contacts, withdrawn, rules))
+    return store.envelopes()
+
+
 # -- reports of our own ----------------------------------------------------------
 
 STALE_AFTER_DAYS = 90

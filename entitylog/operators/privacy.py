@@ -65,3 +65,17 @@ def redact_columns(df: DataFrame, fields: list[str]) -> DataFrame:
         else:
             out = out.withColumn(name, F.when(F.col(name).isNotNull(), F.lit("")))
     return out
+
+
+def without_consent(latest: DataFrame) -> DataFrame:
+    """Key of every entity whose current payload is an object with the value false under ``consent``."""
+    parsed = latest.select("entity_type", "entity_href", F.expr(f"element_at({strict_object_sql('entity_data')}, 'consent')").alias("_c"))
+    return parsed.where("schema_of_variant(_c) = 'BOOLEAN' AND NOT try_cast(_c AS boolean)").select("entity_type", "entity_href")
+
+
+def redact_entities(log: DataFrame, entities: DataFrame, rules: DataFrame) -> DataFrame:
+    """The log with the listed fields of some entities redacted in all their versions; other rows stay as they are."""
+    key = ["entity_type", "entity_href"]
+    some = broadcast_if_small(entities.select(*key).distinct(), max_rows=1_000_000)
+    redacted = redact_payloads(log.join(some, key, "left_semi").select(*log.columns), rules).drop("redaction")
+    return log.join(some, key, "left_anti").select(*log.columns).unionByName(redacted)

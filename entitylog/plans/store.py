@@ -23,6 +23,7 @@ only handles catalog metadata (type names and key lists).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -144,6 +145,8 @@ class EntityStore:
         # The catalog keeps names in lower case; these are the names as a listing wrote them.
         self._written: dict[str, str] = {}
         self._unlisted: set[str] = set()
+        # Folders of the log that this object wrote; only these may be removed when rows are erased.
+        self._made: set[str] = set()
         # Times in the default format have no statistics, so no read could skip by them.
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # The namespace's own folder lives under the store root, on shared storage.
@@ -179,6 +182,7 @@ class EntityStore:
             rows.write.insertInto(self.log_table)
         else:
             location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
+            self._made.add(location)
             rows.write.format("parquet").options(**LOG_OPTIONS).partitionBy(BUCKET_COLUMN).option("path", location).saveAsTable(self.log_table)
         self.spark.catalog.refreshTable(self.log_table)
         return int(observed.get.get("rows", 0))
@@ -245,6 +249,34 @@ class EntityStore:
         written = {s.getPath().getName().partition("=")[2] for s in self._list(location)}
         self._switch_partitions(LOG_TABLE, location, [int(n) for n in names if n in written and n.isdigit()])
 
+    def replace_type(self, entity_type: str, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Replace all rows of one type in the log by ``change`` of them, and remove the replaced files.
+
+        The type's bucket is written anew, with other types in it unchanged, and then switched in one step, so readers see
+        the type as it was or as it is now. Files that an earlier run wrote are not removed but
+        returned as a list of folders, for the caller to delete. Do not append to the log meanwhile.
+        """
+        if not self.exists(LOG_TABLE):
+            return []
+        bucket, of_type = bucket_of(entity_type), F.col("entity_type") == entity_type
+        spec = f"PARTITION ({BUCKET_COLUMN} = {bucket})"
+        if f"{BUCKET_COLUMN}={bucket}" not in {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.log_table}").collect()}:
+            return []
+        old = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.log_table} {spec}").where("col_name = 'Location'").first().data_type
+        rows = self.log().where(F.col(BUCKET_COLUMN) == bucket)
+        changed = change(rows.where(of_type)).unionByName(rows.where(~of_type))
+        location = f"{self.root}/{LOG_TABLE}/{uuid.uuid4().hex}"
+        in_time_order(changed).write.format("parquet").options(**LOG_OPTIONS).partitionBy(BUCKET_COLUMN).save(location)
+        self._switch_partitions(LOG_TABLE, location, [bucket])
+        replaced = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        files = replaced.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        made = {str(files.makeQualified(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder))) for folder in self._made}
+        self._made.add(location)
+        if str(files.makeQualified(replaced.getParent())) not in made:
+            return [old]
+        files.delete(replaced, True)
+        return []
+
     def log_location(self) -> str | None:
         """Where the log's files are now (to re-attach them from another session)."""
         if not self.exists(LOG_TABLE):
@@ -336,6 +368,7 @@ class EntityStore:
         catalog entry moves to the new files once they are complete.
         """
         location = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        self._made.add(location)
         writer = df.write.format("parquet").options(**(LOG_OPTIONS if name == LOG_TABLE else {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)

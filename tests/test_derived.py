@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import re
+import uuid
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from entitylog import jobs
 from entitylog.operators import components, people
 from entitylog.operators.schema import typed_table
+from entitylog.plans.store import EntityStore
+from entitylog.session import work_dir
 from tests import brute
 from tests.helpers import envelopes
 
@@ -139,6 +145,47 @@ def test_export_person_data(spark, odd_dir, log, persons):
     assert want and Counter(tuple(r) for r in jobs.export_person_data(spark, odd_dir).collect()) == want
 
 
+def test_erase_withdrawn_contacts(spark, odd_dir, log, latest):
+    gone = {key for key, r in latest.items() if key[0] == "contact" and (brute.strict_object(r["entity_data"]) or {}).get("consent") is False}
+    fields = {r["field_name"] for r in brute.read(odd_dir, "personal_fields") if r["entity_type"] == "contact"}
+
+    def redacted(value):
+        return hashlib.sha256(value.encode()).hexdigest() if isinstance(value, str) else value if value is None else ""
+
+    def row(r, data):
+        return tuple(data if c == "entity_data" else r[c] for c in jobs.versions.ENVELOPE_COLUMNS)
+
+    want, found = Counter(), Counter()
+    for r in log:
+        data = r["entity_data"]
+        if (r["entity_type"], r["entity_href"]) in gone:
+            payload = brute.strict_object(data)
+            data = None if payload is None else json.dumps({k: redacted(v) if k in fields else v for k, v in payload.items()}, sort_keys=True)
+        want[row(r, data)] += 1
+    for r in jobs.erase_withdrawn_contacts(spark, odd_dir).collect():
+        changed = (r.entity_type, r.entity_href) in gone and r.entity_data is not None
+        found[row(r, json.dumps(json.loads(r.entity_data), sort_keys=True) if changed else r.entity_data)] += 1
+    assert gone and found == want
+
+
+def test_erased_values_leave_the_store(spark):
+    # Made-up contacts; the secret name must not stay in any file of the store.
+    rows = [("contact", "c/1", "1", '{"name": "Erika", "consent": false}', "2024-01-01", None), ("contact", "c/2", "2", '{"name": "Max"}', "2024-01-01", None)]
+    root = work_dir(spark, "erased")
+    store = EntityStore(spark, root, f"t_{uuid.uuid4().hex[:8]}")
+    store.append(envelopes(spark, rows))
+    later = EntityStore(spark, root, store.namespace)
+
+    def hide(contacts):
+        return contacts.withColumn("entity_data", F.regexp_replace("entity_data", "Erika", "x"))
+
+    assert store.replace_type("contact", hide) == [] == store.replace_type("nothing", hide)
+    files = spark.read.parquet(*[str(p) for p in Path(root.removeprefix("file:")).rglob("*.parquet")])
+    assert files.where("entity_data LIKE '%Erika%'").count() == 0 and files.count() == 2
+    old = later.replace_type("contact", hide)  # written by the other object, so kept and named
+    assert len(old) == 1 and Path(old[0].removeprefix("file:")).exists() and store.envelopes().count() == 2
+
+
 def test_chains_of_any_length_are_connected(spark):
     chain = [(f"n{(i * 37) % 101:03}", f"n{((i + 1) * 37) % 101:03}") for i in range(60)]
     links = spark.createDataFrame([*chain, ("x", "x"), ("y", "z"), ("y", "z")], "a string, b string")
