@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitylog.llm.frames import documents, whole_text
+from entitylog.llm.frames import documents, drawn, whole_text
 from entitylog.llm.tagger import Tagger
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -138,7 +138,7 @@ def train(docs: DataFrame, sample: int = TRAINING_DOCS, windows: int = TRAINING_
 
     share = min(1.0, sample / max(docs.count(), 1))
     text = whole_text(F.col("text"))
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * share)).where(text.rlike("[0-9@]"))
+    some = docs.where(drawn(F.col("text"), share)).where(text.rlike("[0-9@]"))
     found = some.select(F.explode(labelled(text, F.crc32(text))).alias("w")).select("w.*")
     table = found.orderBy(F.xxhash64("chars"), "tags").limit(windows).toPandas()
     if not len(table) or not max(map(max, table["tags"])):
