@@ -8,9 +8,14 @@ the documents, and a window is found if any form matches. The values must then f
 An occurrence is made of windows that lie about as far apart in the document as in the item, so a
 worksheet may hold several versions of one question.
 
+German writes all nouns with capitals, so capitals tell no names there: in windows with a German function
+word, only numbers and units are replaced. At least half of a window's words must be left beside its placeholders;
+otherwise the words count as they are.
+
 An item counts as leaked when enough of its windows are found with consistent slots, or when the
 document holds a long enough run of its words unchanged. Items
-shorter than a window use one window of their full length; items without words match nothing.
+shorter than a window use one window of their full length; items of fewer than ``MIN_WORDS`` words
+match nothing, since any text may hold them by chance.
 NULL texts count as empty, NULL ids are kept as they are, repeated rows are judged once each.
 """
 
@@ -20,6 +25,7 @@ from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +34,7 @@ from entitylog.llm.words import keys_between, mixed, runs, window_keys, word_key
 from entitylog.sources.tables import read_table
 
 WINDOW = 8
+MIN_WORDS = 5
 LEAKED_SHARE = 0.6  # of an item's windows
 COPIED_WORDS = 13  # so many words in a row are a copy, however long the item is
 # Windows of the benchmark are also kept as a bit set of this fixed size, whatever the benchmark's size.
@@ -50,6 +57,15 @@ OPENERS = frozenset(
     "that the their then there therefore these they this those through thus to two under until up use was we were what when where whether "
     "which while who whom whose why with without would write you your".split())
 
+# German function words that are no words of other languages with the same letters.
+GERMAN = frozenset(
+    "aber auch auf aus bei beim bis das dass dem der dieser dieses durch ein eine einem einen einer eines für gibt haben hatte ihm ihr ihre ist "
+    "jede jeden jeder jedes kann nach nicht noch oder pro sich sie sind über und unter viel viele vom welche welcher welches wenn werden "
+    "wie wieviel wird wurde wurden zu zum zur zwischen".split())
+
+# White space and punctuation beyond ASCII, such as curly quotes and no-break spaces.
+BETWEEN = regex.compile(r"[^\p{L}\p{M}\p{N}\x00-\x7f]")
+
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES < 58)
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) < 123) | (_BYTES >= 128)
@@ -60,12 +76,14 @@ _INNER = np.isin(_BYTES, list(b".,:/"))
 NUMBER, UNIT, NAME, OPENING = np.uint64(1), np.uint64(2), np.uint64(3), np.uint64(4)
 _UNIT_KEYS = np.sort(np.concatenate([word_keys(u.encode()) for u in UNITS]))
 _OPENER_KEYS = np.sort(np.concatenate([word_keys(w.encode()) for w in OPENERS]))
-PLAIN_WORDS = 2  # A window needs so many besides placeholders before opening words count as names.
+_GERMAN_KEYS = np.sort(np.concatenate([word_keys(w.encode()) for w in GERMAN]))
 CHUNK = 1_000_000
 
 
 def _lowered(text: str) -> tuple[bytes, bytes]:
-    """UTF-8 of the text and of the text in lower case, of equal length."""
+    """UTF-8 of the text and of the text in lower case, of equal length, with spaces for all marks beyond ASCII."""
+    if not text.isascii():
+        text = BETWEEN.sub(" ", text)
     data, low = text.encode("utf-8", "replace"), text.lower().encode("utf-8", "replace")
     if len(data) != len(low):  # a few letters change their length in lower case; they stay as they are
         low = "".join(c.lower() if len(c.lower().encode("utf-8", "replace")) == len(c.encode("utf-8", "replace")) else c for c in text).encode("utf-8", "replace")
@@ -115,17 +133,28 @@ def _windows(texts: list[str], size: int) -> tuple[np.ndarray, list[np.ndarray],
     owner, words, kind = templates(texts)
     if len(words) < size:
         return np.empty(0, np.int64), [], np.empty((0, size), np.uint64), np.empty((0, size), np.uint64)
-    named = np.where((kind > 0) & (kind != OPENING), kind, words)
-    forms = [words, np.where((kind == NUMBER) | (kind == UNIT), kind, words), named]
     inside = np.where(owner[:len(owner) - size + 1] == owner[size - 1:], owner[:len(owner) - size + 1], -1)
     parts = [np.lib.stride_tricks.sliding_window_view(x, size) for x in (words, kind)]
-    keys = [mixed(window_keys(f, size)) for f in forms]
+
+    def within(marked: np.ndarray) -> np.ndarray:
+        """How many words of each window are marked."""
+        count = np.concatenate([[0], np.cumsum(marked)])
+        return count[size:] - count[:-size]
+
+    def form(replaced: np.ndarray, otherwise: np.ndarray, allowed: np.ndarray | bool = True) -> np.ndarray:
+        """Window keys with placeholders for the replaced words, where enough other words are left."""
+        keys = mixed(window_keys(np.where(replaced, np.minimum(kind, NAME), words), size))
+        return np.where(allowed & (2 * within(replaced) <= size), keys, otherwise)
+
+    plain = mixed(window_keys(words, size))
+    value = (kind == NUMBER) | (kind == UNIT)
+    numbers = form(value, plain)
+    # Both sides of a match share their function words, so they agree on the language.
+    capitals_are_names = within(np.isin(words, _GERMAN_KEYS)) == 0
+    named = form(value | (kind == NAME), numbers, capitals_are_names)
     # In the last form a word's place in its sentence does not matter, only the word itself.
-    plain = np.concatenate([[0], np.cumsum(kind == 0)])
-    enough = plain[size:] - plain[:-size] >= PLAIN_WORDS
-    common = (kind == NAME) & np.isin(words, _OPENER_KEYS)
-    opened = np.where(common | (kind == 0), words, np.minimum(kind, NAME))
-    return inside, [*keys, np.where(enough, mixed(window_keys(opened, size)), keys[-1])], *parts
+    opened = form(value | ((kind == NAME) & ~np.isin(words, _OPENER_KEYS)) | (kind == OPENING), named, capitals_are_names)
+    return inside, [plain, numbers, named, opened], *parts
 
 
 def _hits(texts: pd.Series, sizes: list[int], present: np.ndarray):
@@ -154,7 +183,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
         out = []
         for text in texts:
             size = min(window, len(templates([text])[0]))
-            _, forms, words, kinds = _windows([text], size) if size else (None, [], [], [])
+            _, forms, words, kinds = _windows([text], size) if size >= MIN_WORDS else (None, [], [], [])
             out.append([{"place": i, "size": size, "key": key, "words": w.view(np.int64).tolist(), "slots": (k > 0).tolist()}
                         for i, (w, k) in enumerate(zip(np.ascontiguousarray(words), kinds, strict=True)) for key in sorted({int(f[i].view(np.int64)) for f in forms})])
         return pd.Series(out)

@@ -146,6 +146,53 @@ def test_names_that_open_questions_are_replaced(spark):
     assert sorted((r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()) == [(1, 1), (2, 2)]
 
 
+def test_german_nouns_are_no_names(spark):
+    # Made-up questions.
+    items = spark.createDataFrame([(1, "Ein Bauer hat 12 Kühe und kauft für sein Geld noch 3 Schafe. Wie viele Tiere hat der Bauer?")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "Ein Lehrer hat 12 Bücher und kauft für sein Papier noch 3 Hefte. Wie viele Seiten hat der Lehrer?"),
+        (2, "Ein Bauer hat 15 Kühe und kauft für sein Geld noch 4 Schafe. Wie viele Tiere hat der Bauer?")], "doc_id long, text string")
+    assert [r.doc_id for r in templates.find_leaks(docs, items).collect()] == [2]
+
+
+def test_marks_beyond_ascii_part_words(spark):
+    # A made-up question.
+    question = "Which of the rivers near Oldtown is the longest"
+    items = spark.createDataFrame([(1, question), (2, "Why"), (3, "The longest of")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"He asked:\u201c{question}\u201d\u2014and left"), (2, question.replace(" ", "\u00a0")), (3, "Why? The longest of all.")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()) == [(1, 1), (2, 1)]
+
+
+def test_windows_of_placeholders_match_nothing(spark):
+    # Made-up rows of a table.
+    items = spark.createDataFrame([(1, "5 km 3 h 12 kg 7 cm 9 g")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "1 mm 2 s 4 lb 6 ft 8 oz"), (2, "so 5 km 3 h 12 kg 7 cm 9 g")], "doc_id long, text string")
+    assert [r.doc_id for r in templates.find_leaks(docs, items).collect()] == [2]
+
+
+def test_copied_questions_are_found_as_by_plain_search(spark):
+    rng = random.Random(5)
+    vocabulary = ["pear", "Tom", "12", "the", "km", "über", "Haus", "runs", "7", "and"]
+    asked = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 20))) for _ in range(30)]
+    texts = [" ".join([*rng.choices(vocabulary, k=5), *(rng.choice(asked).split() if i % 2 else []), *rng.choices(vocabulary, k=5)]) for i in range(60)]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def is_copied(item: list[str], text: list[str]) -> bool:
+        """At least 0.6 of the item's windows of up to 8 words occur in the text, or 13 words in a row do."""
+        def windows(words: list[str], size: int) -> list[tuple[str, ...]]:
+            return [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
+
+        size = min(8, len(item))
+        own, there = windows(item, size), set(windows(text, size))
+        return size >= 5 and (sum(w in there for w in own) >= 0.6 * len(own) or bool(set(windows(item, 13)) & set(windows(text, 13))))
+
+    found = {(r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).where("verbatim").collect()}
+    assert found == {(d, i) for d, t in enumerate(texts) for i, a in enumerate(asked) if is_copied(a.lower().split(), t.lower().split())}
+    assert len(found) >= 20
+
+
 def test_long_runs_of_a_question_are_leaks(spark):
     words = [f"{a}{b}" for a in ("ba", "de", "ki", "lo", "mu", "na") for b in "bcdfghklmn"][:59]
     items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
