@@ -3,7 +3,7 @@
 Three fixed patterns find passwords, access keys and long hexadecimal strings.
 Beside them, any long token that mixes letters and digits is a candidate. The hashes of
 all findings are counted over the whole corpus by distinct repository and owner:
-a string that many owners carry is a copied example, one that belongs to few owners looks live.
+a string that many owners or many repositories carry is a copied example, one that few have looks live.
 Live-looking candidates are added to the findings of the patterns.
 
 NULL texts count as empty and have no findings. A NULL owner or repository counts as
@@ -32,6 +32,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 MIN_BITS = 3.0  # entropy per character that a random-looking candidate has at least
 MAX_OWNERS = 2  # owners that may share a string that still looks live
+MAX_REPOSITORIES = 20  # repositories that may
 
 _SPANS = "array<struct<kind:int, start:int, end:int, hash:string>>"
 
@@ -52,11 +53,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
         found += [(0, m.start(), m.end(), _fingerprint(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(1, m.start(), m.end(), _fingerprint(m[0])) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(2, m.start(), m.end(), _fingerprint(m[0])) for m in HEX.finditer(text)]
-    taken = [(start, end) for _, start, end, _ in found]
+    taken = sorted((start, end) for _, start, end, _ in found)
+    at, covered = 0, 0  # findings that start before the candidate's end, and how far they reach
     for m in CANDIDATE.finditer(text):
         value = m[0]
-        if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value) and _entropy(value) >= MIN_BITS
-                and not any(start < m.end() and m.start() < end for start, end in taken)):
+        while at < len(taken) and taken[at][0] < m.end():
+            covered = max(covered, taken[at][1])
+            at += 1
+        if covered <= m.start() and any(c.isdigit() for c in value) and any(c.isalpha() for c in value) and _entropy(value) >= MIN_BITS:
             found.append((3, m.start(), m.end(), _fingerprint(value)))
     return sorted(found, key=lambda f: (f[1], f[0]))
 
@@ -76,12 +80,13 @@ def ownership(found: DataFrame) -> DataFrame:
     return owners.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
-def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS,
+         max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """One row per document: ``doc_id``, ``text_key`` and ``found``.
 
     ``found`` holds (start, kind, end, live) ordered by start, with ``kind`` an index into
-    ``KINDS``. ``live`` tells whether at most ``max_owners`` owners carry the string. Candidates
-    that are not live are left out; findings of the fixed patterns stay either way.
+    ``KINDS``. ``live`` tells whether at most ``max_owners`` owners carry the string, in at most ``max_repositories``
+    repositories together. Candidates that are not live are left out; findings of the fixed patterns stay either way.
     """
     text = whole_text(F.col("text"))
     rows = cut(docs.select(
@@ -89,7 +94,8 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id", max
         F.md5(text).alias("text_key"), _findings(text).alias("f"), F.monotonically_increasing_id().alias("row")))
     single = rows.select("row", "owner", "repository", F.explode("f").alias("s")).select("row", "owner", "repository", "s.*")
     # Cut so that both sides of the join are dealt anew and a very common string can be split.
-    live = cut(ownership(single).select("hash", (F.col("owners") <= max_owners).alias("live")))
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    live = cut(ownership(single).select("hash", few.alias("live")))
     span = F.struct("start", "kind", "end", "live")
     kept = (single.join(live, "hash").where("live OR kind < 3").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("found")))
     return rows.join(kept, "row", "left").select("doc_id", "text_key", F.coalesce("found", F.expr("cast(array() AS array<struct<start:int,kind:int,end:int,live:boolean>>)")).alias("found"))
