@@ -12,6 +12,7 @@ texts count as empty and have no tokens. Special tokens written in a text are en
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import re
@@ -37,6 +38,7 @@ NEVER = np.int64(2**31 - 1)
 MAX_CACHED = 600_000
 CHUNK = 4_000_000
 MERGE_CELLS = 4_000_000
+LONG_WORD = 1_000  # bytes from which a word is merged by a heap, since looking for its earliest merge takes longer
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -179,6 +181,33 @@ class Codec:
             ranks[row[has], first[has]] = self.ranks_of(ids[row[has], first[has]], ids[row[has], at[has]])
         return [i[a].tolist() for i, a in zip(ids, alive, strict=True)]
 
+    def merge_long(self, word: bytes) -> list[int]:
+        """Exact merging of one long word, with its possible merges in a heap."""
+        codes = np.frombuffer(word, np.uint8)
+        ids, size = self.byte_ids[codes].tolist(), len(word)
+        ranks = self.byte_ranks[codes[:-1], codes[1:]]
+        places = np.flatnonzero(ranks < NEVER)
+        # Rank and place in one number: the earliest merge comes first, leftmost first.
+        heap = np.sort((ranks[places] << 32) | places).tolist()
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        merges, pop, push = self.merges, heapq.heappop, heapq.heappush
+        while heap:
+            rank, at = divmod(pop(heap), 1 << 32)
+            gone = after[at]
+            # Either piece may have changed since the merge was noted.
+            if ids[at] < 0 or gone >= size or merges.get((ids[at], ids[gone]), (-1, 0))[0] != rank:
+                continue
+            ids[at], ids[gone] = merges[ids[at], ids[gone]][1], -1
+            after[at] = follows = after[gone]
+            if follows < size:
+                before[follows] = at
+                if (ids[at], ids[follows]) in merges:
+                    push(heap, (merges[ids[at], ids[follows]][0] << 32) | at)
+            first = before[at]
+            if first >= 0 and (ids[first], ids[at]) in merges:
+                push(heap, (merges[ids[first], ids[at]][0] << 32) | first)
+        return [i for i in ids if i >= 0]
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word: proposed, checked all at once, and merged exactly where the check fails."""
         raws = [w.encode("utf-8", "replace") for w in words]
@@ -187,8 +216,11 @@ class Codec:
         word = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
         inside = word[1:] == word[:-1]
         fails = np.unique(word[1:][inside][~self.borders_hold(flat[:-1][inside], flat[1:][inside])])
-        # Words of like length go together, so that one long word does not widen the rest.
-        fails = fails[np.argsort([len(raws[i]) for i in fails], kind="stable")]
+        sizes = np.array([len(raws[i]) for i in fails])
+        for i in fails[sizes >= LONG_WORD]:
+            ids[i] = self.merge_long(raws[i])
+        # Words of like length go together, so that longer ones do not widen the rest.
+        fails = fails[np.argsort(sizes, kind="stable")][:np.count_nonzero(sizes < LONG_WORD)]
         at = 0
         while at < len(fails):
             some = fails[at:at + max(1, min(4096, MERGE_CELLS // len(raws[fails[min(at + 4096, len(fails)) - 1]])))]
