@@ -5,11 +5,12 @@ in a bounded sample of documents, partly rewritten in other common notations, tr
 tagger (see ``tagger``), which then adds spans such as phone numbers without a plus sign.
 
 Every kind of personal data has a digit or an ``@``. So the tags of a span are only
-allowed near such a character, and text far from any needs no tagging; this changes
-no result. The other parts of a text are read in overlapping windows. Each
+allowed near such a character, with the words cut at either end read whole, and text far from any is
+not tagged. The other parts of a text are read in overlapping windows. Each
 character takes the scores of the window it is most central in, and one best path is found over the joined scores.
 
-NULL texts count as empty. Without any span to learn from, only the patterns are used.
+NULL texts count as empty. Without any span to learn from, only the patterns are used. Repeated rows are judged
+once each, and only the named columns are read.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from entitylog.llm.tagger import Tagger
 
 KINDS = ["email", "ip", "card", "phone"]
 TRAINING_DOCS, TRAINING_WINDOWS, STEPS = 20_000, 1_500, 160
-WINDOW, MARGIN = 64, 24  # length of a window, and how far from a digit or @ a span may reach
+WINDOW, MARGIN = 64, 24  # length of a window, and how far from a digit or @ the last word of a span may start
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -34,6 +35,7 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ANCHOR = re.compile(r"[0-9@]")
+WORD = re.compile(r"\S+")
 Span = tuple[int, int, int]  # kind, start, end
 
 
@@ -149,14 +151,26 @@ def train(docs: DataFrame, sample: int = TRAINING_DOCS, windows: int = TRAINING_
 
 
 def _regions(text: str) -> list[tuple[int, int]]:
-    """The stretches of text near a digit or ``@``."""
-    out: list[list[int]] = []
+    """The stretches of text near a digit or ``@``, up to the ends of their words."""
+    near: list[list[int]] = []
     for m in ANCHOR.finditer(text):
-        if out and m.start() - MARGIN <= out[-1][1]:
-            out[-1][1] = m.start() + MARGIN
+        if near and m.start() - MARGIN <= near[-1][1]:
+            near[-1][1] = m.start() + MARGIN
         else:
-            out.append([max(0, m.start() - MARGIN), m.start() + MARGIN])
-    return [(a, min(b, len(text))) for a, b in out]
+            near.append([max(0, m.start() - MARGIN), m.start() + MARGIN])
+    out: list[tuple[int, int]] = []
+    for start, end in near:
+        done = out[-1][1] if out else 0
+        if end <= done:
+            continue
+        while start > done and not (text[start].isspace() or text[start - 1].isspace()):
+            start -= 1
+        rest = WORD.match(text, end - 1)  # nothing if the last character is a space
+        end = min(rest.end() if rest else end, len(text))
+        if out and start <= done:
+            start = out.pop()[0]
+        out.append((start, end))
+    return out
 
 
 def _plausible(kind: int, text: str) -> bool:
