@@ -7,6 +7,7 @@ an exact binomial test decides how strict the rules may be: a level is accepted
 only if false rejections above ``risk`` would be this rare with probability below
 ``error / strata``, which corrects for testing every stratum. Levels are tested in fixed
 order, the safest first, up to the first failure, so no further correction is needed.
+The test needs independent documents, so copies of one text count once, as bad if any copy is labelled so.
 
 A stratum with too few labels for any promise rejects by the base rule alone. NULL
 texts count as empty, NULL strata form a stratum of their own.
@@ -25,6 +26,7 @@ from entitylog.llm.words import SPACES, SYMBOLS, byte_counts, duplicate_lines, r
 from entitylog.sources.tables import read_table
 
 RISK, ERROR = 0.02, 0.05
+MAX_BROADCAST_STRATA = 100_000  # chosen levels are sent to all tasks up to so many strata
 # Shares of good documents that one rule's cutoff may reject, by level.
 LEVELS = [0.0, 0.0002, 0.0005, 0.001, 0.002, 0.004, 0.007]
 MEASURES = {
@@ -99,13 +101,15 @@ def choose_levels(good_at: list[int], bad_at: list[int], risk: float, error: flo
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK, error: float = ERROR) -> DataFrame:
     """Every document with its counts, ``base_failed`` and ``kept``."""
-    counted = cut(docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), _counted(whole_text(F.col("text"))).alias("c"))
-                  .select("doc_id", "stratum", "c.*"))
+    counted = cut(docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), F.md5(whole_text(F.col("text"))).alias("text_key"),
+                              _counted(whole_text(F.col("text"))).alias("c")).select("doc_id", "stratum", "text_key", "c.*"))
     failed = F.expr(BASE_FAILED)
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = counted.where(~failed).join(known, "doc_id")
+    measures = [field.split()[0] for field in _COUNTS.split(", ")]
+    labelled = counted.where(~failed).join(known, "doc_id").groupBy("text_key", "stratum").agg(
+        F.min("quality").alias("quality"), *[F.min(name).alias(name) for name in measures])
     good = F.col("quality") == 1
-    proposes = good & (F.crc32(F.concat(F.lit("half "), F.col("doc_id").cast("string"))) % 2 == 0)
+    proposes = good & (F.crc32("text_key") % 2 == 0)
 
     # One row for the whole corpus: the cutoffs that reject each share of the proposing half.
     shares = [1 - level for level in LEVELS]
@@ -124,6 +128,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float
         return pd.Series([choose_levels(list(map(int, g)), list(map(int, b)), risk, error / strata) for g, b in zip(good_at, bad_at, strict=True)])
 
     allowed = firsts.select(F.col("stratum").alias("of"), chosen("good_at", "bad_at").alias("levels"))
+    if strata <= MAX_BROADCAST_STRATA:  # so a frequent stratum does not end up in one task
+        allowed = F.broadcast(allowed)
     judged = counted.join(allowed, F.col("stratum").eqNullSafe(F.col("of")), "left")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
