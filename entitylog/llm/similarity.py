@@ -156,9 +156,10 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float
         F.expr("CASE WHEN block = other THEN 2 WHEN block < other THEN 0 ELSE 1 END AS side"))
     tasks = cut(tasks)
 
-    wanted = cut(texts.join(tasks.select("id").distinct(), "id", "left_semi").select("text_key", "id", "copies", "bands"))
-    bodies = rows.select("text_key", "text").join(wanted, "text_key").groupBy("text_key").agg(
-        *[F.first(c).alias(c) for c in ("id", "text", "copies", "bands")]).drop("text_key")
+    wanted = cut(texts.join(tasks.select("id").distinct(), "id", "left_semi").select("text_key", "first_doc", "id", "copies", "bands"))
+    # Only the first of all copies brings the text, so copies are spread by doc_id and never meet in one task.
+    bodies = rows.alias("r").join(wanted.alias("w"), F.expr("r.text_key = w.text_key AND r.doc_id <=> w.first_doc")).select(
+        "id", "text", "copies", "bands").dropDuplicates(["id"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id", ignore_index=True)

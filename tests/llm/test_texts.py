@@ -50,6 +50,16 @@ def test_encoding_equals_the_public_library():
         assert own.decode(mine) == library.decode(theirs.ids, skip_special_tokens=False)
 
 
+def test_long_unbroken_words_are_encoded_as_by_the_public_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = bpe.vocabulary_path()
+    library, own = tokenizers.Tokenizer.from_file(path), bpe.Codec(path)
+    rng = random.Random(8)
+    for letters, size in [("ab", bpe.LONG_WORD), ("a", 5000), ("the", 4001), ("abcdefghijklmnopqrstuvwxyzéñ", 200_000)]:
+        word = "".join(rng.choices(letters, k=size))
+        assert next(own.encode_batch([word])).tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_encoding_columns_round_trip(odd_rows):
     rows = odd_rows.select("text", bpe.encode(odd_rows["text"]).alias("ids")).select("text", "ids", bpe.decode("ids").alias("back")).collect()
     assert [r.back for r in rows] == [r.text or "" for r in rows]
@@ -87,6 +97,27 @@ def test_tagger_learns_and_adds_other_notations(spark):
     assert personal.train(docs.where("false")) is None
 
 
+def test_tagger_reads_long_spaced_addresses(spark):
+    # Made-up addresses.
+    rng = random.Random(7)
+    texts = [f"you may write to {''.join(rng.choices('aeinrst.', k=rng.randrange(3, 30)))}a{i}@mail{i % 9}.example.com any time" for i in range(900)]
+    model = personal.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    address = "annastasia.terresina.instertation @ mail3.interesantissertains.example.com"
+    [(base, more)] = personal.find_personal([f"you may write to {address} any time"], model)
+    assert (base, more) == ([], [(0, 17, 17 + len(address))])
+
+
+def test_regions_hold_whole_words():
+    rng = random.Random(3)
+    for _ in range(2000):
+        text = "".join(rng.choices("ab @5\n", [30, 30, rng.choice([1, 5, 20]), 1, 1, 1], k=rng.randrange(200)))
+        near = {i for m in re.finditer("[5@]", text) for i in range(max(0, m.start() - personal.MARGIN), min(len(text), m.start() + personal.MARGIN))}
+        whole = near | {i for m in re.finditer(r"\S+", text) if near & set(range(*m.span())) for i in range(*m.span())}
+        regions = personal._regions(text)
+        assert {i for a, b in regions for i in range(a, b)} == whole
+        assert all(b <= c for (_, b), (c, _) in zip(regions, regions[1:], strict=False))
+
+
 def test_tagger_gradient():
     rng = np.random.default_rng(5)
     model, chars, tags = tagger.Tagger(6, 3), rng.integers(0, 6, (4, 9)), rng.integers(0, 3, (4, 9))
@@ -141,6 +172,17 @@ def test_rules_keep_their_promise(spark):
     assert sum(not r.kept for r in rows) <= 0.02 * len(rows)
 
 
+def test_copies_count_as_one_trial(spark):
+    # 400 copies of one good text promise nothing about others, 400 different texts do.
+    labels = spark.range(900).selectExpr("id AS doc_id", "IF(id < 800, 1, 0) AS quality")
+    text = "array_join(transform(sequence(1, 30), i -> concat('w', i, '{}')), ' ')"
+    bad = text.format("!").replace("' ')", "' # ')")
+    same = spark.range(900).selectExpr("id AS doc_id", "'en' AS lang", f"IF(id < 800, {text.format('')}, concat({bad}, id)) AS text")
+    other = spark.range(900).selectExpr("id AS doc_id", "'en' AS lang", f"concat(IF(id < 800, {text.format('')}, {bad}), id) AS text")
+    assert rules.judge(same, labels).where("NOT kept").count() == 0
+    assert rules.judge(other, labels).where("NOT kept AND doc_id >= 800").count() == 100
+
+
 def test_rule_counts_of_odd_rows(spark, odd_rows):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     rows = {r.doc_id: r for r in rules.judge(odd_rows, labels).collect()}
@@ -163,6 +205,27 @@ def test_secrets_follow_ownership(spark, odd_rows):
     assert sorted(map(str, (r.text for r in secrets.mask(odd_rows).collect()))) == sorted(map(str, ODD * 2))
 
 
+def test_secrets_in_many_repositories_are_examples(spark):
+    # A made-up credential that one owner's documents repeat.
+    copied = "zX81kQ0pLm27VbN4tRs9"
+    docs = spark.range(300).selectExpr("id AS doc_id", f"'use {copied} here' AS text", "'one' AS source")
+    assert {len(r.found) for r in secrets.scan(docs).collect()} == {0}
+    assert {r.found[0].live for r in secrets.scan(docs.limit(5)).collect()} == {True}
+
+
+def test_secret_patterns_match_plain_expressions():
+    # Made-up text full of near credentials.
+    rng = random.Random(9)
+    pieces = ["password", "TOKEN", "api_key", "apikey", "secret", "=", ": ", '"', "'", " ", "\n", "AKIA", "ABCDEFGH1234", "deadbeef01", "0a1b2c3d4e5f6071", "x/y+z==", "é", "ſ"]
+    kinds = [r"""(?ai:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", r"(AKIA[A-Z0-9]+)", r"([0-9a-f]+)"]
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(30)))
+        want = sorted((m.start(), k, m.end()) for k, p in enumerate(kinds) for m in re.finditer(p, text) if len(m[1]) >= [8, 16, 32][k])
+        found = secrets.find_secrets(text)
+        assert [(a, k, b) for k, a, b, _ in found if k < 3] == want
+        assert not any(k == 3 and a < y and x < b for k, a, b, _ in found for j, x, y, _ in found if j < 3)
+
+
 def test_findings_have_stable_digests(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     texts = documents(spark, data).count()
