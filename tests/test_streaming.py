@@ -13,7 +13,7 @@ from entitylog.plans.store import EntityStore
 from entitylog.session import work_dir
 from entitylog.sources import incoming
 from entitylog.sources.tables import read_table
-from entitylog.streaming import ingest, state
+from entitylog.streaming import ingest, loads, state
 from tests.helpers import HISTORY, envelopes
 
 
@@ -121,3 +121,30 @@ def test_records_delivered_again_are_stored_once(spark, odd_dir, forget_after):
     unique = records.dropDuplicates(["load_id", "seq"])
     assert _sorted(store.envelopes()) == _sorted(incoming.valid_envelopes(unique))
     assert _sorted(spark.read.parquet(f"{root}/rejects").drop("batch")) == _sorted(incoming.quarantine(unique))
+
+
+def test_incomplete_loads_are_reported_once_when_due(spark):
+    # Made-up loads that announce two records each; records of load 1 come in time, late, and before the load is known.
+    paths = _paths(spark, "t-load-watch")
+    run_schema = "load_id long, integration string, started_at timestamp, expected_rows long"
+    day = dt.datetime(2024, 1, 1)
+
+    def watch(records, runs):
+        """Reports so far, as (load, received, late, number of the micro-batch)."""
+        _records(spark, records).coalesce(1).write.mode("append").parquet(f"{paths.landing}/records")
+        spark.createDataFrame(runs, run_schema).coalesce(1).write.mode("append").parquet(f"{paths.landing}/runs")
+        for _ in range(2):  # the second start finds nothing new
+            ingest.drain([loads.start_load_watch(
+                ingest.read_landed(spark, f"{paths.landing}/records", ingest.INCOMING_SCHEMA),
+                spark.readStream.schema(run_schema).parquet(f"{paths.landing}/runs"), paths.log, paths.checkpoint, shards=2, fold_every=2)])
+        return sorted((r.load_id, r.received, r.late) for r in loads.read_reports(spark, paths.log).collect())
+
+    def record(load, seq, arrived):
+        return (load, seq, arrived, "h", "t", "2024-01-01")
+
+    assert watch([record(1, 1, 2), record(1, 1, 2), record(2, 1, 3)], [(2, "b", day, 2), (3, "c", day, None)]) == []
+    assert watch([record(2, 2, 4), record(9, 1, 9)], [(1, "a", day, 2), (4, "d", day, 1)]) == []  # no record of a known load is that late
+    assert watch([record(1, 2, 10), record(1, 1, 2)], []) == [(1, 1, 1), (4, 0, 0)]
+    assert watch([record(1, 3, 11), record(4, 1, 12)], []) == [(1, 1, 1), (4, 0, 0)]
+    found = {(r.load_id, r.received, r.late) for r in loads.read_incomplete_loads(spark, paths.log).collect()}
+    assert found == {(1, 1, 2), (4, 0, 1)}
