@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitylog.llm.frames import cut
+from entitylog.session import stored
 
 
 def _to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -28,12 +28,12 @@ def components(edges: DataFrame) -> DataFrame:
     Rounds alternate until nothing changes; each is written to the shared
     checkpoint folder. Edges from a node to itself are ignored.
     """
-    state, current = None, cut(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    state, current = None, stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     while True:
         seen = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state:
             break
         state = seen
-        current = cut(_to_least(_to_least(current, True), False).distinct())
+        current = stored(_to_least(_to_least(current, True), False).distinct())
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.union(current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -41,13 +41,13 @@ def link_people(found: DataFrame) -> DataFrame:
     """One row per entity with an address: the first entity of its person, and how many entities the person has.
 
     Every entity is connected with the first one at each of its addresses, not with all others there,
-    so an address that many share gives one link for each of them.
+    so an address that many share gives one link for each of them. No join broadcasts, as in :func:`connected`.
     """
     nodes = found.select(F.struct(*ENTITY_KEY).alias("a"), "address")
     first = nodes.groupBy("address").agg(F.min("a").alias("b"))
-    people = connected(nodes.join(first, "address").select("a", "b"))
+    people = connected(nodes.join(first.hint("merge"), "address").select("a", "b"))
     sizes = people.groupBy("root").agg(F.count(F.lit(1)).alias("entities"))
-    return people.join(sizes, "root").select(
+    return people.join(sizes.hint("merge"), "root").select(
         "node.*", F.col("root.entity_type").alias("person_type"), F.col("root.entity_href").alias("person_href"), "entities")
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from entitylog.operators import components
 from entitylog.operators.topk import top_n_per_group
 from entitylog.operators.versions import changed_since, latest_entity_state, merge_state
+from entitylog.session import stored
 from entitylog.sources.tables import read_table
 from tests.helpers import HISTORY, envelopes
 
@@ -50,3 +52,12 @@ def test_bucket_map_and_udf_paths_agree(spark, odd_dir):
     mapped = apply_bucket(log, bucket_mapping(log), "b")
     by_udf = apply_bucket(log, None, "b")
     assert _rows(mapped) == _rows(by_udf)
+
+
+def test_long_chains_are_connected_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "stored", lambda df: rounds.append(stored(df)) or rounds[-1])
+    names = [r[0] for r in spark.range(201).select(F.md5(F.col("id").cast("string"))).collect()]
+    links = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string")
+    assert dict(components.connected(links).collect()) == dict.fromkeys(names, min(names))
+    assert len(rounds) <= 12
