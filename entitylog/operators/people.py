@@ -55,6 +55,6 @@ def covered_entities(people: DataFrame, requested: DataFrame, entity_type: str =
     """``(requested_href, entity_type, entity_href)``: each requested entity itself and all others of the same person."""
     asked = requested.select(F.col("entity_href").alias("requested_href")).distinct()
     person = ["person_type", "person_href"]
-    own = people.where(F.col("entity_type") == entity_type).join(asked, F.col("entity_href") == F.col("requested_href"))
-    others = people.join(own.select("requested_href", *person), person).select("requested_href", *ENTITY_KEY)
+    own = people.where(F.col("entity_type") == entity_type).join(asked.hint("merge"), F.col("entity_href") == F.col("requested_href"))
+    others = people.join(own.select("requested_href", *person).hint("merge"), person).select("requested_href", *ENTITY_KEY)
     return others.union(asked.select("requested_href", F.lit(entity_type), "requested_href")).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from entitylog.operators import components
+from entitylog.operators import components, people
 from entitylog.operators.topk import top_n_per_group
 from entitylog.operators.versions import changed_since, latest_entity_state, merge_state
 from entitylog.session import stored
@@ -61,3 +61,13 @@ def test_long_chains_are_connected_in_few_rounds(spark, monkeypatch):
     links = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string")
     assert dict(components.connected(links).collect()) == dict.fromkeys(names, min(names))
     assert len(rounds) <= 12
+
+
+def test_persons_are_linked_without_broadcasts(spark):
+    found = spark.createDataFrame([("contact", "c/1", "x@test"), ("ticket", "t/1", "x@test"), ("ticket", "t/2", "y@test")],
+                                  "entity_type string, entity_href string, address string")
+    linked = people.link_people(found)
+    assert _rows(linked) == [("contact", "c/1", "contact", "c/1", "2"), ("ticket", "t/1", "contact", "c/1", "2"), ("ticket", "t/2", "ticket", "t/2", "1")]
+    covered = people.covered_entities(linked, spark.createDataFrame([("c/1",)], "entity_href string"))
+    assert _rows(covered) == [("c/1", "contact", "c/1"), ("c/1", "ticket", "t/1")]
+    assert "Broadcast" not in covered._jdf.queryExecution().executedPlan().toString()
