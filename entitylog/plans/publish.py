@@ -23,6 +23,7 @@ from entitylog.functions.naming import FIXED_COLUMNS, STORE_TABLE_PREFIX, VIEW_P
 from entitylog.operators.schema import payload_lists, typed_table, view_columns
 from entitylog.operators.versions import latest_entity_state
 from entitylog.plans.store import EntityStore, keys_for_columns
+from entitylog.session import stored
 from entitylog.sources.feeds import Feed, feed_envelopes
 
 
@@ -81,8 +82,11 @@ def publish(store: EntityStore, existing: DataFrame | None = None) -> DataFrame:
 
 
 def load_feeds(store: EntityStore, responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Append the records of described feeds to the log and publish a view for every new type."""
-    store.append(feed_envelopes(responses, feeds))
+    """Append the records of described feeds to the log and publish a view for every new type.
+
+    The records are stored first, since an append reads its rows twice and would parse every body again.
+    """
+    store.append(stored(feed_envelopes(responses, feeds)))
     return publish(store)
 
 

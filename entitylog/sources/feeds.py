@@ -149,11 +149,15 @@ def rejected_responses(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> D
 
 def feed_records(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row per record: ``(response_id, load_id, entity_type, entity_href, event_moment, record)``."""
-    readable = flag_responses(responses, feeds).where("shaped")
+    def readable(timed: bool) -> DataFrame:
+        # Other feeds' responses are left out first, so that each body is checked once and not for both kinds.
+        names = [f.name for f in feeds if bool(f.time_field) != timed]
+        return flag_responses(responses.where(F.col("feed").isin(names)), feeds).where("shaped")
+
     source = ["response_id", "load_id", "feed", _by_feed(feeds, lambda f: F.lit(f.entity_type or None), "string").alias("own_type"), "entity_type"]
-    timed = readable.where("_timed IS NOT NULL").select(*source, F.explode("_timed").alias("time", "items")).select(
+    timed = readable(True).where("_timed IS NOT NULL").select(*source, F.explode("_timed").alias("time", "items")).select(
         "response_id", "load_id", "feed", "own_type", "entity_type", "time", F.explode("items").alias("record"))
-    listed = readable.where("_listed IS NOT NULL").select(*source, F.lit(None).cast("string").alias("time"), F.explode("_listed").alias("record"))
+    listed = readable(False).where("_listed IS NOT NULL").select(*source, F.lit(None).cast("string").alias("time"), F.explode("_listed").alias("record"))
     # Exploded, so that each record is parsed once and not again for every condition on its fields.
     parsed = timed.unionByName(listed).select("*", F.explode(F.array(strict_object("record"))).alias("_p"))
     read = parsed.withColumn("entity_href", _by_feed(feeds, lambda f: field_text("_p", f.id_field), "string")).withColumn(

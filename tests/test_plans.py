@@ -60,3 +60,16 @@ def test_redaction_broadcasts_rules_and_never_shuffles_the_log(spark, small_dir)
     # The only exchange gathers the rule lists per type, not the log rows.
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
+
+
+def test_each_body_is_checked_for_its_own_feed(spark, small_dir):
+    from entitylog.sources.feeds import split_responses
+    from entitylog.sources.tables import read_table
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(split_responses(read_table(spark, small_dir, "feed_responses")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert [sum(f"EqualTo(feed,{name})" in scan for scan in scans) for name in ("objects_by_date", "activity_list")] == [1, 1]
