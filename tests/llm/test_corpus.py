@@ -7,7 +7,9 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from entitylog.llm import components, hosts, repeats, similarity, templates, warc
 from entitylog.session import work_dir
@@ -275,3 +277,17 @@ def test_pipeline_keeps_columns(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     tokens = corpus_pipeline.run(spark, data)
     assert tokens.count() > 0 and "tokens" in tokens.columns
+
+
+def test_pipeline_sends_long_texts_in_small_batches(spark):
+    import corpus_pipeline
+
+    @F.pandas_udf("int")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    # Made-up texts of a megabyte each, in one partition.
+    docs = spark.range(0, 30, 1, 1).selectExpr("id AS doc_id", "'en' AS lang", "'made up' AS source", "repeat('word ', 200000) AS text")
+    spark.conf.unset(corpus_pipeline.BATCH_KEY)
+    corpus_pipeline.encode_tokens(spark, docs, "")
+    assert docs.select(together("text").alias("n")).agg(F.max("n")).first()[0] < 10
